@@ -122,7 +122,7 @@ def _best_rows(cost: np.ndarray, k: int) -> np.ndarray:
 
 
 def partial_top_k(batch: pa.RecordBatch, qids: np.ndarray, qvecs: np.ndarray, qnorms: np.ndarray,
-                  k: int, metric: str, dimension: int) -> pa.RecordBatch | None:
+                  k: int, metric: str, dimension: int, carry: tuple[str, ...] = ()) -> pa.RecordBatch | None:
     """The best ``k`` rows of one store batch for every question."""
     if batch.num_rows == 0 or len(qids) == 0:
         return None
@@ -141,20 +141,26 @@ def partial_top_k(batch: pa.RecordBatch, qids: np.ndarray, qvecs: np.ndarray, qn
         picked = np.take_along_axis(cost, best, 0).ravel()
         out_v.append(picked if metric == "distance" else -picked)
     rows = np.concatenate(out_rows)
-    taken = batch.select(["doc_id", "source", "chunk_index", "chunk_text"]).take(pa.array(rows))
+    names = ["doc_id", "source", "chunk_index", "chunk_text", *carry]
+    taken = batch.select(names).take(pa.array(rows))
     return pa.RecordBatch.from_arrays(
         [pa.array(np.concatenate(out_q), pa.int64()), *taken.columns,
          pa.array(np.concatenate(out_v), pa.float64())],
-        names=["query_id", "doc_id", "source", "chunk_index", "chunk_text", metric_column(metric)])
+        names=["query_id", *names, metric_column(metric)])
 
 
 def metric_column(metric: str) -> str:
     return "distance" if metric == "distance" else "score"
 
 
-def _hits_schema(metric: str) -> str:
+def _hits_schema(metric: str, carry_fields: str = "") -> str:
+    extra = f"{carry_fields}, " if carry_fields else ""
     return (f"query_id long, doc_id string, source string, chunk_index long, chunk_text string, "
-            f"{metric_column(metric)} double")
+            f"{extra}{metric_column(metric)} double")
+
+
+def _carry_fields(store: DataFrame, carry: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} {store.schema[c].dataType.simpleString()}" for c in carry)
 
 
 # ---------------------------------------------------------------- plans
@@ -172,18 +178,19 @@ def _collect_bounded(questions: DataFrame, max_rows: int):
     return qids, vecs, row_norms(vecs)
 
 
-def _broadcast_partials(store: DataFrame, payload, k: int, metric: str, dimension: int) -> DataFrame:
+def _broadcast_partials(store: DataFrame, payload, k: int, metric: str, dimension: int,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     bc = store.sparkSession.sparkContext.broadcast(payload)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         qids, qvecs, qnorms = bc.value
         for batch in batches:
-            out = partial_top_k(batch, qids, qvecs, qnorms, k, metric, dimension)
+            out = partial_top_k(batch, qids, qvecs, qnorms, k, metric, dimension, carry)
             if out is not None:
                 yield out
 
-    return store.select("doc_id", "source", "chunk_index", "chunk_text", "embedding") \
-        .mapInArrow(run, _hits_schema(metric))
+    return store.select("doc_id", "source", "chunk_index", "chunk_text", *carry, "embedding") \
+        .mapInArrow(run, _hits_schema(metric, _carry_fields(store, carry)))
 
 
 def _block_pairs(store: DataFrame, questions: DataFrame, block_fn, schema: str,
@@ -198,27 +205,32 @@ def _block_pairs(store: DataFrame, questions: DataFrame, block_fn, schema: str,
     return s.groupBy("_sb", "_qb").cogroup(q.groupBy("_sb", "_qb")).applyInPandas(block_fn, schema)
 
 
-def _pandas_block_top_k(k: int, metric: str, dimension: int):
+def _pandas_block_top_k(k: int, metric: str, dimension: int, carry: tuple[str, ...] = ()):
+    names = ["doc_id", "source", "chunk_index", "chunk_text", *carry]
+
     def run(store_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
         if len(store_pdf) == 0 or len(q_pdf) == 0:
-            return pd.DataFrame(columns=["query_id", "doc_id", "source", "chunk_index", "chunk_text",
-                                         metric_column(metric)])
-        batch = pa.RecordBatch.from_pandas(
-            store_pdf[["doc_id", "source", "chunk_index", "chunk_text", "embedding"]], preserve_index=False)
+            return pd.DataFrame(columns=["query_id", *names, metric_column(metric)])
+        batch = pa.RecordBatch.from_pandas(store_pdf[[*names, "embedding"]], preserve_index=False)
         qids = q_pdf["query_id"].to_numpy()
         qvecs = np.stack(q_pdf["embedding"].to_numpy()).astype(np.float64).reshape(-1, dimension)
-        out = partial_top_k(batch, qids, qvecs, row_norms(qvecs), k, metric, dimension)
+        out = partial_top_k(batch, qids, qvecs, row_norms(qvecs), k, metric, dimension, carry)
         return out.to_pandas()
     return run
 
 
 def partial_hits(store: DataFrame, questions: DataFrame, k: int, metric: str = "similarity",
-                 dimension: int = DIMENSION, max_broadcast: int = MAX_BROADCAST_QUESTIONS) -> DataFrame:
-    """Partial top-k candidates; every true top-k hit is among them."""
+                 dimension: int = DIMENSION, max_broadcast: int = MAX_BROADCAST_QUESTIONS,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """Partial top-k candidates; every true top-k hit is among them.
+
+    ``carry`` names extra store columns copied into the hits.
+    """
     payload = _collect_bounded(questions, max_broadcast)
     if payload is not None:
-        return _broadcast_partials(store, payload, k, metric, dimension)
-    return _block_pairs(store, questions, _pandas_block_top_k(k, metric, dimension), _hits_schema(metric))
+        return _broadcast_partials(store, payload, k, metric, dimension, carry)
+    return _block_pairs(store, questions, _pandas_block_top_k(k, metric, dimension, carry),
+                        _hits_schema(metric, _carry_fields(store, carry)))
 
 
 def rank_hits(hits: DataFrame, k: int, metric: str = "similarity") -> DataFrame:
@@ -232,16 +244,17 @@ def rank_hits(hits: DataFrame, k: int, metric: str = "similarity") -> DataFrame:
 
 
 def top_k(store: DataFrame, questions: DataFrame, k: int = 10, metric: str = "similarity",
-          dimension: int = DIMENSION, max_broadcast: int = MAX_BROADCAST_QUESTIONS) -> DataFrame:
+          dimension: int = DIMENSION, max_broadcast: int = MAX_BROADCAST_QUESTIONS,
+          carry: tuple[str, ...] = ()) -> DataFrame:
     """For every question, the ``k`` most similar store rows, ranked from 1.
 
     ``store`` and ``questions`` are the outputs of :func:`searchable_store`
     and :func:`searchable_questions`. With ``metric="distance"`` the value
     column is ``distance = 1 - similarity`` and ranks run by it ascending.
     """
-    hits = partial_hits(store, questions, k, metric, dimension, max_broadcast)
+    hits = partial_hits(store, questions, k, metric, dimension, max_broadcast, carry)
     return rank_hits(hits, k, metric).select(
-        "query_id", "rank", "doc_id", "source", "chunk_index", "chunk_text", metric_column(metric))
+        "query_id", "rank", "doc_id", "source", "chunk_index", "chunk_text", *carry, metric_column(metric))
 
 
 def all_scores(store: DataFrame, questions: DataFrame, dimension: int = DIMENSION,
