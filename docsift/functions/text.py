@@ -81,7 +81,7 @@ def split_words(text: Column) -> Column:
 
 def split_clean_words(clean: Column) -> Column:
     """Words of text that is already cleaned (single spaces, trimmed)."""
-    return F.when(clean == "", F.array().cast("array<string>")).otherwise(F.split(clean, " ", -1))
+    return F.array_remove(F.split(clean, " ", -1), "")
 
 
 def word_count(text: Column) -> Column:

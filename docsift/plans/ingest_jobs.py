@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.functions.text import CHUNK_WORDS, MIN_CHUNK_WORDS, clean_text, split_clean_words, \
-    strip_date_codes, normalize_whitespace
+from docsift.functions.text import (CHUNK_WORDS, MIN_CHUNK_WORDS, chunk_word_arrays, clean_text,
+                                    normalize_whitespace, split_clean_words, strip_date_codes)
 from docsift.operators import documents as docs_ops
 from docsift.session import new_run_dir
 from docsift.sources import chunk_lines as cl
@@ -122,17 +122,23 @@ def ingest(files: DataFrame, out_dir: str, extractor=None, suffix: str = ".pdf",
     ``out_dir``; the folder must not exist yet.
     """
     extracted = docs_ops.extract(docs_ops.select_files(files, suffix), extractor)
-    chunks = docs_ops.chunk_documents(docs_ops.documents(extracted), size, min_words)
-    chunk_rows = chunks.select(
-        F.lit("chunk").alias("kind"), *CHUNK_COLUMNS,
-        F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("error"))
-    error_rows = docs_ops.extract_errors(extracted).select(
-        F.lit("error").alias("kind"), *[F.lit(None).cast(t).alias(c) for c, t in
-                                        [("source", "string"), ("pages_count", "int"), ("chunk_index", "long"),
-                                         ("chunk_length", "int"), ("chunk", "string")]],
-        "path", "error")
-    (chunk_rows.unionByName(error_rows).write.mode("errorifexists")
-     .partitionBy("kind").json(out_dir))
+    words = extracted.select(
+        "source", "error", F.size("pages").cast("int").alias("pages"),
+        split_clean_words(clean_text(F.array_join("pages", " ", ""))).alias("words"))
+    no_text = [F.lit(None).cast(t).alias(c) for c, t in
+               [("source", "string"), ("pages_count", "int"), ("chunk_index", "long"),
+                ("chunk_length", "int"), ("chunk", "string")]]
+    chunk_rows = F.filter(
+        F.transform(chunk_word_arrays(F.col("words"), size), lambda w, i: F.struct(
+            F.lit("chunk").alias("kind"), F.col("source").alias("source"), F.col("pages").alias("pages_count"),
+            i.cast("long").alias("chunk_index"), F.size(w).cast("int").alias("chunk_length"),
+            F.array_join(w, " ").alias("chunk"), F.lit(None).cast("string").alias("path"),
+            F.lit(None).cast("string").alias("error"))),
+        lambda r: r["chunk_length"] > min_words)
+    error_row = F.array(F.struct(F.lit("error").alias("kind"), *no_text, F.col("source").alias("path"),
+                                 F.col("error").alias("error")))
+    rows = words.select(F.inline(F.when(F.col("error").isNull(), chunk_rows).otherwise(error_row)))
+    rows.write.mode("errorifexists").partitionBy("kind").json(out_dir)
     return out_dir
 
 
@@ -161,13 +167,13 @@ def _doc_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "doc_texts")
 
 
-def strip_date_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def strip_document_date_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each extracted document with its date codes deleted."""
     d = _doc_texts(spark, tables_dir)
     return d.select("source", "pages", strip_date_codes(F.col("text")).alias("text"))
 
 
-def normalize_whitespace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def normalize_document_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each extracted document with whitespace runs collapsed and ends trimmed."""
     d = _doc_texts(spark, tables_dir)
     return d.select("source", "pages", normalize_whitespace(F.col("text")).alias("text"))

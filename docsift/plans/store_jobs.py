@@ -76,7 +76,8 @@ def embed_with_retry(spark: SparkSession, tables_dir: str, encoder=None) -> Data
 def append_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gated, non-conflicting chunks whose key the store does not hold yet."""
     rows = indexable_rows(_lines(spark, tables_dir), gate.CLOUD_MIN_WORDS)
-    return store_ops.new_rows(rows, _vectors(spark, tables_dir))
+    return store_ops.new_rows(rows, _vectors(spark, tables_dir)).select(
+        "doc_id", "source", "chunk_index", "chunk_text")
 
 
 # ---------------------------------------------------------------- indexing runs
