@@ -165,14 +165,14 @@ def _carry_fields(store: DataFrame, carry: tuple[str, ...]) -> str:
 
 # ---------------------------------------------------------------- plans
 
-def _collect_bounded(questions: DataFrame, max_rows: int):
+def _collect_bounded(questions: DataFrame, max_rows: int, dimension: int = DIMENSION):
     """Question ids, vectors and norms if there are at most ``max_rows``."""
     rows = questions.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows:
         return None
     qids = rows.column("query_id").to_numpy()
-    vecs = _vectors(rows.column("embedding").combine_chunks(), DIMENSION) if rows.num_rows else \
-        np.zeros((0, DIMENSION))
+    vecs = _vectors(rows.column("embedding").combine_chunks(), dimension) if rows.num_rows else \
+        np.zeros((0, dimension))
     order = np.argsort(qids, kind="stable")
     qids, vecs = qids[order], vecs[order]
     return qids, vecs, row_norms(vecs)
@@ -226,7 +226,7 @@ def partial_hits(store: DataFrame, questions: DataFrame, k: int, metric: str = "
 
     ``carry`` names extra store columns copied into the hits.
     """
-    payload = _collect_bounded(questions, max_broadcast)
+    payload = _collect_bounded(questions, max_broadcast, dimension)
     if payload is not None:
         return _broadcast_partials(store, payload, k, metric, dimension, carry)
     return _block_pairs(store, questions, _pandas_block_top_k(k, metric, dimension, carry),
@@ -279,7 +279,7 @@ def all_scores(store: DataFrame, questions: DataFrame, dimension: int = DIMENSIO
                 [pa.array(np.tile(qids[sl], n), pa.int64()), *taken.columns, pa.array(sim.ravel(), pa.float64())],
                 names=["query_id", "doc_id", "source", "chunk_index", "score"])
 
-    payload = _collect_bounded(questions, max_broadcast)
+    payload = _collect_bounded(questions, max_broadcast, dimension)
     if payload is not None:
         bc = store.sparkSession.sparkContext.broadcast(payload)
 

@@ -9,7 +9,8 @@ formed only if it is a strict JSON object (double quotes, nothing after the
 object) with string ``source`` and ``chunk``, integer ``chunk_index`` and
 ``pages_count``, and an integer count under either spelling. Numbers given
 as strings or fractions make a line malformed. Lines are parsed with Spark's
-strict JSON-to-Variant parser and the type of each field is checked, so a
+strict JSON-to-Variant parser, nothing may follow the object, and the type of
+each field is checked, so a
 torn or foreign line is set aside instead of aborting the job.
 """
 
@@ -36,6 +37,18 @@ def _string(v: Column, key: str) -> Column:
     return F.when(_field_type(v, key) == "STRING", F.variant_get(v, f"$.{key}", "string"))
 
 
+def strict_json(line: Column) -> Column:
+    """The line's JSON value as a Variant, or null unless the line holds exactly one value.
+
+    Spark's parser stops after the first complete value, so the line is
+    wrapped in brackets: trailing content then either breaks the parse or
+    shows up as a second array element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
+
+
 def is_blank(line: Column) -> Column:
     """True for a line that is empty after trimming whitespace."""
     return ~F.coalesce(line.rlike(NON_WHITESPACE), F.lit(False))
@@ -46,8 +59,7 @@ def parse_chunk_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Fields of a malformed line are null. All other input columns are kept.
     """
-    v = F.try_parse_json(F.col(line_col))
-    parsed = lines.withColumn("_v", v)
+    parsed = lines.withColumn("_v", strict_json(F.col(line_col)))
     v = F.col("_v")
     length = F.coalesce(_integer(v, "chunk_length", "int"), _integer(v, "chunk_lenght", "int"))
     parsed = parsed.select(
