@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docsift.functions.text import normalize_question
+from docsift.functions.text import NON_WHITESPACE as _NON_WS, WHITESPACE as _WS, normalize_question
 from docsift.sources import query_logs as ql
 from docsift.sources.tables import read_table
 
@@ -139,3 +139,115 @@ def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("asks"), F.count_if("refused").alias("refusals"),
                  F.max(F.when(F.col("refused"), F.col("top1"))).alias("best_top1"))
             .filter(F.col("refusals") > 0))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over a view named ``query_logs``; tests compare the jobs above
+# with these statements.
+
+LOG_ENTRIES_SQL = f"""
+WITH l AS (SELECT DISTINCT line FROM query_logs WHERE regexp_matches(line, '{_NON_WS}')),
+p AS (SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j FROM l),
+e AS (
+  SELECT
+    CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR'
+          AND regexp_full_match(json_extract_string(j, '$.timestamp'),
+                                '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+         THEN TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMP) END AS ts,
+    CASE WHEN json_type(j, '$.question') = 'VARCHAR' THEN json_extract_string(j, '$.question') END AS question,
+    CASE WHEN json_type(j, '$.answer') = 'VARCHAR' THEN json_extract_string(j, '$.answer') END AS answer,
+    from_json(COALESCE(
+      CASE WHEN json_type(j, '$.retrieved_chunks') = 'ARRAY' THEN json_extract(j, '$.retrieved_chunks') END,
+      CASE WHEN json_type(j, '$.retrived_chunks') = 'ARRAY' THEN json_extract(j, '$.retrived_chunks') END),
+      '[{{"rank": "INTEGER", "source": "VARCHAR", "chunk_index": "BIGINT", "score": "DOUBLE",
+         "chunk": "VARCHAR"}}]') AS hits,
+    j
+  FROM p
+)
+SELECT ts, question, hits, answer FROM e
+WHERE ts IS NOT NULL AND question IS NOT NULL AND answer IS NOT NULL AND hits IS NOT NULL
+  AND len(list_filter(hits, lambda h: h IS NULL OR h.rank IS NULL OR h.chunk_index IS NULL
+                                    OR h.score IS NULL OR h.chunk IS NULL)) = 0
+"""
+
+_TOP1_SQL = "list_filter(hits, lambda h: h.rank = 1)[1].score"
+
+LOAD_QUERY_LOG_SQL = f"""
+WITH e AS ({LOG_ENTRIES_SQL}),
+u AS (SELECT ts, question, answer, unnest(CASE WHEN len(hits) = 0 THEN [NULL] ELSE hits END) AS h FROM e)
+SELECT ts, question, h.rank AS rank, h.source AS source, h.chunk_index AS chunk_index, h.score AS score,
+       h.chunk AS chunk, answer
+FROM u
+"""
+
+RETRIEVAL_QUALITY_SQL = f"""
+WITH e AS ({LOG_ENTRIES_SQL}),
+d AS (
+  SELECT CAST(ts AS DATE) AS day, {_TOP1_SQL} AS top1, hits, answer = '{REFUSAL}' AS refused FROM e
+),
+s AS (SELECT day, unnest(hits).score AS score FROM d)
+SELECT d.day, count(*) AS queries, avg(CASE WHEN NOT isnan(top1) THEN top1 END) AS mean_top1,
+       (SELECT avg(score) FROM s WHERE s.day = d.day AND NOT isnan(score)) AS mean_score,
+       avg(CASE WHEN refused THEN 1.0 ELSE 0.0 END) AS refusal_share
+FROM d GROUP BY d.day
+"""
+
+CHUNK_RETRIEVAL_COUNTS_SQL = f"""
+WITH h AS (SELECT * FROM ({LOAD_QUERY_LOG_SQL}) WHERE source IS NOT NULL AND rank IS NOT NULL)
+SELECT source, chunk_index, count(*) AS retrievals, min(rank) AS best_rank,
+       avg(CASE WHEN NOT isnan(score) THEN score END) AS mean_score
+FROM h GROUP BY source, chunk_index
+"""
+
+NEVER_RETRIEVED_CHUNKS_SQL = f"""
+SELECT DISTINCT source, chunk_index FROM chunk_vectors v
+WHERE source IS NOT NULL AND chunk_index IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({LOAD_QUERY_LOG_SQL}) h
+                  WHERE h.source = v.source AND h.chunk_index = v.chunk_index)
+"""
+
+ANSWER_CITATIONS_SQL = f"""
+WITH e AS ({LOG_ENTRIES_SQL} AND answer <> '{REFUSAL}'),
+c AS (
+  SELECT ts, question, len(hits) AS n_hits,
+         list_sort(list_distinct(list_transform(regexp_extract_all(answer, 'Source ([0-9]+)', 1),
+                                                lambda n: TRY_CAST(n AS INTEGER)))) AS cited
+  FROM e
+)
+SELECT ts, question, cited,
+       len(cited) > 0 AND len(list_filter(cited, lambda n: n IS NULL OR n < 1 OR n > n_hits)) = 0 AS valid
+FROM c
+"""
+
+_NORMALISED_QUESTION_SQL = f"trim(regexp_replace(lower(question), '{_WS}+', ' ', 'g'), ' ')"
+
+TOP_QUESTIONS_DAILY_SQL = f"""
+WITH e AS ({LOG_ENTRIES_SQL}),
+q AS (SELECT CAST(ts AS DATE) AS day, {_NORMALISED_QUESTION_SQL} AS question FROM e),
+c AS (SELECT day, question, count(*) AS asks FROM q WHERE question <> '' GROUP BY day, question),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY asks DESC, question ASC) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, question, asks FROM r WHERE rank <= 10
+"""
+
+UNANSWERED_QUESTIONS_SQL = f"""
+WITH e AS ({LOG_ENTRIES_SQL}),
+q AS (SELECT {_NORMALISED_QUESTION_SQL} AS question, answer = '{REFUSAL}' AS refused,
+             {_TOP1_SQL} AS top1 FROM e)
+SELECT question, count(*) AS asks, count(*) FILTER (WHERE refused) AS refusals,
+       max(CASE WHEN refused AND NOT isnan(top1) THEN top1 END) AS best_top1
+FROM q GROUP BY question HAVING count(*) FILTER (WHERE refused) > 0
+"""
+
+DISTINCT_QUESTIONS_DAILY_SQL = f"""
+WITH e AS ({LOG_ENTRIES_SQL}),
+q AS (SELECT CAST(ts AS DATE) AS day, {_NORMALISED_QUESTION_SQL} AS question FROM e)
+SELECT day, count(*) AS entries, count(DISTINCT CASE WHEN question <> '' THEN question END) AS questions
+FROM q GROUP BY day
+"""
+
+QUARANTINE_QUERY_LOG_SQL = f"""
+WITH l AS (SELECT log_path, line_no, line FROM query_logs WHERE regexp_matches(line, '{_NON_WS}'))
+SELECT log_path, line_no, line FROM l
+WHERE line NOT IN (SELECT j FROM ({LOG_ENTRIES_SQL.replace("SELECT ts, question, hits, answer FROM e",
+                                                          "SELECT j FROM e")}))
+"""

@@ -75,3 +75,78 @@ def hot_objects(spark: SparkSession, tables_dir: str, top: int = HOT_OBJECTS) ->
     return (ranked.join(F.broadcast(total), "_one")
             .select("rank", "bucket", "object_name", "notices", "versions",
                     (F.col("notices") / F.col("_total")).alias("share")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over a view named ``object_notices``; tests compare the jobs
+# above with these statements.
+
+DEDUPED_NOTICES_SQL = """
+SELECT * FROM object_notices QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY publish_time) = 1
+"""
+
+DEDUPE_NOTICES_SQL = f"SELECT * FROM ({DEDUPED_NOTICES_SQL})"
+
+LATEST_OBJECT_STATE_SQL = f"""
+WITH d AS ({DEDUPED_NOTICES_SQL}),
+o AS (
+  SELECT *, CASE event_type WHEN 'OBJECT_FINALIZE' THEN 0 WHEN 'OBJECT_METADATA_UPDATE' THEN 1
+                            WHEN 'OBJECT_ARCHIVE' THEN 2 WHEN 'OBJECT_DELETE' THEN 3 ELSE 4 END AS t
+  FROM d
+),
+last AS (
+  SELECT bucket, object_name, event_type, event_time FROM o
+  QUALIFY row_number() OVER (PARTITION BY bucket, object_name
+                             ORDER BY event_time DESC, generation DESC, t DESC) = 1
+),
+fin AS (
+  SELECT bucket, object_name, generation, object_size, content_type FROM o WHERE event_type = 'OBJECT_FINALIZE'
+  QUALIFY row_number() OVER (PARTITION BY bucket, object_name
+                             ORDER BY generation DESC, event_time DESC, object_size DESC, content_type DESC) = 1
+)
+SELECT last.bucket, last.object_name,
+       CASE WHEN last.event_type IN ('OBJECT_FINALIZE', 'OBJECT_METADATA_UPDATE') THEN 'live'
+            WHEN last.event_type = 'OBJECT_ARCHIVE' THEN 'archived'
+            WHEN last.event_type = 'OBJECT_DELETE' THEN 'deleted' END AS state,
+       fin.generation, fin.object_size, fin.content_type, last.event_time AS updated_at
+FROM last LEFT JOIN fin USING (bucket, object_name)
+"""
+
+NOTICE_WINDOW_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS window_start, event_type, count(*) AS notices
+FROM ({DEDUPED_NOTICES_SQL})
+WHERE epoch_us(publish_time) - epoch_us(event_time) <= 7200000000
+GROUP BY 1, 2
+"""
+
+NOTICE_DELIVERY_LAG_SQL = f"""
+WITH d AS (SELECT CAST(publish_time AS DATE) AS day,
+                  (epoch_us(publish_time) - epoch_us(event_time)) / 1e6 AS lag
+           FROM ({DEDUPED_NOTICES_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY lag) AS k, count(*) OVER (PARTITION BY day) AS n
+      FROM d)
+SELECT day, max(n) AS notices,
+       min(lag) FILTER (WHERE k >= ceil(0.5 * n)) AS p50,
+       min(lag) FILTER (WHERE k >= ceil(0.99 * n)) AS p99,
+       max(lag) AS max_lag, count(*) FILTER (WHERE lag > 7200) AS late
+FROM r GROUP BY day
+"""
+
+HOT_OBJECTS_SQL = f"""
+WITH d AS ({DEDUPED_NOTICES_SQL}),
+c AS (SELECT bucket, object_name, count(*) AS notices,
+             count(DISTINCT CASE WHEN event_type = 'OBJECT_FINALIZE' THEN generation END) AS versions
+      FROM d GROUP BY bucket, object_name),
+r AS (SELECT *, row_number() OVER (ORDER BY notices DESC, bucket, object_name) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, bucket, object_name, notices, versions,
+       notices / (SELECT count(*) FROM d) AS share
+FROM r WHERE rank <= 10
+"""
+
+INGEST_TRIGGERS_SQL = f"""
+SELECT 'gs://' || bucket || '/' || object_name AS path, generation, min(event_time) AS event_time,
+       min(publish_time) AS first_published
+FROM ({DEDUPED_NOTICES_SQL})
+WHERE event_type = 'OBJECT_FINALIZE' AND bucket = 'acme-findocs-x9' AND lower(object_name) LIKE '%.pdf'
+GROUP BY bucket, object_name, generation
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docsift.functions.text import normalize_question
+from docsift.functions.text import WHITESPACE as _WS, normalize_question
 from docsift.sources.tables import read_table
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -61,3 +61,28 @@ def sessions(events: DataFrame, user_col: str = "analyst", ts_col: str = "asked_
 def analyst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each analyst's questions grouped into sessions split by 30 minutes of silence."""
     return sessions(read_table(spark, tables_dir, "questions"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over a view named ``questions``; tests compare the jobs above
+# with these statements.
+
+REPEATED_QUESTIONS_SQL = f"""
+WITH q AS (SELECT trim(regexp_replace(lower(question), '{_WS}+', ' ', 'g'), ' ') AS question, analyst, asked_at
+           FROM questions)
+SELECT question, count(*) AS asks, count(DISTINCT analyst) AS analysts, min(asked_at) AS first_asked,
+       max(asked_at) AS last_asked
+FROM q WHERE question IS NOT NULL AND question <> '' GROUP BY question HAVING count(*) >= 2
+"""
+
+ANALYST_SESSIONS_SQL = """
+WITH o AS (
+  SELECT analyst, asked_at,
+         CASE WHEN lag(asked_at) OVER w IS NULL
+                OR epoch_us(asked_at) - epoch_us(lag(asked_at) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new
+  FROM questions WINDOW w AS (PARTITION BY analyst ORDER BY asked_at)
+),
+s AS (SELECT *, sum(new) OVER (PARTITION BY analyst ORDER BY asked_at ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT analyst, min(asked_at) AS session_start, max(asked_at) AS session_end, count(*) AS questions
+FROM s GROUP BY analyst, sid
+"""
