@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.functions.text import (CHUNK_WORDS, MIN_CHUNK_WORDS, chunk_word_arrays, clean_text,
+from docsift.functions.text import (CHUNK_WORDS, DATE_CODE as _DATE_CODE, MIN_CHUNK_WORDS, WHITESPACE as _WS,
+                                    chunk_word_arrays, clean_text,
                                     normalize_whitespace, split_clean_words, strip_date_codes)
 from docsift.operators import documents as docs_ops
 from docsift.session import new_run_dir
@@ -206,3 +207,32 @@ def write_chunks_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = write_chunks(docs_ops.chunk_documents(_doc_texts(spark, tables_dir).distinct()),
                        new_run_dir(spark, "chunks") + "/out")
     return read_chunk_folder(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over views named after the input tables; tests compare the jobs
+# above with these statements.
+
+SCAN_FILES_SQL = "SELECT path, modification_time, length FROM report_files WHERE lower(path) LIKE '%.pdf'"
+
+_CLEAN_SQL = f"trim(regexp_replace(regexp_replace(text, '{_DATE_CODE}', '', 'g'), '{_WS}+', ' ', 'g'), ' ')"
+
+STRIP_DATE_CODES_SQL = f"SELECT source, pages, regexp_replace(text, '{_DATE_CODE}', '', 'g') AS text FROM doc_texts"
+
+NORMALIZE_WHITESPACE_SQL = f"SELECT source, pages, trim(regexp_replace(text, '{_WS}+', ' ', 'g'), ' ') AS text FROM doc_texts"
+
+CLEAN_DOCUMENTS_SQL = f"SELECT source, pages, {_CLEAN_SQL} AS text FROM doc_texts"
+
+CHUNK_WORDS_SQL = f"""
+WITH d AS (SELECT DISTINCT source, text, pages FROM doc_texts),
+w AS (SELECT source, pages, list_filter(string_split({_CLEAN_SQL}, ' '), lambda x: x <> '') AS words FROM d),
+c AS (SELECT source, pages, words, unnest(range(0, CAST(ceil(len(words) / 100) AS BIGINT))) AS i FROM w)
+SELECT source, pages AS pages_count, i AS chunk_index,
+       CAST(len(list_slice(words, i * 100 + 1, i * 100 + 100)) AS INTEGER) AS chunk_length,
+       array_to_string(list_slice(words, i * 100 + 1, i * 100 + 100), ' ') AS chunk
+FROM c
+"""
+
+CHUNK_DOCUMENTS_SQL = f"SELECT * FROM ({CHUNK_WORDS_SQL}) WHERE chunk_length > 50"
+
+WRITE_CHUNKS_JSONL_SQL = CHUNK_DOCUMENTS_SQL

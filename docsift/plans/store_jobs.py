@@ -22,6 +22,7 @@ from docsift.functions.vectors import as_double_vector
 from docsift.operators import quality, store as store_ops
 from docsift.operators.embed import HashingEncoder, embed, embed_with_retry as embed_retrying
 from docsift.operators.search import searchable_store, usable_row
+from docsift.plans.chunk_jobs import gate_reason_sql
 from docsift.session import new_run_dir
 from docsift.sources import chunk_lines as cl
 from docsift.sources.tables import read_table
@@ -242,3 +243,78 @@ def reembed_store(spark: SparkSession, tables_dir: str, encoder=None) -> DataFra
              .select("source", "chunk_index", "chunk_text").distinct())
     return embed(texts, "chunk_text", encoder, batch_size=32)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over views named after the input tables; tests compare the jobs
+# above with these statements.
+
+_VALID_VECTOR_SQL = ("embedding IS NOT NULL AND len(embedding) = 64 "
+                     "AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0 "
+                     "AND len(list_filter(embedding, lambda x: x <> 0)) > 0")
+
+VALIDATE_VECTORS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM chunk_vectors),
+r AS (
+  SELECT doc_id, source, chunk_index,
+    CASE WHEN source IS NULL OR chunk_index IS NULL OR chunk_text IS NULL THEN 'missing_column'
+         WHEN embedding IS NULL OR len(embedding) = 0 THEN 'no_vector'
+         WHEN len(embedding) <> 64 THEN 'wrong_dimension'
+         WHEN len(list_filter(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
+         WHEN len(list_filter(embedding, lambda x: x <> 0)) = 0 THEN 'zero_vector' END AS reason
+  FROM d
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+VECTOR_DIMENSION_PROFILE_SQL = """
+SELECT CAST(len(embedding) AS INTEGER) AS dimension, count(*) AS rows,
+       count(*) FILTER (WHERE len(list_filter(embedding, lambda x: x <> 0)) = 0
+                           OR len(list_filter(embedding, lambda x: isnan(x))) > 0) AS zero_or_nan
+FROM chunk_vectors GROUP BY 1
+"""
+
+DOC_ID_COLLISIONS_SQL = """
+WITH k AS (SELECT DISTINCT doc_id, source, chunk_index FROM chunk_vectors
+           WHERE source IS NOT NULL AND chunk_index IS NOT NULL)
+SELECT doc_id, count(*) AS keys, count(DISTINCT source) AS sources FROM k GROUP BY doc_id HAVING count(*) >= 2
+"""
+
+STORE_SOURCE_SUMMARY_SQL = """
+SELECT source, count(*) AS rows, count(DISTINCT chunk_index) AS chunks, min(chunk_index) AS min_index,
+       max(chunk_index) AS max_index, max(chunk_index) - min(chunk_index) + 1 - count(DISTINCT chunk_index) AS missing
+FROM chunk_vectors WHERE source IS NOT NULL AND chunk_index IS NOT NULL GROUP BY source
+"""
+
+SEARCHABLE_STORE_SQL = f"""
+SELECT DISTINCT doc_id, source, chunk_index, chunk_text, CAST(embedding AS DOUBLE[]) AS embedding
+FROM chunk_vectors
+WHERE source IS NOT NULL AND chunk_index IS NOT NULL AND chunk_text IS NOT NULL AND {_VALID_VECTOR_SQL}
+"""
+
+DEDUPE_VECTOR_STORE_SQL = f"""
+SELECT doc_id, source, chunk_index, chunk_text, CAST(embedding AS DOUBLE[]) AS embedding, count(*) AS copies
+FROM chunk_vectors
+WHERE source IS NOT NULL AND chunk_index IS NOT NULL AND chunk_text IS NOT NULL AND {_VALID_VECTOR_SQL}
+GROUP BY ALL
+"""
+
+VECTOR_STORE_ROUNDTRIP_SQL = SEARCHABLE_STORE_SQL
+
+
+def _candidates_sql(min_words: int) -> str:
+    return f"""
+WITH g AS ({gate_reason_sql(min_words)} ),
+p AS (SELECT source, chunk_index, chunk FROM g WHERE reason IS NULL),
+k AS (SELECT source, chunk_index FROM p GROUP BY source, chunk_index HAVING count(*) = 1)
+SELECT source || '_' || CAST(chunk_index AS VARCHAR) AS doc_id, source, chunk_index, chunk AS chunk_text
+FROM p SEMI JOIN k USING (source, chunk_index)
+"""
+
+
+STORE_ROWS_SQL = _candidates_sql(20)
+
+APPEND_VECTORS_SQL = f"""
+SELECT * FROM ({_candidates_sql(20)}) c
+WHERE NOT EXISTS (SELECT 1 FROM chunk_vectors v WHERE v.source = c.source AND v.chunk_index = c.chunk_index)
+"""
