@@ -25,7 +25,7 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _top1(hits):
     """Score of the rank-1 hit of an entry, or null."""
-    return F.element_at(F.filter(hits, lambda h: h["rank"] == 1), 1)["score"]
+    return F.try_element_at(F.filter(hits, lambda h: h["rank"] == 1), F.lit(1))["score"]
 
 
 def _finite(x):

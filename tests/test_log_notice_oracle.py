@@ -29,14 +29,14 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__module__.split(".")[-1] + "." + c[0].__name__ for c in CASES])
 def test_matches_reference(spark, data_root, scale, job, sql):
     tables = f"{data_root}/{scale}"
     assert_same(job(spark, tables), duck(tables), sql)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_questions_estimate(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
     got = {r["day"]: (r["entries"], r["questions"]) for r in lj.distinct_questions_daily(spark, tables).collect()}
