@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docsift.functions.text import DIGIT, split_words
+from docsift.functions.text import DIGIT_CHARS, split_words
 
 MAX_DIGIT_RATIO = 0.2
 MAX_HYPHEN_RATIO = 0.3
@@ -26,7 +26,7 @@ CLOUD_MIN_WORDS = 20
 
 def digit_ratio(chunk: Column) -> Column:
     """Share of digit code points; null for an empty chunk."""
-    digits = F.regexp_count(chunk, F.lit(DIGIT))
+    digits = F.char_length(chunk) - F.char_length(F.translate(chunk, DIGIT_CHARS, ""))
     return F.try_divide(digits.cast("double"), F.char_length(chunk).cast("double"))
 
 

@@ -53,30 +53,56 @@ DIGIT = _char_class(str.isdigit)
 # a hyphen and three ASCII letters, with no word boundaries.
 DATE_CODE = DECIMAL_DIGIT + "{2}-[a-zA-Z]{3}"
 
+
+def _chars(predicate) -> str:
+    """Every code point accepted by ``predicate``, as one string."""
+    return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if predicate(chr(cp)))
+
+
+def _ascii_first(char_class: str) -> str:
+    """The same class for Java regexes, testing ASCII before the long range list.
+
+    Java tests a character against each range of a class in turn; the
+    intersection sends ASCII characters (most of the text) to a one-range
+    test first.
+    """
+    return "[0-9[\\x{80}-\\x{10FFFF}&&" + char_class + "]]"
+
+
+WHITESPACE_CHARS = _chars(str.isspace)
+DIGIT_CHARS = _chars(str.isdigit)
+_SPACES = " " * len(WHITESPACE_CHARS)
+# The date-code pattern as run by Spark: same matches as DATE_CODE.
+_DATE_CODE_JAVA = _ascii_first(DECIMAL_DIGIT) + "{2}-[a-zA-Z]{3}"
+
 CHUNK_WORDS = 100
 MIN_CHUNK_WORDS = 50
 
 
-def strip_date_codes(text: Column, pattern: str = DATE_CODE) -> Column:
-    """Delete every match of ``pattern``, scanning left to right in one pass."""
-    return F.regexp_replace(text, F.lit(pattern), F.lit(""))
+def strip_date_codes(text: Column, pattern: str | None = None) -> Column:
+    """Delete every date code (or ``pattern`` match), left to right in one pass."""
+    return F.regexp_replace(text, F.lit(pattern or _DATE_CODE_JAVA), F.lit(""))
+
+
+def whitespace_to_spaces(text: Column) -> Column:
+    """Replace every whitespace character by U+0020 (a lookup per character)."""
+    return F.translate(text, WHITESPACE_CHARS, _SPACES)
 
 
 def normalize_whitespace(text: Column) -> Column:
     """Collapse each whitespace run to one space and trim both ends."""
-    collapsed = F.regexp_replace(text, F.lit(WHITESPACE + "+"), F.lit(" "))
+    collapsed = F.regexp_replace(whitespace_to_spaces(text), F.lit(" {2,}"), F.lit(" "))
     return F.btrim(collapsed, F.lit(" "))
 
 
-def clean_text(text: Column, pattern: str = DATE_CODE) -> Column:
+def clean_text(text: Column, pattern: str | None = None) -> Column:
     """Remove date codes first, then normalise whitespace."""
     return normalize_whitespace(strip_date_codes(text, pattern))
 
 
 def split_words(text: Column) -> Column:
     """Maximal runs of non-whitespace characters, as ``str.split()`` gives."""
-    parts = F.split(text, WHITESPACE + "+", -1)
-    return F.array_remove(parts, "")
+    return F.array_remove(F.split(whitespace_to_spaces(text), " ", -1), "")
 
 
 def split_clean_words(clean: Column) -> Column:

@@ -24,17 +24,22 @@ def chunk_id(prefix: Column, chunk_index: Column) -> Column:
 
 
 def non_conflicting(candidates: DataFrame, text_col: str = "chunk") -> DataFrame:
-    """Drop keys held by more than one distinct candidate text.
+    """Keep the keys held by exactly one distinct candidate text.
 
-    Candidates must already be distinct records. The per-key count combines
+    Candidates must already be distinct records. One aggregation decides
+    it: for a key with a single record, ``min`` of the text is that record,
+    so no join back to the candidates is needed. The count combines
     map-side, so a key repeated across many rows costs one shuffle row per
     partition.
     """
-    counts = candidates.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_versions"))
-    return (candidates.join(counts.filter(F.col("_versions") == 1).select(*KEY), KEY, "left_semi"))
+    return (candidates.groupBy(*KEY)
+            .agg(F.count(F.lit(1)).alias("_versions"), F.min(text_col).alias(text_col))
+            .filter(F.col("_versions") == 1)
+            .select(*KEY, text_col))
 
 
 def conflicting_keys(candidates: DataFrame) -> DataFrame:
+    """Keys held by more than one distinct candidate text."""
     return (candidates.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_versions"))
             .filter(F.col("_versions") > 1).select(*KEY))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from docsift.functions import gate
 from docsift.functions.vectors import as_double_vector
 from docsift.operators import quality, store as store_ops
-from docsift.operators.embed import HashingEncoder, embed, embed_with_retry as embed_retrying
+from docsift.operators.embed import HashingEncoder, embed, embed_with_retry as embed_retrying, spread
 from docsift.operators.search import searchable_store, usable_row
 from docsift.plans.chunk_jobs import gate_reason_sql
 from docsift.session import new_run_dir
@@ -111,27 +111,31 @@ def index_chunks_into(spark: SparkSession, lines: DataFrame, store_path: str, st
     encoder = encoder or HashingEncoder()
     store = spark.read.parquet(store_path)
     parsed = cl.parse_chunk_lines(lines)
-    records = cl.chunk_records(lines)
-    passed = quality.passing(records, min_words).select("source", "chunk_index", "chunk")
+    labelled_path = staging_dir + "/records"
+    (quality.with_reject_reason(cl.chunk_records(lines), min_words)
+     .select("source", "chunk_index", "chunk", "reason")
+     .write.mode("errorifexists").parquet(labelled_path))
+    records = spark.read.parquet(labelled_path)
+    passed = records.filter(F.col("reason").isNull()).select("source", "chunk_index", "chunk")
     candidates = store_ops.non_conflicting(passed)
     new = store_ops.new_rows(store_ops.to_store_rows(candidates), store)
     staged_path = staging_dir + "/embedded"
-    embed(new, "chunk_text", encoder, batch_size).write.mode("errorifexists").parquet(staged_path)
+    embed(spread(new), "chunk_text", encoder, batch_size).write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     valid, rejected = store_ops.split_required(staged)
     valid.select(*STORE_COLUMNS).write.mode("append").parquet(store_path)
 
     # Counts are taken from the inputs and the staged rows, never from the
     # store, which already holds the appended rows when they are evaluated.
-    conflicts = store_ops.conflicting_keys(passed)
+    per_key = passed.groupBy("source", "chunk_index").agg(F.count(F.lit(1)).alias("n"))
     blank, bad = ~F.col("blank"), ~F.col("blank") & ~F.col("well_formed")
     counts = [
         parsed.agg(F.count_if(blank).alias("v")).withColumn("name", F.lit("lines")),
         parsed.agg(F.count_if(bad).alias("v")).withColumn("name", F.lit("malformed")),
         records.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("records")),
-        passed.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("passed")),
-        conflicts.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("conflicts")),
-        candidates.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("candidates")),
+        records.agg(F.count_if(F.col("reason").isNull()).alias("v")).withColumn("name", F.lit("passed")),
+        per_key.agg(F.count_if(F.col("n") > 1).alias("v")).withColumn("name", F.lit("conflicts")),
+        per_key.agg(F.count_if(F.col("n") == 1).alias("v")).withColumn("name", F.lit("candidates")),
         staged.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("staged")),
         valid.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("appended")),
         valid.agg(F.coalesce(F.max(F.size("embedding")), F.lit(encoder.dimension)).cast("long").alias("v"))
@@ -171,7 +175,7 @@ def rebuild_store(spark: SparkSession, lines: DataFrame, store_path: str, stagin
     encoder = encoder or HashingEncoder()
     rows = indexable_rows(lines, min_words)
     staged_path = staging_dir + "/embedded"
-    embed(rows, "chunk_text", encoder, batch_size).select(*STORE_COLUMNS) \
+    embed(spread(rows), "chunk_text", encoder, batch_size).select(*STORE_COLUMNS) \
         .write.mode("errorifexists").parquet(staged_path)
     spark.read.parquet(staged_path).write.mode("overwrite").parquet(store_path)
     return spark.read.parquet(store_path)

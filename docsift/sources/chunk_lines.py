@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions.text import NON_WHITESPACE
+from docsift.operators.common import computed_once
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
@@ -74,12 +75,12 @@ def parse_chunk_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
           & F.col("_chunk_index").isNotNull() & F.col("_chunk_length").isNotNull()
           & F.col("_chunk").isNotNull())
     fields = ["source", "pages_count", "chunk_index", "chunk_length", "chunk"]
-    return parsed.select(
+    return computed_once(parsed.select(
         *[c for c in lines.columns],
         is_blank(F.col(line_col)).alias("blank"),
         ok.alias("well_formed"),
         *[F.when(ok, F.col(f"_{c}")).alias(c) for c in fields],
-    )
+    ))
 
 
 def well_formed_chunks(lines: DataFrame) -> DataFrame:

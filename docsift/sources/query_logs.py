@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.schemas import QUERY_LOG_ENTRY
+from docsift.operators.common import computed_once
 from docsift.sources.chunk_lines import is_blank
 
 REFUSAL = "I cannot find this in the provided documents."
@@ -35,8 +36,8 @@ def parse_entry(line: Column) -> Column:
 
 def _parsed(lines: DataFrame, keep: list[str]) -> DataFrame:
     e = F.from_json(F.col("line"), QUERY_LOG_ENTRY, _JSON_OPTIONS)
-    return (lines.select(*keep, e.alias("e"))
-            .select(*keep, parse_entry_from(F.col("e")).alias("entry")))
+    return computed_once(lines.select(*keep, e.alias("e"))
+                         .select(*keep, parse_entry_from(F.col("e")).alias("entry")))
 
 
 def parse_entry_from(e: Column) -> Column:

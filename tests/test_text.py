@@ -80,3 +80,10 @@ def test_short_hyphen_words(spark):
     df = spark.createDataFrame([("y-o-y year-on-year ex-ante Q1-FY",)], "chunk string")
     n = df.select(gate.short_hyphen_words(split_words(F.col("chunk"))).alias("n")).first()["n"]
     assert n == 2
+
+
+def test_supplementary_digits_and_date_codes(spark):
+    df = spark.createDataFrame([("𝟎𝟏-abc x 𝟐",)], "chunk string")
+    r = df.select(gate.digit_ratio(F.col("chunk")).alias("r"), strip_date_codes(F.col("chunk")).alias("s")).first()
+    assert r["r"] == 3 / len("𝟎𝟏-abc x 𝟐")
+    assert r["s"] == " x 𝟐"
