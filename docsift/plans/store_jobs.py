@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsift import schemas
 from docsift.functions import gate
 from docsift.functions.vectors import as_double_vector
 from docsift.operators import quality, store as store_ops
@@ -92,6 +94,20 @@ class IndexRun:
     store_path: str
 
 
+def create_store_table(spark: SparkSession, path: str) -> DataFrame:
+    """Create the five-column vector table at ``path`` if it does not exist; return it.
+
+    An existing table is left as it is.
+    """
+    try:
+        return spark.read.schema(schemas.VECTOR_ROW).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    spark.createDataFrame([], schemas.VECTOR_ROW).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schemas.VECTOR_ROW).parquet(path)
+
+
 def copy_store(vectors: DataFrame, path: str) -> str:
     """Write a store table (double vectors) to ``path``, replacing it."""
     vectors.select("doc_id", "source", "chunk_index", "chunk_text",
