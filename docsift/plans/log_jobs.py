@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsift.functions.text import NON_WHITESPACE as _NON_WS, WHITESPACE as _WS, normalize_question
+from docsift.session import new_run_dir
 from docsift.sources import query_logs as ql
 from docsift.sources.tables import read_table
 
@@ -32,9 +33,19 @@ def _finite(x):
     return F.when(~F.isnan(x), x)
 
 
+def load_log(logs: DataFrame, hits_path: str, quarantine_path: str) -> DataFrame:
+    """Load log lines into a hit table at ``hits_path``, setting invalid lines aside.
+
+    Returns the hit table read back.
+    """
+    ql.invalid_lines(logs).write.mode("append").parquet(quarantine_path)
+    return write_hit_table(ql.hit_rows(ql.log_entries(logs)), hits_path)
+
+
 def load_query_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per hit of each distinct valid entry (NaN scores kept)."""
-    return ql.hit_rows(_entries(spark, tables_dir))
+    """One row per hit of each distinct valid entry (NaN scores kept), written as a table."""
+    run = new_run_dir(spark, "hits")
+    return load_log(read_table(spark, tables_dir, "query_logs"), run + "/hits", run + "/quarantine")
 
 
 def write_hit_table(hits: DataFrame, path: str, mode: str = "append") -> DataFrame:

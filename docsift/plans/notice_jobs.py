@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsift.operators import notices as n
+from docsift.session import new_run_dir
 from docsift.sources.tables import read_table
 
 HOT_OBJECTS = 10
@@ -21,8 +22,10 @@ def dedupe_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_object_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of every object, whatever the arrival order of its notices."""
-    return n.state_view(n.reduce_state(n.state_terms(_notices(spark, tables_dir))))
+    """Current state of every object, merged into a state table keyed by bucket and object name."""
+    state = upsert_state(spark, read_table(spark, tables_dir, "object_notices"), None,
+                         new_run_dir(spark, "object-state") + "/state")
+    return n.state_view(state)
 
 
 def upsert_state(spark: SparkSession, notices: DataFrame, state_path: str | None, out_path: str) -> DataFrame:
@@ -69,12 +72,10 @@ def hot_objects(spark: SparkSession, tables_dir: str, top: int = HOT_OBJECTS) ->
         F.count_distinct(F.when(F.col("event_type") == n.FINALIZE, F.col("generation"))).alias("versions"))
     order = [F.col("notices").desc(), F.col("bucket").asc(), F.col("object_name").asc()]
     best = counts.orderBy(*order).limit(top)
-    total = d.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    ranked = (best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-              .withColumn("_one", F.lit(1)))
-    return (ranked.join(F.broadcast(total), "_one")
-            .select("rank", "bucket", "object_name", "notices", "versions",
-                    (F.col("notices") / F.col("_total")).alias("share")))
+    total = d.select(F.count(F.lit(1))).scalar()
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "bucket", "object_name", "notices", "versions",
+                         (F.col("notices") / total).alias("share"))
 
 
 # ---------------------------------------------------------------- reference SQL
