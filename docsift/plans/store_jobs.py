@@ -83,6 +83,23 @@ def append_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", "chunk_index", "chunk_text")
 
 
+def index_coverage(spark: SparkSession, tables_dir: str, min_words: int = gate.CLOUD_MIN_WORDS) -> DataFrame:
+    """Per document: indexable chunk keys, stored keys, and the keys missing on either side.
+
+    Indexable keys are the gated, non-conflicting chunk records of the chunk
+    lines; stored keys are the store's (source, chunk_index) pairs. One
+    full outer join on the key, then one aggregation per document.
+    """
+    indexable = store_ops.non_conflicting(gated_records(_lines(spark, tables_dir), min_words)) \
+        .select("source", "chunk_index", F.lit(True).alias("_indexable"))
+    stored = store_ops.existing_keys(_vectors(spark, tables_dir)).withColumn("_stored", F.lit(True))
+    both = indexable.join(stored, ["source", "chunk_index"], "full_outer")
+    i, s = F.coalesce(F.col("_indexable"), F.lit(False)), F.coalesce(F.col("_stored"), F.lit(False))
+    return both.groupBy("source").agg(
+        F.count_if(i).alias("indexable"), F.count_if(s).alias("stored"),
+        F.count_if(i & ~s).alias("not_stored"), F.count_if(s & ~i).alias("not_indexable"))
+
+
 # ---------------------------------------------------------------- indexing runs
 
 @dataclass
@@ -334,6 +351,16 @@ FROM p SEMI JOIN k USING (source, chunk_index)
 
 STORE_ROWS_SQL = _candidates_sql(20)
 
+INDEX_COVERAGE_SQL = f"""
+WITH i AS (SELECT source, chunk_index FROM ({_candidates_sql(20)})),
+s AS (SELECT DISTINCT source, chunk_index FROM chunk_vectors WHERE source IS NOT NULL AND chunk_index IS NOT NULL),
+b AS (SELECT COALESCE(i.source, s.source) AS source, i.source IS NOT NULL AS ii, s.source IS NOT NULL AS ss
+      FROM i FULL OUTER JOIN s ON i.source = s.source AND i.chunk_index = s.chunk_index)
+SELECT source, count(*) FILTER (WHERE ii) AS indexable, count(*) FILTER (WHERE ss) AS stored,
+       count(*) FILTER (WHERE ii AND NOT ss) AS not_stored, count(*) FILTER (WHERE ss AND NOT ii) AS not_indexable
+FROM b GROUP BY source
+"""
+
 APPEND_VECTORS_SQL = f"""
 SELECT * FROM ({_candidates_sql(20)}) c
 WHERE NOT EXISTS (SELECT 1 FROM chunk_vectors v WHERE v.source = c.source AND v.chunk_index = c.chunk_index)

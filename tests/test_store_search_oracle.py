@@ -14,6 +14,7 @@ CASES = [
     (sj.vector_store_roundtrip, sj.VECTOR_STORE_ROUNDTRIP_SQL),
     (sj.store_rows, sj.STORE_ROWS_SQL),
     (sj.append_vectors, sj.APPEND_VECTORS_SQL),
+    (sj.index_coverage, sj.INDEX_COVERAGE_SQL),
     (aj.question_vector_checks, aj.QUESTION_VECTOR_CHECKS_SQL),
     (aj.cosine_scores, aj.COSINE_SCORES_SQL),
     (aj.topk_similarity, aj.TOPK_SIMILARITY_SQL),
