@@ -236,3 +236,58 @@ FROM c
 CHUNK_DOCUMENTS_SQL = f"SELECT * FROM ({CHUNK_WORDS_SQL}) WHERE chunk_length > 50"
 
 WRITE_CHUNKS_JSONL_SQL = CHUNK_DOCUMENTS_SQL
+
+_DECODED_SQL = """
+SELECT path, content, CASE WHEN octet_length(content) > 0 THEN try(decode(content)) END AS raw
+FROM report_files
+"""
+
+EXTRACT_DOCUMENTS_SQL = f"""
+SELECT path AS source, replace(raw, chr(12), ' ') AS text, CAST(len(string_split(raw, chr(12))) AS INTEGER) AS pages
+FROM ({_DECODED_SQL}) WHERE lower(path) LIKE '%.pdf' AND raw IS NOT NULL
+"""
+
+EXTRACT_ERRORS_SQL = f"""
+SELECT path FROM ({_DECODED_SQL}) WHERE lower(path) LIKE '%.pdf' AND raw IS NULL
+"""
+
+_WORD_COUNT_SQL = (f"len(list_filter(string_split(trim(regexp_replace(regexp_replace(replace(raw, chr(12), ' '), "
+                   f"'{_DATE_CODE}', '', 'g'), '{_WS}+', ' ', 'g'), ' '), ' '), lambda x: x <> ''))")
+
+PAGE_PROFILE_SQL = f"""
+SELECT path, CAST(len(string_split(raw, chr(12))) AS INTEGER) AS pages,
+       CAST(len(list_filter(string_split(raw, chr(12)),
+                            lambda p: regexp_replace(p, '{_WS}', '', 'g') = '')) AS INTEGER) AS empty_pages,
+       CAST({_WORD_COUNT_SQL} AS BIGINT) AS words
+FROM ({_DECODED_SQL}) WHERE lower(path) LIKE '%.pdf' AND raw IS NOT NULL
+"""
+
+INGEST_AUDIT_SQL = f"""
+WITH d AS (SELECT path, raw, {_WORD_COUNT_SQL} AS w FROM ({_DECODED_SQL})),
+s AS (SELECT *, CASE WHEN lower(path) NOT LIKE '%.pdf' THEN 'skipped' WHEN raw IS NULL THEN 'failed'
+                     ELSE 'ingested' END AS status FROM d)
+SELECT path, status,
+       CASE WHEN status = 'ingested' THEN CAST(len(string_split(raw, chr(12))) AS INTEGER) END AS pages,
+       CASE WHEN status = 'ingested' THEN CAST(ceil(w / 100) AS BIGINT) END AS chunks,
+       CASE WHEN status = 'ingested' THEN CAST(w // 100 + CASE WHEN w % 100 > 50 THEN 1 ELSE 0 END AS BIGINT) END
+         AS kept
+FROM s
+"""
+
+DUPLICATE_FILES_SQL = """
+SELECT min(path) AS first_path, list_sort(list(path)) AS paths, CAST(count(*) AS INTEGER) AS n_paths,
+       min(length) AS length
+FROM report_files WHERE length > 0 GROUP BY content HAVING count(*) >= 2
+"""
+
+INGEST_REPORTS_SQL = f"""
+WITH d AS (SELECT path AS source, replace(raw, chr(12), ' ') AS text,
+                  CAST(len(string_split(raw, chr(12))) AS INTEGER) AS pages
+           FROM ({_DECODED_SQL}) WHERE lower(path) LIKE '%.pdf' AND raw IS NOT NULL),
+w AS (SELECT source, pages, list_filter(string_split({_CLEAN_SQL}, ' '), lambda x: x <> '') AS words FROM d),
+c AS (SELECT source, pages, words, unnest(range(0, CAST(ceil(len(words) / 100) AS BIGINT))) AS i FROM w)
+SELECT source, pages AS pages_count, i AS chunk_index,
+       CAST(len(list_slice(words, i * 100 + 1, i * 100 + 100)) AS INTEGER) AS chunk_length,
+       array_to_string(list_slice(words, i * 100 + 1, i * 100 + 100), ' ') AS chunk
+FROM c WHERE len(list_slice(words, i * 100 + 1, i * 100 + 100)) > 50
+"""

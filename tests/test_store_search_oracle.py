@@ -20,6 +20,11 @@ CASES = [
     (aj.topk_similarity, aj.TOPK_SIMILARITY_SQL),
     (aj.vector_search, aj.VECTOR_SEARCH_SQL),
     (ij.scan_files, ij.SCAN_FILES_SQL),
+    (ij.extract_documents, ij.EXTRACT_DOCUMENTS_SQL),
+    (ij.page_profile, ij.PAGE_PROFILE_SQL),
+    (ij.ingest_audit, ij.INGEST_AUDIT_SQL),
+    (ij.duplicate_files, ij.DUPLICATE_FILES_SQL),
+    (ij.ingest_reports, ij.INGEST_REPORTS_SQL),
     (ij.strip_document_date_codes, ij.STRIP_DATE_CODES_SQL),
     (ij.normalize_document_whitespace, ij.NORMALIZE_WHITESPACE_SQL),
     (ij.clean_documents, ij.CLEAN_DOCUMENTS_SQL),
@@ -29,8 +34,16 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__module__.split(".")[-1] + "." + c[0].__name__ for c in CASES])
 def test_matches_reference(spark, data_root, scale, job, sql):
     tables = f"{data_root}/{scale}"
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_extract_errors_match(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    got = sorted(r["path"] for r in ij.extract_errors(spark, tables).collect())
+    want = sorted(r[0] for r in duck(tables).execute(ij.EXTRACT_ERRORS_SQL).fetchall())
+    assert got == want
