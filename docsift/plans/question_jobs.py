@@ -22,40 +22,59 @@ def repeated_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter(F.col("asks") >= 2))
 
 
-def sessions(events: DataFrame, user_col: str = "analyst", ts_col: str = "asked_at",
-             gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
-    """Split each user's events into sessions separated by more than ``gap_seconds``.
-
-    Two phases keep a busy user (say, a service account with a third of all
-    rows) from landing in one task:
-
-    1. events are sessionised within ``(user, time bucket)`` groups, which
-       are bounded by the bucket length;
-    2. the per-bucket session pieces, at most a few per bucket, are merged
-       across bucket borders per user.
+def session_pieces(events: DataFrame, user_col: str = "analyst", ts_col: str = "asked_at",
+                   gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions cut within ``(user, time bucket)`` groups: ``user, start, end, n`` (microseconds).
 
-    A gap of exactly ``gap_seconds`` stays in the session.
+    Each group is bounded by the bucket length, so a user with a large share
+    of all rows is spread over many small groups.
     """
     gap = gap_seconds * 1_000_000
-    micros = F.unix_micros(F.col(ts_col))
-    e = events.select(F.col(user_col).alias("user"), micros.alias("t"))
+    e = events.select(F.col(user_col).alias("user"), F.unix_micros(F.col(ts_col)).alias("t"))
     e = e.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
     w = Window.partitionBy("user", "bucket").orderBy("t")
     starts = F.when(F.lag("t").over(w).isNull() | (F.col("t") - F.lag("t").over(w) > gap), 1).otherwise(0)
     e = e.withColumn("piece", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = e.groupBy("user", "bucket", "piece").agg(
-        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n"))
-    w2 = Window.partitionBy("user").orderBy("start")
-    prev_end = F.lag("end").over(w2)
+    return e.groupBy("user", "bucket", "piece").agg(
+        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n")
+    ).select("user", "start", "end", "n")
+
+
+def merge_pieces(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Merge session pieces per user: a piece joins the session before it when it
+    starts at most ``gap_seconds`` after the latest end so far.
+
+    Pieces may overlap (a late row inside a known session), so the test uses
+    the running maximum of earlier ends. A user has at most a few pieces per
+    bucket, so this window is bounded by the time span, not by row volume.
+    """
+    gap = gap_seconds * 1_000_000
+    w = Window.partitionBy("user").orderBy("start", "end")
+    prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(prev_end.isNull() | (F.col("start") - prev_end > gap), 1).otherwise(0)
-    pieces = pieces.withColumn("session", F.sum(new).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = pieces.groupBy("user", "session").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
-    return merged.select(
-        F.col("user").alias(user_col),
-        F.timestamp_micros("start").alias("session_start"),
-        F.timestamp_micros("end").alias("session_end"),
-        F.col("n").cast("long").alias("questions"))
+    numbered = pieces.withColumn("session", F.sum(new).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user", "session").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").cast("long").alias("n")
+    ).select("user", "start", "end", "n")
+
+
+def session_view(sessions_df: DataFrame, user_col: str = "analyst") -> DataFrame:
+    return sessions_df.select(
+        F.col("user").alias(user_col), F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros("end").alias("session_end"), F.col("n").alias("questions"))
+
+
+def sessions(events: DataFrame, user_col: str = "analyst", ts_col: str = "asked_at",
+             gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """Split each user's events into sessions separated by more than ``gap_seconds``.
+
+    Two phases keep a busy user (say, a service account with a third of all
+    rows) from landing in one task: events are sessionised within bounded
+    ``(user, hour)`` groups, then the pieces are merged across bucket
+    borders per user. A gap of exactly ``gap_seconds`` stays in the session.
+    """
+    pieces = session_pieces(events, user_col, ts_col, gap_seconds, bucket_seconds)
+    return session_view(merge_pieces(pieces, gap_seconds), user_col)
 
 
 def analyst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

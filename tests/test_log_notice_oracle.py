@@ -26,6 +26,7 @@ CASES = [
     (sj.stream_load_query_log, lj.LOAD_QUERY_LOG_SQL),
     (sj.stream_retrieval_quality, lj.RETRIEVAL_QUALITY_SQL),
     (sj.ingest_triggers, nj.INGEST_TRIGGERS_SQL),
+    (sj.stream_analyst_sessions, qj.ANALYST_SESSIONS_SQL),
     (sj.stream_notice_window_counts, nj.NOTICE_WINDOW_COUNTS_SQL),
 ]
 

@@ -62,3 +62,17 @@ def test_state_merge_is_order_free(spark, sf001):
     merged = n.state_view(n.merge_state(n.reduce_state(n.state_terms(b)), n.reduce_state(n.state_terms(a))))
     whole = n.state_view(n.reduce_state(n.state_terms(notices)))
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_sessions_with_late_rows_equal_batch(spark, sf001):
+    from docsift.plans import question_jobs as qj
+    from docsift.schemas import QUESTIONS
+    questions = read_table(spark, sf001, "questions")
+    rows = questions.orderBy(questions["asked_at"].desc()).collect()
+    run = new_run_dir(spark, "sessions-late")
+    for i in range(3):
+        spark.createDataFrame(rows[i::3], QUESTIONS).coalesce(1).write.mode("append").parquet(run + "/in")
+    sj.start_analyst_sessions(spark, run + "/in", run + "/state", run + "/ck", max_files=1)
+    got = sorted(tuple(r) for r in sj.read_sessions(spark, run + "/state").collect())
+    want = sorted(tuple(r) for r in qj.analyst_sessions(spark, sf001).collect())
+    assert got == want
