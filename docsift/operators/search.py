@@ -40,17 +40,19 @@ STORE_BLOCK = 4096
 
 # ---------------------------------------------------------------- inputs
 
-def searchable_store(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+def searchable_store(vectors: DataFrame, dimension: int = DIMENSION, distinct: bool = True) -> DataFrame:
     """Distinct store rows that search can use, with a double embedding.
 
     Rows need a source, chunk index and chunk text and a vector of
     ``dimension`` finite components, not all zero. Exact copies appended by
-    reruns appear once.
+    reruns appear once. Deduplicating costs one shuffle of the store; a
+    store already saved deduplicated (``vector_store_roundtrip``) can pass
+    ``distinct=False`` and is then searched without any shuffle.
     """
-    return (vectors.filter(usable_row(dimension))
+    rows = (vectors.filter(usable_row(dimension))
             .select("doc_id", "source", "chunk_index", "chunk_text",
-                    as_double_vector(F.col("embedding")).alias("embedding"))
-            .distinct())
+                    as_double_vector(F.col("embedding")).alias("embedding")))
+    return rows.distinct() if distinct else rows
 
 
 def usable_row(dimension: int = DIMENSION):

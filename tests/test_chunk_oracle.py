@@ -23,6 +23,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, data_root, scale, job, sql):
+def test_matches_sql(spark, data_root, scale, job, sql):
     tables = f"{data_root}/{scale}"
     assert_same(job(spark, tables), duck(tables), sql)

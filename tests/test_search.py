@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from docsift.operators import search
 
@@ -88,4 +87,3 @@ def test_block_pairs_path_matches_broadcast(spark):
     b = search.top_k(store, qs, k=5, max_broadcast=2).orderBy("query_id", "rank").collect()
     assert [(r["query_id"], r["chunk_index"], r["score"]) for r in a] == \
         [(r["query_id"], r["chunk_index"], r["score"]) for r in b]
-    assert F is not None

@@ -1,6 +1,5 @@
 """Streams over growing folders equal one batch run, and restarts add nothing."""
 
-import os
 
 from docsift.operators import notices as n
 from docsift.plans import notice_jobs as nj
