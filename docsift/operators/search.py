@@ -151,6 +151,44 @@ def partial_top_k(batch: pa.RecordBatch, qids: np.ndarray, qvecs: np.ndarray, qn
         names=["query_id", *names, metric_column(metric)])
 
 
+def merge_top_k(parts: list[pa.RecordBatch], k: int, metric: str) -> pa.RecordBatch:
+    """Keep the best ``k`` rows per question among several partial results.
+
+    Order: value (score descending or distance ascending), then the
+    tie-break key, as in the final ranking.
+    """
+    table = pa.Table.from_batches(parts).combine_chunks()
+    value = metric_column(metric)
+    order = [("query_id", "ascending"), (value, "ascending" if metric == "distance" else "descending")]
+    order += [(c, "ascending") for c in STORE_KEYS]
+    table = table.take(pc.sort_indices(table, sort_keys=order))
+    qids = table.column("query_id").to_numpy()
+    starts = np.r_[0, np.flatnonzero(qids[1:] != qids[:-1]) + 1]
+    first = np.repeat(starts, np.diff(np.r_[starts, len(qids)]))
+    keep = (np.arange(len(qids)) - first) < k
+    kept = table.filter(pa.array(keep)).combine_chunks()
+    return pa.RecordBatch.from_arrays([kept.column(i).combine_chunks() for i in range(kept.num_columns)],
+                                      names=kept.column_names)
+
+
+def running_top_k(outputs, k: int, metric: str, every: int = 8):
+    """Fold a stream of partial results into one best-``k`` per question.
+
+    Partial results are merged every ``every`` batches, so memory stays at
+    about ``every * questions * k`` rows and a task emits one result however
+    many batches it reads.
+    """
+    pending: list[pa.RecordBatch] = []
+    for out in outputs:
+        if out is None or out.num_rows == 0:
+            continue
+        pending.append(out)
+        if len(pending) >= every:
+            pending = [merge_top_k(pending, k, metric)]
+    if pending:
+        yield merge_top_k(pending, k, metric)
+
+
 def metric_column(metric: str) -> str:
     return "distance" if metric == "distance" else "score"
 
@@ -186,10 +224,8 @@ def _broadcast_partials(store: DataFrame, payload, k: int, metric: str, dimensio
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         qids, qvecs, qnorms = bc.value
-        for batch in batches:
-            out = partial_top_k(batch, qids, qvecs, qnorms, k, metric, dimension, carry)
-            if out is not None:
-                yield out
+        yield from running_top_k((partial_top_k(batch, qids, qvecs, qnorms, k, metric, dimension, carry)
+                                  for batch in batches), k, metric)
 
     return store.select("doc_id", "source", "chunk_index", "chunk_text", *carry, "embedding") \
         .mapInArrow(run, _hits_schema(metric, _carry_fields(store, carry)))

@@ -87,3 +87,20 @@ def test_block_pairs_path_matches_broadcast(spark):
     b = search.top_k(store, qs, k=5, max_broadcast=2).orderBy("query_id", "rank").collect()
     assert [(r["query_id"], r["chunk_index"], r["score"]) for r in a] == \
         [(r["query_id"], r["chunk_index"], r["score"]) for r in b]
+
+
+def test_running_merge_equals_one_batch(spark):
+    rng = np.random.default_rng(5)
+    vecs = rng.standard_normal((3000, 64)).astype(np.float32)
+    rows = [(f"t{i % 700}", vecs[i % 2500].tolist()) for i in range(3000)]
+    store = search.searchable_store(_store(spark, rows)).coalesce(1)
+    qs = search.searchable_questions(spark.createDataFrame(
+        [(i, rng.standard_normal(64).astype(np.float32).tolist()) for i in range(13)],
+        "query_id long, embedding array<float>"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        small = search.top_k(store, qs, k=10).orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    big = search.top_k(store, qs, k=10).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in small] == [tuple(r) for r in big]
