@@ -38,7 +38,7 @@ CASES = [
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__module__.split(".")[-1] + "." + c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, scale, job, sql):
     if scale == "sf0.1" and job is aj.cosine_scores:
-        pytest.skip("all 3 million pairs are compared at sf0.01 and odd; at sf0.1 the Python-side sort dominates")
+        pytest.skip("all pairs are compared at sf0.01 and odd; sf0.1 has 3 million, and sorting them in Python dominates")
     tables = f"{data_root}/{scale}"
     assert_same(job(spark, tables), duck(tables), sql)
 
