@@ -161,28 +161,30 @@ def index_chunks_into(spark: SparkSession, lines: DataFrame, store_path: str, st
     # Counts are taken from the inputs and the staged rows, never from the
     # store, which already holds the appended rows when they are evaluated.
     per_key = passed.groupBy("source", "chunk_index").agg(F.count(F.lit(1)).alias("n"))
-    blank, bad = ~F.col("blank"), ~F.col("blank") & ~F.col("well_formed")
-    counts = [
-        parsed.agg(F.count_if(blank).alias("v")).withColumn("name", F.lit("lines")),
-        parsed.agg(F.count_if(bad).alias("v")).withColumn("name", F.lit("malformed")),
-        records.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("records")),
-        records.agg(F.count_if(F.col("reason").isNull()).alias("v")).withColumn("name", F.lit("passed")),
-        per_key.agg(F.count_if(F.col("n") > 1).alias("v")).withColumn("name", F.lit("conflicts")),
-        per_key.agg(F.count_if(F.col("n") == 1).alias("v")).withColumn("name", F.lit("candidates")),
-        staged.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("staged")),
-        valid.agg(F.count(F.lit(1)).alias("v")).withColumn("name", F.lit("appended")),
-        valid.agg(F.coalesce(F.max(F.size("embedding")), F.lit(encoder.dimension)).cast("long").alias("v"))
-        .withColumn("name", F.lit("dimension")),
+    required = F.lit(True)
+    for c in store_ops.REQUIRED:
+        required = required & F.col(c).isNotNull()
+    parts = [
+        parsed.agg(F.count_if(~F.col("blank")).alias("lines"),
+                   F.count_if(~F.col("blank") & ~F.col("well_formed")).alias("malformed")),
+        records.agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("passed")),
+        per_key.agg(F.count_if(F.col("n") > 1).alias("conflicts"), F.count_if(F.col("n") == 1).alias("candidates")),
+        staged.agg(F.count(F.lit(1)).alias("staged"), F.count_if(required).alias("appended"),
+                   F.max(F.when(required, F.size("embedding"))).alias("dimension")),
     ]
-    names = ["lines", "malformed", "records", "passed", "conflicts", "candidates", "staged", "appended",
-             "dimension"]
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    stats = (union.groupBy().pivot("name", names).agg(F.first("v"))
-             .withColumn("existing", F.col("candidates") - F.col("staged"))
-             .select("lines", "malformed", "records", "passed", "conflicts", "existing", "appended",
-                     F.col("dimension").cast("int").alias("dimension")))
+    # Each part is one row; unpivot them to (name, value) rows and pivot
+    # back into a single row, so no part is joined to another.
+    union = None
+    for part in parts:
+        names = part.columns
+        rows = part.select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n).cast("long") for n in names]))).alias("name", "v"))
+        union = rows if union is None else union.unionByName(rows)
+    order = ["lines", "malformed", "records", "passed", "conflicts", "candidates", "staged", "appended", "dimension"]
+    stats = (union.groupBy().pivot("name", order).agg(F.first("v"))
+             .select("lines", "malformed", "records", "passed", "conflicts",
+                     (F.col("candidates") - F.col("staged")).alias("existing"), "appended",
+                     F.coalesce(F.col("dimension"), F.lit(encoder.dimension)).cast("int").alias("dimension")))
     return IndexRun(valid.select(*STORE_COLUMNS), rejected, stats, store_path)
 
 
