@@ -32,8 +32,11 @@ def upsert_state(spark: SparkSession, notices: DataFrame, state_path: str | None
     """Merge a batch of notices into the state table at ``state_path``, writing ``out_path``.
 
     The state table keeps the mergeable structs; :func:`state_view` reads it.
+    Redelivered notices need no deduplication first: the merge keeps the
+    greatest struct per object, so a second copy of a notice changes nothing,
+    and the shuffle on ``message_id`` is saved.
     """
-    batch = n.reduce_state(n.state_terms(n.dedupe(notices)))
+    batch = n.reduce_state(n.state_terms(notices))
     merged = batch if state_path is None else n.merge_state(spark.read.parquet(state_path), batch)
     merged.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
