@@ -177,6 +177,14 @@ e AS (
 )
 SELECT ts, question, hits, answer FROM e
 WHERE ts IS NOT NULL AND question IS NOT NULL AND answer IS NOT NULL AND hits IS NOT NULL
+  AND len(list_filter(CAST(COALESCE(
+        CASE WHEN json_type(j, '$.retrieved_chunks') = 'ARRAY' THEN json_extract(j, '$.retrieved_chunks') END,
+        CASE WHEN json_type(j, '$.retrived_chunks') = 'ARRAY' THEN json_extract(j, '$.retrived_chunks') END)
+        AS JSON[]), lambda h: json_type(h, '$.rank') NOT IN ('UBIGINT', 'BIGINT')
+                             OR json_type(h, '$.chunk_index') NOT IN ('UBIGINT', 'BIGINT')
+                             OR json_type(h, '$.score') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                             OR json_type(h, '$.chunk') <> 'VARCHAR'
+                             OR COALESCE(json_type(h, '$.source'), 'NULL') NOT IN ('NULL', 'VARCHAR'))) = 0
   AND len(list_filter(hits, lambda h: h IS NULL OR h.rank IS NULL OR h.chunk_index IS NULL
                                     OR h.score IS NULL OR h.chunk IS NULL)) = 0
 """

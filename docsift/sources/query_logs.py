@@ -7,9 +7,10 @@ A host appends one JSON object per answered question::
 
 Older hosts spell the hit list ``retrived_chunks`` and omit ``source``; the
 timestamp is naive local time and omits the fraction when it is zero; a
-score may be a bare ``NaN``. A line is valid when it parses with the
-explicit schema and has string timestamp, question and answer, a hit list
-under either spelling, and complete hits. Identical lines, such as a log
+score may be a bare ``NaN``. A line is valid when it is one strict JSON
+object (bare NaN allowed as a number) with string timestamp, question and
+answer, a hit list under either spelling, and hits with integer rank and
+chunk index, a numeric score, a string chunk and an optional string source. Identical lines, such as a log
 shipped twice, count once.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docsift.schemas import QUERY_LOG_ENTRY
 from docsift.operators.common import computed_once
-from docsift.sources.chunk_lines import is_blank
+from docsift.sources.chunk_lines import is_blank, strict_json
 
 REFUSAL = "I cannot find this in the provided documents."
 
@@ -29,19 +30,58 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
 _ISO_NAIVE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
+# A bare NaN number token (after ':', ',' or '['), for the syntax check only.
+_BARE_NAN = r"(?<=[:,\[])\s*-?NaN(?=\s*[,\]}])"
+_INTEGER = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+
+
+def _type(v: Column, path: str) -> Column:
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+
+
+def _numeric(t: Column) -> Column:
+    return t.isin(*_INTEGER, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+
+
+def well_typed(line: Column) -> Column:
+    """True when the line is one strict JSON object whose fields have the log's types.
+
+    Values are read elsewhere; this check only decides validity. Bare NaN
+    numbers are allowed, so they are replaced by 0 before the strict parse.
+    """
+    v = strict_json(F.regexp_replace(line, F.lit(_BARE_NAN), F.lit("0")))
+    strings = (_type(v, "$.timestamp") == "STRING") & (_type(v, "$.question") == "STRING") \
+        & (_type(v, "$.answer") == "STRING")
+    new_key = _type(v, "$.retrieved_chunks").startswith("ARRAY")
+    old_key = _type(v, "$.retrived_chunks").startswith("ARRAY")
+    hits = F.when(new_key, F.variant_get(v, "$.retrieved_chunks", "array<variant>")) \
+        .when(old_key, F.variant_get(v, "$.retrived_chunks", "array<variant>"))
+
+    def hit_ok(h: Column) -> Column:
+        source = _type(h, "$.source")
+        return (_type(h, "$.rank").isin(*_INTEGER) & _type(h, "$.chunk_index").isin(*_INTEGER)
+                & _numeric(_type(h, "$.score")) & (_type(h, "$.chunk") == "STRING")
+                & (source.isNull() | source.isin("STRING", "VOID")))
+
+    return F.coalesce(strings & hits.isNotNull() & F.forall(hits, hit_ok), F.lit(False))
+
+
 def parse_entry(line: Column) -> Column:
     """A struct ``ts, question, hits, answer, valid`` for one log line."""
-    return parse_entry_from(F.from_json(line, QUERY_LOG_ENTRY, _JSON_OPTIONS))
+    return parse_entry_from(F.from_json(line, QUERY_LOG_ENTRY, _JSON_OPTIONS), well_typed(line))
 
 
 def _parsed(lines: DataFrame, keep: list[str]) -> DataFrame:
     e = F.from_json(F.col("line"), QUERY_LOG_ENTRY, _JSON_OPTIONS)
-    return computed_once(lines.select(*keep, e.alias("e"))
-                         .select(*keep, parse_entry_from(F.col("e")).alias("entry")))
+    return computed_once(lines.select(*keep, e.alias("e"), well_typed(F.col("line")).alias("typed"))
+                         .select(*keep, parse_entry_from(F.col("e"), F.col("typed")).alias("entry")))
+
 
+def parse_entry_from(e: Column, typed: Column | None = None) -> Column:
+    """As :func:`parse_entry`, for a column already parsed with the schema.
 
-def parse_entry_from(e: Column) -> Column:
-    """As :func:`parse_entry`, for a column already parsed with the schema."""
+    ``typed`` is the result of :func:`well_typed` for the same line.
+    """
     hits = F.coalesce(e["retrieved_chunks"], e["retrived_chunks"])
     ts_text = e["timestamp"]
     ts = F.when(ts_text.rlike(_ISO_NAIVE), ts_text.try_cast("timestamp_ntz"))
@@ -49,6 +89,8 @@ def parse_entry_from(e: Column) -> Column:
                         & h["score"].isNotNull() & h["chunk"].isNotNull())
     valid = (ts.isNotNull() & e["question"].isNotNull() & e["answer"].isNotNull()
              & hits.isNotNull() & F.coalesce(complete, F.lit(False)))
+    if typed is not None:
+        valid = valid & typed
     return F.struct(ts.alias("ts"), e["question"].alias("question"), hits.alias("hits"),
                     e["answer"].alias("answer"), valid.alias("valid"))
 
