@@ -106,3 +106,29 @@ def test_write_chunks_round_trip_keeps_non_ascii(spark):
     ij.write_chunks(docs_ops.chunk_documents(docs), out)
     back = ij.read_chunk_folder(spark, out).collect()
     assert back[0]["chunk"] == " ".join(["é"] * 60 + ["２０２４", "naïve"])
+
+
+def test_binary_file_listing_feeds_ingest(spark):
+    folder = new_run_dir(spark, "files")
+    # Made-up report files for the test.
+    with open(os.path.join(folder, "one.pdf"), "wb") as f:
+        f.write(("x " * 60).encode())
+    with open(os.path.join(folder, "two.txt"), "wb") as f:
+        f.write(b"skip me")
+    listed = ij.read_file_listing(spark, folder, "*.pdf")
+    assert [os.path.basename(r["path"]) for r in listed.collect()] == ["one.pdf"]
+    out = new_run_dir(spark, "from-files") + "/out"
+    ij.ingest(listed, out)
+    chunks = ij.read_chunk_folder(spark, out + "/kind=chunk").collect()
+    assert [c["chunk_length"] for c in chunks] == [60]
+
+
+def test_create_store_table_keeps_existing(spark):
+    from docsift.plans import store_jobs
+    path = new_run_dir(spark, "store") + "/store"
+    assert store_jobs.create_store_table(spark, path).count() == 0
+    spark.createDataFrame([("d", "s", 1, "t", [1.0])], REPORT_FILES_STORE).write.mode("append").parquet(path)
+    assert store_jobs.create_store_table(spark, path).count() == 1
+
+
+REPORT_FILES_STORE = "doc_id string, source string, chunk_index long, chunk_text string, embedding array<double>"
