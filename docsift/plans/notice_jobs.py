@@ -75,7 +75,8 @@ def hot_objects(spark: SparkSession, tables_dir: str, top: int = HOT_OBJECTS) ->
         F.count_distinct(F.when(F.col("event_type") == n.FINALIZE, F.col("generation"))).alias("versions"))
     order = [F.col("notices").desc(), F.col("bucket").asc(), F.col("object_name").asc()]
     best = counts.orderBy(*order).limit(top)
-    total = d.select(F.count(F.lit(1))).scalar()
+    # All distinct notices: a distinct count that reads and shuffles only the message ids.
+    total = read_table(spark, tables_dir, "object_notices").select(F.count_distinct("message_id")).scalar()
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "bucket", "object_name", "notices", "versions",
                          (F.col("notices") / total).alias("share"))
