@@ -75,3 +75,32 @@ def test_sessions_with_late_rows_equal_batch(spark, sf001):
     got = sorted(tuple(r) for r in sj.read_sessions(spark, run + "/state").collect())
     want = sorted(tuple(r) for r in qj.analyst_sessions(spark, sf001).collect())
     assert got == want
+
+
+def test_trigger_and_quality_streams_survive_restarts(spark, sf001):
+    from docsift.plans import log_jobs
+    run = new_run_dir(spark, "restarts")
+    notices = read_table(spark, sf001, "object_notices").collect()
+    half = len(notices) // 2
+    spark.createDataFrame(notices[:half], OBJECT_NOTICES).write.mode("append").parquet(run + "/notices")
+    sj.start_ingest_triggers(spark, run + "/notices", run + "/triggers", run + "/ck1", sj.INGEST_BUCKET)
+    spark.createDataFrame(notices[half:], OBJECT_NOTICES).write.mode("append").parquet(run + "/notices")
+    sj.start_ingest_triggers(spark, run + "/notices", run + "/triggers", run + "/ck1", sj.INGEST_BUCKET)
+    sj.start_ingest_triggers(spark, run + "/notices", run + "/triggers", run + "/ck1", sj.INGEST_BUCKET)
+    got = spark.read.parquet(run + "/triggers")
+    assert got.count() == got.select("path", "generation").distinct().count()
+    assert got.count() == sj.ingest_triggers(spark, sf001).count()
+
+    logs = read_table(spark, sf001, "query_logs").collect()
+    spark.createDataFrame(logs[:50], QUERY_LOGS).write.mode("append").parquet(run + "/logs")
+    sj.start_retrieval_quality(spark, run + "/logs", run + "/quality", run + "/ck2")
+    spark.createDataFrame(logs[50:] + logs[:10], QUERY_LOGS).write.mode("append").parquet(run + "/logs")
+    sj.start_retrieval_quality(spark, run + "/logs", run + "/quality", run + "/ck2")
+    sj.start_retrieval_quality(spark, run + "/logs", run + "/quality", run + "/ck2")
+    got = sorted(tuple(r) for r in spark.read.parquet(run + "/quality").collect())
+    want = sorted(tuple(r) for r in log_jobs.retrieval_quality(spark, sf001).collect())
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert a[:2] == b[:2]
+        for x, y in zip(a[2:], b[2:]):
+            assert (x is None and y is None) or abs(x - y) < 1e-12
