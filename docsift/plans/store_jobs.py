@@ -126,10 +126,10 @@ def create_store_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def copy_store(vectors: DataFrame, path: str) -> str:
-    """Write a store table (double vectors) to ``path``, replacing it."""
+    """Write a store table (double vectors) to a new folder ``path``."""
     vectors.select("doc_id", "source", "chunk_index", "chunk_text",
                    as_double_vector(F.col("embedding")).alias("embedding")) \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("errorifexists").parquet(path)
     return path
 
 
