@@ -1,5 +1,6 @@
 """Streams over growing folders equal one batch run, and restarts add nothing."""
 
+import os
 
 from docsift.operators import notices as n
 from docsift.plans import notice_jobs as nj
@@ -104,3 +105,21 @@ def test_trigger_and_quality_streams_survive_restarts(spark, sf001):
         assert a[:2] == b[:2]
         for x, y in zip(a[2:], b[2:]):
             assert (x is None and y is None) or abs(x - y) < 1e-12
+
+
+def test_ingest_stream_from_a_folder_of_files(spark):
+    folder = new_run_dir(spark, "raw-files")
+    run = new_run_dir(spark, "raw-ingest")
+    # Made-up report files for the test.
+    with open(os.path.join(folder, "a.pdf"), "w", encoding="utf-8") as f:
+        f.write(" ".join("alpha" + chr(97 + i % 26) + chr(97 + i // 26) for i in range(80)))
+    sj.start_ingest(spark, folder, run + "/store", run + "/errors", run + "/ck", raw_files=True)
+    with open(os.path.join(folder, "b.PDF"), "wb") as f:
+        f.write(b"\xff\xfe not text")
+    with open(os.path.join(folder, "c.pdf"), "w", encoding="utf-8") as f:
+        f.write(" ".join("beta" + chr(97 + i % 26) + chr(97 + i // 26) for i in range(70)))
+    sj.start_ingest(spark, folder, run + "/store", run + "/errors", run + "/ck", raw_files=True)
+    store = spark.read.parquet(run + "/store").collect()
+    assert sorted(os.path.basename(r["source"]) for r in store) == ["a.pdf", "c.pdf"]
+    errors = spark.read.parquet(run + "/errors").collect()
+    assert [os.path.basename(r["path"]) for r in errors] == ["b.PDF"]
