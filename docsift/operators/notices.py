@@ -72,6 +72,11 @@ def state_view(state: DataFrame) -> DataFrame:
                         F.col("last.event_time").alias("updated_at"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def lag_seconds() -> Column:
     """Delivery lag ``publish_time - event_time`` in seconds."""
     return (F.unix_micros("publish_time") - F.unix_micros("event_time")).cast("double") / 1e6

@@ -57,7 +57,7 @@ def notice_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notice_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publish day: notices, median and 99th-percentile lag (nearest rank), worst lag, late count."""
-    d = _notices(spark, tables_dir).select(F.to_date("publish_time").alias("day"),
+    d = _notices(spark, tables_dir).select(n.utc_date(F.col("publish_time")).alias("day"),
                                            n.lag_seconds().alias("lag"))
     return d.groupBy("day").agg(
         F.count(F.lit(1)).alias("notices"),
