@@ -66,3 +66,40 @@ def test_top_k_uses_window_group_limit(spark, sf001):
                  searchable_questions(read_table(spark, sf001, "questions")), k=10)
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def _brute_top_k(store_rows, question, k):
+    def dot(a, b):
+        acc = 0.0
+        for x, y in zip(a, b):
+            acc += x * y
+        return acc
+
+    qn = dot(question, question) ** 0.5
+    scored = []
+    for doc_id, source, idx, text, vec in set(store_rows):
+        if all(x == 0 for x in vec):
+            continue
+        score = dot(vec, question) / ((dot(vec, vec) ** 0.5) * qn)
+        scored.append((-score, source, idx, doc_id, text))
+    scored.sort()
+    return [(s[3], s[1], s[2], s[4], -s[0]) for s in scored[:k]]
+
+
+vectors = st.lists(st.integers(-3, 3), min_size=4, max_size=4)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 5), vectors, st.sampled_from([1, 2])),
+                min_size=1, max_size=40),
+       vectors.filter(lambda v: any(v)), st.integers(1, 5))
+def test_search_matches_brute_force(spark, rows, question, parts):
+    store_rows = [(f"{s}_{i}", s, i, f"t{i}", tuple(float(x * scale) for x in v)) for s, i, v, scale in rows]
+    df = spark.createDataFrame([(d, s, i, t, list(v)) for d, s, i, t, v in store_rows],
+                               "doc_id string, source string, chunk_index long, chunk_text string, "
+                               "embedding array<float>").repartition(parts)
+    q = spark.createDataFrame([(1, [float(x) for x in question])], "query_id long, embedding array<float>")
+    got = top_k(searchable_store(df, dimension=4), searchable_questions(q, dimension=4), k=6, dimension=4)
+    got = [(r["doc_id"], r["source"], r["chunk_index"], r["chunk_text"], r["score"])
+           for r in got.orderBy("rank").collect()]
+    assert got == _brute_top_k(store_rows, [float(x) for x in question], 6)
