@@ -39,31 +39,33 @@ def _type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def _numeric(t: Column) -> Column:
-    return t.isin(*_INTEGER, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+def _has_field(schema: Column, field: str, type_pattern: str) -> Column:
+    return schema.rlike(f"[<,] ?{field}: (?:{type_pattern})[,>]")
 
 
 def well_typed(line: Column) -> Column:
     """True when the line is one strict JSON object whose fields have the log's types.
 
     Values are read elsewhere; this check only decides validity. Bare NaN
-    numbers are allowed, so they are replaced by 0 before the strict parse.
+    numbers are allowed, so lines holding 'NaN' have them replaced by 0
+    before the strict parse. The hit list is checked through its merged
+    element type: one hit with a wrong type (a string rank, a numeric
+    source) changes the merged type of that field, so one schema call per
+    line covers every hit.
     """
-    v = strict_json(F.regexp_replace(line, F.lit(_BARE_NAN), F.lit("0")))
+    cleaned = F.when(F.instr(line, "NaN") > 0, F.regexp_replace(line, F.lit(_BARE_NAN), F.lit("0"))) \
+        .otherwise(line)
+    v = strict_json(cleaned)
     strings = (_type(v, "$.timestamp") == "STRING") & (_type(v, "$.question") == "STRING") \
         & (_type(v, "$.answer") == "STRING")
-    new_key = _type(v, "$.retrieved_chunks").startswith("ARRAY")
-    old_key = _type(v, "$.retrived_chunks").startswith("ARRAY")
-    hits = F.when(new_key, F.variant_get(v, "$.retrieved_chunks", "array<variant>")) \
-        .when(old_key, F.variant_get(v, "$.retrived_chunks", "array<variant>"))
-
-    def hit_ok(h: Column) -> Column:
-        source = _type(h, "$.source")
-        return (_type(h, "$.rank").isin(*_INTEGER) & _type(h, "$.chunk_index").isin(*_INTEGER)
-                & _numeric(_type(h, "$.score")) & (_type(h, "$.chunk") == "STRING")
-                & (source.isNull() | source.isin("STRING", "VOID")))
-
-    return F.coalesce(strings & hits.isNotNull() & F.forall(hits, hit_ok), F.lit(False))
+    new_type, old_type = _type(v, "$.retrieved_chunks"), _type(v, "$.retrived_chunks")
+    hits = F.when(new_type.startswith("ARRAY"), new_type).when(old_type.startswith("ARRAY"), old_type)
+    element = (hits.startswith("ARRAY<OBJECT<")
+               & _has_field(hits, "rank", "BIGINT") & _has_field(hits, "chunk_index", "BIGINT")
+               & _has_field(hits, "score", r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)")
+               & _has_field(hits, "chunk", "STRING")
+               & (~hits.contains("source: ") | _has_field(hits, "source", "STRING|VOID")))
+    return F.coalesce(strings & ((hits == "ARRAY<VOID>") | element), F.lit(False))
 
 
 def parse_entry(line: Column) -> Column:
