@@ -23,28 +23,28 @@ def with_words(chunks: DataFrame, chunk_col: str = "chunk") -> DataFrame:
 def more_than_words(chunks: DataFrame, min_words: int = MIN_CHUNK_WORDS,
                     chunk_col: str = "chunk") -> DataFrame:
     """Chunks with more than ``min_words`` words, counted in the text; adds ``words``."""
-    return (computed_once(chunks.withColumn("words", F.size(split_words(F.col(chunk_col))).cast("int")))
+    return (computed_once(chunks.withColumn("words", F.size(split_words(F.col(chunk_col))).cast("int")), ["words"])
             .filter(F.col("words") > min_words))
 
 
 def at_least_words(chunks: DataFrame, min_words: int = gate.LOCAL_MIN_WORDS,
                    chunk_col: str = "chunk") -> DataFrame:
     """Chunks with at least ``min_words`` words; adds ``words``."""
-    return (computed_once(chunks.withColumn("words", F.size(split_words(F.col(chunk_col))).cast("int")))
+    return (computed_once(chunks.withColumn("words", F.size(split_words(F.col(chunk_col))).cast("int")), ["words"])
             .filter(F.col("words") >= min_words))
 
 
 def digit_ratio_at_most(chunks: DataFrame, max_ratio: float = gate.MAX_DIGIT_RATIO,
                         chunk_col: str = "chunk") -> DataFrame:
     """Chunks whose digit share is at most ``max_ratio``; adds ``ratio``. Empty chunks go."""
-    return (computed_once(chunks.withColumn("ratio", gate.digit_ratio(F.col(chunk_col))))
+    return (computed_once(chunks.withColumn("ratio", gate.digit_ratio(F.col(chunk_col))), ["ratio"])
             .filter(F.col("ratio") <= max_ratio))
 
 
 def hyphen_ratio_at_most(chunks: DataFrame, max_ratio: float = gate.MAX_HYPHEN_RATIO,
                          chunk_col: str = "chunk") -> DataFrame:
     """Chunks whose short-hyphen word share is at most ``max_ratio``; adds ``ratio``."""
-    return (computed_once(chunks.withColumn("ratio", gate.hyphen_ratio(split_words(F.col(chunk_col)))))
+    return (computed_once(chunks.withColumn("ratio", gate.hyphen_ratio(split_words(F.col(chunk_col)))), ["ratio"])
             .filter(F.col("ratio") <= max_ratio))
 
 
@@ -57,7 +57,7 @@ def with_reject_reason(chunks: DataFrame, min_words: int = gate.LOCAL_MIN_WORDS,
                                 max_digit_ratio=max_digit_ratio, max_hyphen_ratio=max_hyphen_ratio)
     return computed_once(words.withColumn("reason", reason)
                          .withColumn("word_count", F.size("_words").cast("int"))
-                         .drop("_words"))
+                         .drop("_words"), ["reason", "word_count"])
 
 
 def passing(chunks: DataFrame, min_words: int = gate.LOCAL_MIN_WORDS, chunk_col: str = "chunk",

@@ -42,7 +42,8 @@ def _vectors(spark, tables_dir):
 
 def gated_records(lines: DataFrame, min_words: int) -> DataFrame:
     """Distinct chunk records of well-formed lines that pass the gate."""
-    return quality.passing(cl.chunk_records(lines), min_words).select("source", "chunk_index", "chunk")
+    return quality.passing(cl.chunk_records(lines, cluster_by_key=True), min_words) \
+        .select("source", "chunk_index", "chunk")
 
 
 def indexable_rows(lines: DataFrame, min_words: int, prefix=None) -> DataFrame:
@@ -145,7 +146,7 @@ def index_chunks_into(spark: SparkSession, lines: DataFrame, store_path: str, st
     store = spark.read.parquet(store_path)
     parsed = cl.parse_chunk_lines(lines)
     labelled_path = staging_dir + "/records"
-    (quality.with_reject_reason(cl.chunk_records(lines), min_words)
+    (quality.with_reject_reason(cl.chunk_records(lines, cluster_by_key=True), min_words)
      .select("source", "chunk_index", "chunk", "reason")
      .write.mode("errorifexists").parquet(labelled_path))
     records = spark.read.parquet(labelled_path)

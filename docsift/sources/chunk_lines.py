@@ -80,7 +80,7 @@ def parse_chunk_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         is_blank(F.col(line_col)).alias("blank"),
         ok.alias("well_formed"),
         *[F.when(ok, F.col(f"_{c}")).alias(c) for c in fields],
-    ))
+    ), ["blank", "well_formed", *fields])
 
 
 def well_formed_chunks(lines: DataFrame) -> DataFrame:
@@ -96,15 +96,23 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("blank") & ~F.col("well_formed")).select("file_path", "line_no", "line")
 
 
-def chunk_records(lines: DataFrame) -> DataFrame:
+def chunk_records(lines: DataFrame, cluster_by_key: bool = False) -> DataFrame:
     """Distinct ``(source, chunk_index, chunk)`` records of well-formed lines.
 
     ``copies`` counts the well-formed lines holding the record; of the
     stored counts, the smallest ``pages_count`` and ``chunk_length`` are
     kept. The aggregation combines map-side, so a record repeated by many
     reruns costs one row per partition in the shuffle.
+
+    With ``cluster_by_key`` the lines are first hash-partitioned by
+    ``(source, chunk_index)``. Later aggregations on that key (conflict
+    detection) then reuse the partitioning instead of shuffling the
+    records' text a second time.
     """
-    return (well_formed_chunks(lines)
+    chunks = well_formed_chunks(lines)
+    if cluster_by_key:
+        chunks = chunks.repartition("source", "chunk_index")
+    return (chunks
             .groupBy("source", "chunk_index", "chunk")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("pages_count").alias("pages_count"),

@@ -76,7 +76,7 @@ def parse_entry(line: Column) -> Column:
 def _parsed(lines: DataFrame, keep: list[str]) -> DataFrame:
     e = F.from_json(F.col("line"), QUERY_LOG_ENTRY, _JSON_OPTIONS)
     return computed_once(lines.select(*keep, e.alias("e"), well_typed(F.col("line")).alias("typed"))
-                         .select(*keep, parse_entry_from(F.col("e"), F.col("typed")).alias("entry")))
+                         .select(*keep, parse_entry_from(F.col("e"), F.col("typed")).alias("entry")), ["entry"])
 
 
 def parse_entry_from(e: Column, typed: Column | None = None) -> Column:
