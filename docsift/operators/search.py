@@ -35,7 +35,7 @@ from docsift.functions.vectors import DIMENSION, as_double_vector, is_valid_vect
 STORE_KEYS = ["source", "chunk_index", "doc_id", "chunk_text"]
 MAX_BROADCAST_QUESTIONS = 100_000
 QUESTION_BLOCK = 256
-STORE_BLOCK = 4096
+MAX_STORE_BLOCK = 500_000
 
 
 # ---------------------------------------------------------------- inputs
@@ -232,9 +232,17 @@ def _broadcast_partials(store: DataFrame, payload, k: int, metric: str, dimensio
 
 
 def _block_pairs(store: DataFrame, questions: DataFrame, block_fn, schema: str,
-                 store_block: int = STORE_BLOCK, question_block: int = QUESTION_BLOCK * 16) -> DataFrame:
-    """Pair every store block with every question block through one co-grouped shuffle."""
-    n_store = max(1, -(-store.count() // store_block))
+                 question_block: int = MAX_BROADCAST_QUESTIONS, max_store_block: int = MAX_STORE_BLOCK) -> DataFrame:
+    """Pair every store block with every question block through one co-grouped shuffle.
+
+    Each store row is copied once per question block and each question once
+    per store block, so both block counts are kept small: one store block
+    per core of the cluster (more only if a block would exceed
+    ``max_store_block`` rows), and question blocks as large as the broadcast
+    bound.
+    """
+    parallelism = store.sparkSession.sparkContext.defaultParallelism
+    n_store = max(1, parallelism, -(-store.count() // max_store_block))
     n_q = max(1, -(-questions.count() // question_block))
     s = (store.withColumn("_sb", F.pmod(F.xxhash64(*STORE_KEYS), F.lit(n_store)))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1)))))
@@ -268,7 +276,7 @@ def partial_hits(store: DataFrame, questions: DataFrame, k: int, metric: str = "
     if payload is not None:
         return _broadcast_partials(store, payload, k, metric, dimension, carry)
     return _block_pairs(store, questions, _pandas_block_top_k(k, metric, dimension, carry),
-                        _hits_schema(metric, _carry_fields(store, carry)))
+                        _hits_schema(metric, _carry_fields(store, carry)), question_block=max_broadcast)
 
 
 def rank_hits(hits: DataFrame, k: int, metric: str = "similarity") -> DataFrame:
@@ -337,4 +345,4 @@ def all_scores(store: DataFrame, questions: DataFrame, dimension: int = DIMENSIO
         parts = list(score_batch(batch, q_pdf["query_id"].to_numpy(), qvecs, row_norms(qvecs)))
         return pa.Table.from_batches(parts).to_pandas()
 
-    return _block_pairs(store, questions, block, schema)
+    return _block_pairs(store, questions, block, schema, question_block=max_broadcast)

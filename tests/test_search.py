@@ -104,3 +104,15 @@ def test_running_merge_equals_one_batch(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     big = search.top_k(store, qs, k=10).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in small] == [tuple(r) for r in big]
+
+
+def test_all_scores_block_path_matches_broadcast(spark):
+    rng = np.random.default_rng(21)
+    vecs = rng.standard_normal((50, 64)).astype(np.float32)
+    store = search.searchable_store(_store(spark, [(f"t{i}", vecs[i].tolist()) for i in range(50)]))
+    qs = search.searchable_questions(spark.createDataFrame(
+        [(i, rng.standard_normal(64).astype(np.float32).tolist()) for i in range(5)],
+        "query_id long, embedding array<float>"))
+    a = sorted(tuple(r) for r in search.all_scores(store, qs).collect())
+    b = sorted(tuple(r) for r in search.all_scores(store, qs, max_broadcast=2).collect())
+    assert a == b and len(a) == 250
