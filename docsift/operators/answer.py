@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsift.session import ship_package
+
 REFUSAL = "I cannot find this in the provided documents."
 
 # Default instructions placed before the context: the assistant's role,
@@ -88,6 +90,7 @@ class FirstPassageGenerator:
 
 def generate(df: DataFrame, prompt_col: str, generator, out_col: str = "answer") -> DataFrame:
     """Add ``out_col`` with the generator's answer to each prompt (one call per row)."""
+    ship_package(df.sparkSession)
     fields = [f for f in df.schema.fields]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"`{out_col}` string"])
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions.text import (CHUNK_WORDS, MIN_CHUNK_WORDS, NON_WHITESPACE, chunk_word_arrays,
                                     clean_text, split_clean_words)
+from docsift.session import ship_package
 
 FORM_FEED = "\f"
 EXTRACTED = "source string, pages array<string>, error string"
@@ -49,6 +50,8 @@ def _extract_text_pages(files: DataFrame) -> DataFrame:
 
 
 def _extract_with(files: DataFrame, extractor: Extractor) -> DataFrame:
+    ship_package(files.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pages, errors = [], []

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsift.functions.vectors import DIMENSION, as_double_vector, is_valid_vector
+from docsift.session import ship_package
 
 STORE_KEYS = ["source", "chunk_index", "doc_id", "chunk_text"]
 MAX_BROADCAST_QUESTIONS = 100_000
@@ -272,6 +273,7 @@ def partial_hits(store: DataFrame, questions: DataFrame, k: int, metric: str = "
 
     ``carry`` names extra store columns copied into the hits.
     """
+    ship_package(store.sparkSession)
     payload = _collect_bounded(questions, max_broadcast, dimension)
     if payload is not None:
         return _broadcast_partials(store, payload, k, metric, dimension, carry)
@@ -325,6 +327,7 @@ def all_scores(store: DataFrame, questions: DataFrame, dimension: int = DIMENSIO
                 [pa.array(np.tile(qids[sl], n), pa.int64()), *taken.columns, pa.array(sim.ravel(), pa.float64())],
                 names=["query_id", "doc_id", "source", "chunk_index", "score"])
 
+    ship_package(store.sparkSession)
     payload = _collect_bounded(questions, max_broadcast, dimension)
     if payload is not None:
         bc = store.sparkSession.sparkContext.broadcast(payload)
