@@ -159,17 +159,22 @@ def _walk(root: Node) -> Iterator[Node]:
             stack += [p for p in reversed(node.parts) if isinstance(p, Node)]
 
 
-def _blocks(top: Node) -> Iterator[str]:
-    """Text blocks below ``top`` in page order, without those of cut elements."""
+def _blocks(top: Node, everything: bool = False) -> Iterator[str]:
+    """Text blocks below ``top`` in page order, those of cut elements only with ``everything``."""
     stack: list[str | Node] = [top]
     while stack:
         part = stack.pop()
         if isinstance(part, str):
             yield part
-        elif not part.cut:
+        elif everything or not part.cut:
             stack += reversed(part.parts)
 
 
+def whole_text(page: str) -> str:
+    """All text blocks of the page, menus and adverts too, one to a line."""
+    return "\n".join(_blocks(parse(page), everything=True))
+
+
 def main_text(page: str | None) -> str:
     """The article's text blocks, one to a line; empty for a null or textless page."""
     if not page:
