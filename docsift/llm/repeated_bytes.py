@@ -41,7 +41,7 @@ BATCHES = 4
 
 #: Bytes of undecided stretches that one task compares, and undecided
 #: stretches around one prefix from which their windows are dealt out singly.
-TASK_BYTES, HOT_STRETCHES = 48 << 20, 20_000
+TASK_BYTES, HOT_STRETCHES = 6 << 20, 20_000
 
 _BASE = 0x5851F42D4C957F2D
 _LOW = np.uint64(0xFFFFFFFF)
