@@ -24,7 +24,7 @@ from docsift.session import ship_package
 BLOCK_ROWS, GROUP_ROWS = 8192, 4096
 
 #: Vectors below which a node is searched directly.
-LEAF_ROWS = 128
+LEAF_ROWS = 1024
 
 
 class Tree:
@@ -54,8 +54,10 @@ class Tree:
             near = np.sqrt(((x[left] - x[left[0]]) ** 2).sum(1)) <= reach
             parts.append(left[near])
             left = left[~near]
-        if len(left):
-            parts.append(left)
+        few = [p for p in parts if len(p) < LEAF_ROWS // 8] + [left]  # too small for nodes of their own
+        parts = [p for p in parts if len(p) >= LEAF_ROWS // 8]
+        if any(map(len, few)):
+            parts.append(np.concatenate(few))
         if len(parts) == 1 or max(map(len, parts)) > 0.95 * len(rows):  # too even to part by distance
             half = rows[np.argsort(gaps, kind="stable")]
             parts = [half[:len(half) // 2], half[len(half) // 2:]]
@@ -113,20 +115,27 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point
     def _direct(rows: np.ndarray, cols: np.ndarray) -> None:
         made = q[rows] @ p[cols].T
         made = (made if exact else np.clip(made, none + 1, -(none + 1))).astype(np.int64)
-        made = np.where(query_ids[rows][:, None] == point_ids[cols][None, :], none, made)
+        made[query_ids[rows][:, None] == point_ids[cols][None, :]] = none
+        better = (made >= scores[rows, -1:]).any(1)
+        rows, made = rows[better], made[better]
+        if not len(rows):
+            return
         s = np.concatenate([scores[rows], made], 1)
-        i = np.concatenate([found[rows], np.broadcast_to(point_ids[cols], made.shape)], 1)
-        i = np.where(s == none, -1, i)
-        best = np.lexsort((i, -s.astype(float) if exact else _rank(s)))[:, :k]
-        scores[rows], found[rows] = np.take_along_axis(s, best, 1), np.take_along_axis(i, best, 1)
+        row, col = np.nonzero(s >= np.partition(s, -k, 1)[:, -k, None])  # the k best and their ties
+        score = s[row, col]
+        name = np.where(col < k, found[rows[row], np.minimum(col, k - 1)], point_ids[cols[np.maximum(col - k, 0)]])
+        order = np.lexsort((name, -_rank(score), row))
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        order = order[place < k].reshape(len(rows), k)
+        scores[rows], found[rows] = score[order], name[order]
 
     visit(0, 0)
     return scores, found
 
 
 def _rank(s: np.ndarray) -> np.ndarray:
-    """Larger scores first, without rounding."""
-    return -(np.unique(s, return_inverse=True)[1].reshape(s.shape))
+    """Numbers in the order of ``s`` whose signs can be turned without overflow."""
+    return np.unique(s, return_inverse=True)[1]
 
 
 def quantised(vectors: DataFrame, vector: str = "embedding", scale: int = 256) -> DataFrame:
