@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from docsift.session import new_run_dir
 
 #: Bytes of text that one vectorised step handles at a time in a task.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 #: Words whose hashes a task remembers; others are hashed again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 _WORDS = re.compile(r"\w+").findall
 _MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -10,8 +10,8 @@ from __future__ import annotations
 import re
 import struct
 
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Words, and word parts, whose ids a worker remembers; the common ones come first.
+REMEMBERED_WORDS = 250_000
 
 #: Bytes that byte-level BPE writes as another character, from 256 upwards in this order.
 _MOVED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -46,7 +46,9 @@ class WordEncoder(dict):
         value = self.parts.get(piece)
         if value is None:
             spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_CHARS)
-            value = self.parts[piece] = _packed([t.id for t in self.pieces(spelled)])
+            value = _packed([t.id for t in self.pieces(spelled)])
+            if len(self.parts) < REMEMBERED_WORDS:
+                self.parts[piece] = value
         return value
 
     def __missing__(self, word: str) -> bytes:
@@ -56,10 +58,8 @@ class WordEncoder(dict):
             value = self.part(letters.lower()) + self.part(marks) if marks else self.part(letters.lower())
         else:
             value = self.whole(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-            self.parts.clear()
-        self[word] = value
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = value
         return value
 
     def encode(self, text: str | None) -> bytes:
