@@ -70,10 +70,18 @@ def hit_arrays(hits: DataFrame, fields: list[str]) -> DataFrame:
 
 
 class FirstPassageGenerator:
-    """Answers with the first passage of the prompt's context, or the refusal."""
+    """Answers with the first passage of the context, or the refusal.
 
-    def __call__(self, prompts: list[str]) -> list[str]:
-        return [self._answer(p) for p in prompts]
+    The passage is taken from the ordered passages where they are given, since
+    a passage may itself hold text that looks like the start of the next one.
+    """
+
+    takes_passages = True
+
+    def __call__(self, prompts: list[str], passages: list[list[str]] | None = None) -> list[str]:
+        if passages is None:
+            return [self._answer(p) for p in prompts]
+        return [p[0].removesuffix("\n\n") if len(p) else REFUSAL for p in passages]
 
     @staticmethod
     def _answer(p: str) -> str:
@@ -88,8 +96,14 @@ class FirstPassageGenerator:
         return body[:min(ends)] if ends else body
 
 
-def generate(df: DataFrame, prompt_col: str, generator, out_col: str = "answer") -> DataFrame:
-    """Add ``out_col`` with the generator's answer to each prompt (one call per row)."""
+def generate(df: DataFrame, prompt_col: str, generator, out_col: str = "answer",
+             passages_col: str | None = None) -> DataFrame:
+    """Add ``out_col`` with the generator's answer to each prompt (one call per row).
+
+    A generator whose ``takes_passages`` is true is also given the ordered
+    passages in ``passages_col``.
+    """
+    both = passages_col is not None and getattr(generator, "takes_passages", False)
     ship_package(df.sparkSession)
     fields = [f for f in df.schema.fields]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"`{out_col}` string"])
@@ -98,7 +112,8 @@ def generate(df: DataFrame, prompt_col: str, generator, out_col: str = "answer")
         if hasattr(generator, "setup"):
             generator.setup()
         for batch in batches:
-            batch[out_col] = list(generator(batch[prompt_col].tolist())) if len(batch) else []
+            given = [batch[c].tolist() for c in ([prompt_col, passages_col] if both else [prompt_col])]
+            batch[out_col] = list(generator(*given)) if len(batch) else []
             yield batch
 
     return df.mapInPandas(run, schema)

@@ -89,8 +89,8 @@ def dot_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def cosine_matrix(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray) -> np.ndarray:
-    """Cosine similarity: dot product over the product of the norms."""
-    return dot_matrix(a, b) / (na[:, None] * nb[None, :])
+    """Cosine similarity: dot product over the product of the norms, rounding kept within [-1, 1]."""
+    return np.clip(dot_matrix(a, b) / (na[:, None] * nb[None, :]), -1.0, 1.0)
 
 
 def _vectors(column: pa.Array, dimension: int) -> np.ndarray:

@@ -143,9 +143,16 @@ def ingest(files: DataFrame, out_dir: str, extractor=None, suffix: str = ".pdf",
     return out_dir
 
 
-def read_chunk_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read chunk JSON lines back with the strict line parser."""
-    lines = (spark.read.text(path).select(F.input_file_name().alias("file_path"),
+def read_chunk_folder(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """Read chunk JSON lines back with the strict line parser.
+
+    With ``kind``, only that part of an ingest run's output folder is kept;
+    a run that wrote no such part gives no rows.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(path)
+    if kind is not None:
+        files = files.where(F.input_file_name().contains(f"/kind={kind}/"))
+    lines = (files.select(F.input_file_name().alias("file_path"),
                                           F.lit(0).cast("long").alias("line_no"),
                                           F.col("value").alias("line")))
     return cl.well_formed_chunks(lines).select(*CHUNK_COLUMNS)
@@ -154,12 +161,13 @@ def read_chunk_folder(spark: SparkSession, path: str) -> DataFrame:
 def ingest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every report file and return the chunk rows read back from the output."""
     out = ingest(_files(spark, tables_dir), new_run_dir(spark, "ingest") + "/out")
-    return read_chunk_folder(spark, out + "/kind=chunk")
+    return read_chunk_folder(spark, out, "chunk")
 
 
 def ingest_errors(spark: SparkSession, out_dir: str) -> DataFrame:
     """The failed files recorded by an ingest run."""
-    return spark.read.schema("path string, error string").json(out_dir + "/kind=error")
+    return (spark.read.schema("path string, error string, kind string").json(out_dir)
+            .where("kind = 'error'").drop("kind"))
 
 
 # ---------------------------------------------------------------- documents

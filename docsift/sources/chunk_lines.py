@@ -25,6 +25,10 @@ from docsift.operators.common import computed_once
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
+#: Closes the array that a line is parsed in.
+_LINE_END = "end of line \u2403"
+
+
 def _field_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
 
@@ -42,11 +46,11 @@ def strict_json(line: Column) -> Column:
     """The line's JSON value as a Variant, or null unless the line holds exactly one value.
 
     Spark's parser stops after the first complete value, so the line is
-    wrapped in brackets: trailing content then either breaks the parse or
-    shows up as a second array element.
+    wrapped in an array before a closing mark. Trailing content breaks the
+    parse, adds an element, or closes the array before the mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_LINE_END}"]')))
+    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _LINE_END, F.lit(False))
     return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
 
 

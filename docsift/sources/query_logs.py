@@ -64,7 +64,7 @@ def well_typed(line: Column) -> Column:
                & _has_field(hits, "rank", "BIGINT") & _has_field(hits, "chunk_index", "BIGINT")
                & _has_field(hits, "score", r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)")
                & _has_field(hits, "chunk", "STRING")
-               & (~hits.contains("source: ") | _has_field(hits, "source", "STRING|VOID")))
+               & (~hits.rlike("[<,] ?source: ") | _has_field(hits, "source", "STRING|VOID")))
     return F.coalesce(strings & ((hits == "ARRAY<VOID>") | element), F.lit(False))
 
 

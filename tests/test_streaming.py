@@ -88,7 +88,7 @@ def test_trigger_and_quality_streams_survive_restarts(spark, sf001):
     spark.createDataFrame(notices[half:], OBJECT_NOTICES).write.mode("append").parquet(run + "/notices")
     sj.start_ingest_triggers(spark, run + "/notices", run + "/triggers", run + "/ck1", sj.INGEST_BUCKET)
     sj.start_ingest_triggers(spark, run + "/notices", run + "/triggers", run + "/ck1", sj.INGEST_BUCKET)
-    got = spark.read.parquet(run + "/triggers")
+    got = sj.read_ingest_triggers(spark, run + "/triggers")
     assert got.count() == got.select("path", "generation").distinct().count()
     assert got.count() == sj.ingest_triggers(spark, sf001).count()
 
