@@ -7,14 +7,12 @@ last return the columns of the documents table.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.llm import contamination, jaccard_join, language, packing, secret_scan
 from docsift.llm.common import stage
 from docsift.llm.queries import vocabulary_path
-from docsift.session import ship_package
 from docsift.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -58,15 +56,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace credentials in texts by their kind; no document is dropped."""
-    ship_package(spark)
-
-    @F.pandas_udf("string")
-    def cleaned(text: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([secret_scan.redact(t, f) if t and len(f) else t for t, f in zip(text, found)], dtype=object)
-
-    found = secret_scan.find_secrets(docs, keep=("text", "lang", "source"))
-    return (found.withColumn("text", cleaned("text", "found"))
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS))
+    found = secret_scan.redact_secrets(docs.select(*COLUMNS))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from docsift.session import new_run_dir
+from docsift.session import new_run_dir, ship_package
 
 #: Bytes of text that one vectorised step handles at a time in a task.
 SLICE_BYTES = 2 << 20
@@ -24,6 +24,19 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+#: Rows that Spark hands to a Python worker at once. Its own default of 10,000
+#: suits short rows; as many whole documents fill hundreds of megabytes.
+BATCH_ROWS = "1000"
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make the package importable in the workers, and batches small unless the session has set a size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_KEY) == "10000":
+        spark.conf.set(_BATCH_KEY, BATCH_ROWS)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
 

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from docsift.llm.common import WordHashes, slices, window_hashes
-from docsift.session import ship_package
+from docsift.llm.common import WordHashes, prepare, slices, window_hashes
 
 #: Offsets that each seed hashes; words at the offsets between may have changed.
 SEEDS = ((0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 3, 5, 6, 8, 10, 11), (0, 2, 3, 4, 7, 8, 9, 11))
@@ -104,7 +103,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     item), and all documents are read once for each block.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     tests = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).where("text is not null")
     size = tests.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_CHARS))

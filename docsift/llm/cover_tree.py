@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsift.llm.common import stage
-from docsift.session import ship_package
+from docsift.llm.common import prepare, stage
 
 #: Vectors in a candidate block and in a query group.
 BLOCK_ROWS, GROUP_ROWS = 8192, 4096
@@ -156,7 +155,7 @@ def top_k(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "embe
     own key. Vectors are compared with those of their own length only. Rows
     repeated with the same key and vector count once.
     """
-    ship_package(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v"),
                           F.size(vector).alias("d")).where("id is not null and d > 0").dropDuplicates(["id", "v"])
     rows = stage(rows.withColumn("query", F.coalesce(is_query(F.col("id")), F.lit(False))), "vectors")

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from docsift.llm.common import WordHashes, mixed, slices, stage, window_hashes
+from docsift.llm.common import WordHashes, mixed, prepare, slices, stage, window_hashes
 from docsift.llm.graphs import components
-from docsift.session import ship_package
 
 #: Words in an n-gram, and the similarity from which two texts are linked.
 NGRAM, THRESHOLD = 5, 0.8
@@ -116,7 +115,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     that repeat a key should be copies; each counts as a document.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text")).where("key is not null")
     kind = rows.schema["key"].dataType.simpleString()
     bands = band_count(threshold, recall, BAND_ROWS)

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsift.llm.common import slices, stage
-from docsift.session import ship_package
+from docsift.llm.common import prepare, slices, stage
 
 #: Labelled texts for each language that the trigram model is fitted on, at most.
 TRAINING_TEXTS = 400
@@ -107,7 +106,7 @@ def identify(rows: DataFrame, samples: list[tuple[str, str]], text: str, declare
     null says nothing. Repeated rows are judged alike. ``samples`` must name at
     least one language unless ``rows`` is empty.
     """
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     languages, odds = fit_trigrams(samples)
     if not languages:
         languages, odds = [UNKNOWN], np.zeros((_BUCKETS, 1), np.float32)

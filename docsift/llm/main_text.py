@@ -17,8 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from docsift.llm.common import slices
-from docsift.session import ship_package
+from docsift.llm.common import prepare, slices
 
 #: Elements whose content is no page text.
 SILENT = frozenset("script style noscript template textarea select option datalist title iframe object svg math "
@@ -222,7 +221,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", page: str = "html"
     A null or empty page gives an empty text. Repeated rows give repeated
     results. Other columns of ``pages`` are not read.
     """
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     rows = pages.select(key, *keep, pages[page].alias("_page"))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]] + ["text string"])
 

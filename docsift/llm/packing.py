@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsift.llm.common import slices, stage
+from docsift.llm.common import prepare, slices, stage
 from docsift.llm.tokens import WordEncoder
-from docsift.session import ship_package
 
 #: Sequences that one task packs; each task leaves at most about one sequence part empty.
 SEQUENCES_PER_TASK = 2_000
@@ -54,7 +53,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     give repeated pieces; other columns are not read. ``vocabulary`` is a file
     that all workers can open.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, piece int, start bigint, length bigint, ids binary"
 
@@ -116,7 +115,7 @@ def pack(pieces: DataFrame, length: str = "length", limits: Limits = Limits()) -
     Columns named ``sequence_id`` or ``offset`` are replaced. An empty input
     gives an empty result.
     """
-    ship_package(pieces.sparkSession)
+    prepare(pieces.sparkSession)
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "_row", "_share")]
     rows = stage(pieces.select(*kept, F.monotonically_increasing_id().alias("_row")), "pieces")
     total, count = rows.agg(F.sum(length), F.count("*")).first()

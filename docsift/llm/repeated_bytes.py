@@ -27,8 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsift.llm.common import mixed, slices, stage
-from docsift.session import ship_package
+from docsift.llm.common import mixed, prepare, slices, stage
 
 #: Bytes of a sampled suffix that its fingerprint covers.
 PREFIX = 64
@@ -153,7 +152,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     the same key should be copies of one another.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).cast("binary").alias("raw"))
     kind = rows.schema["key"].dataType.simpleString()
 

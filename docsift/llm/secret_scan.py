@@ -24,8 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from docsift.llm.common import slices
-from docsift.session import ship_package
+from docsift.llm.common import prepare, slices
 
 @dataclass(frozen=True)
 class Rule:
@@ -158,14 +157,23 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
     empty texts have no matches. Repeated rows give repeated results. Other
     columns of ``docs`` are not read.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(key, *keep, docs[text].alias("_text"))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]]
                        + ["found array<struct<kind:string,start:bigint,end:bigint>>"])
     return rows.mapInArrow(_scanner(rules), schema)
 
 
-def _scanner(rules: tuple[Rule, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def redact_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = BASE_RULES + EXTRA_RULES) -> DataFrame:
+    """``docs`` with each credential in ``text`` replaced by its kind in brackets; null texts stay null."""
+    prepare(docs.sparkSession)
+    others = [c for c in docs.columns if c != text]
+    rows = docs.select(*others, docs[text].alias("_text"))
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]] + ["found string"])
+    return rows.mapInArrow(_scanner(rules, redacted=True), schema).withColumnRenamed("found", text).select(docs.columns)
+
+
+def _scanner(rules: tuple[Rule, ...], redacted: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     found_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +188,11 @@ def _scanner(rules: tuple[Rule, ...]) -> Callable[[Iterator[pa.RecordBatch]], It
                 for i in candidates(query, postings, len(texts)).tolist():
                     found[i] += [(a, order, b) for a, b in rule_matches(rule, texts[i], search)]
             out = [[{"kind": rules[o].kind, "start": a, "end": b} for a, o, b in sorted(f)] for f in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(out, found_type)],
+            found_ = pa.array(out, found_type)
+            if redacted:
+                found_ = pa.array([redact(t, f) if f else t
+                                   for t, f in zip(batch.column("_text").to_pylist(), out)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found_],
                                              [*batch.schema.names[:-1], "found"])
 
     return scan

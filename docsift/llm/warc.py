@@ -21,9 +21,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from docsift.llm.common import slices
+from docsift.llm.common import prepare, slices
 from docsift.llm.main_text import whole_text
-from docsift.session import ship_package
 
 Headers = list[tuple[str, str]]
 
@@ -149,7 +148,7 @@ def build_derivatives(records: DataFrame, record: str = "record", keep: tuple[st
     Repeated rows give repeated records with the same identifiers. ``keep``
     columns must not be named like the result's own.
     """
-    ship_package(records.sparkSession)
+    prepare(records.sparkSession)
     rows = records.select(*keep, records[record].alias("_raw"))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]]
                        + [f"{c} string" for c in _COLUMNS[:-1]] + ["record binary"])
