@@ -1,17 +1,16 @@
 """Exact cosine search of a vector store for a whole table of questions.
 
-Plan shape (per question table):
-
-* Store rows are validated and widened to double in Spark.
-* Question vectors are broadcast to the tasks once their number is checked
-  against ``max_broadcast``; each task scores its own store partition in
-  NumPy over Arrow batches and keeps only a partial top-k per question.
-  The store is never shuffled.
-* Above the bound, questions and store rows are cut into blocks and paired
-  block by block through a co-grouped shuffle, so no task ever holds more
-  than one block of each side.
-* One shuffle on ``query_id`` merges the partial top-k lists; Spark's
-  window group limit keeps the final k.
+One plan serves every number of questions:
+
+* Tasks pack store rows and questions into blocks of about a megabyte of
+  vectors each, and every store block meets every question block. Spark
+  sends the question blocks to the tasks when they are small, and pairs
+  partitions otherwise.
+* A task scores one pair of blocks at a time in NumPy and folds the results
+  into one running best-``k`` per question, so its memory doesn't depend on
+  the size of either table. Only keys and scores are kept.
+* One shuffle on ``query_id`` merges the partial results; Spark's window
+  group limit keeps the final ``k``, and their texts are then looked up.
 
 Scores are computed in double precision by adding the products of the
 components in index order. This makes a score depend only on the two
@@ -24,19 +23,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsift.functions.vectors import DIMENSION, as_double_vector, is_valid_vector
-from docsift.session import ship_package
+from docsift.session import new_run_dir, ship_package
 
-STORE_KEYS = ["source", "chunk_index", "doc_id", "chunk_text"]
-MAX_BROADCAST_QUESTIONS = 100_000
+ORDER_KEYS = ["source", "chunk_index", "doc_id"]
+STORE_KEYS = [*ORDER_KEYS, "chunk_text"]
 QUESTION_BLOCK = 256
-MAX_STORE_BLOCK = 500_000
+
+#: Bytes of vectors in a block of store rows or of questions.
+BLOCK_BYTES = 1 << 20
+
+#: Partial results that a task holds before it passes them on.
+HELD_HITS = 1_000_000
 
 
 # ---------------------------------------------------------------- inputs
@@ -98,12 +101,6 @@ def _vectors(column: pa.Array, dimension: int) -> np.ndarray:
     return flat.astype(np.float64, copy=False).reshape(-1, dimension)
 
 
-def _key_order(batch: pa.RecordBatch) -> np.ndarray:
-    """Row order of a store batch by the tie-break key."""
-    table = pa.Table.from_batches([batch]).select(STORE_KEYS)
-    return pc.sort_indices(table, sort_keys=[(k, "ascending") for k in STORE_KEYS]).to_numpy()
-
-
 def _best_rows(cost: np.ndarray, k: int) -> np.ndarray:
     """Per column, the row indexes of the ``k`` lowest costs, ties to lower rows.
 
@@ -124,228 +121,183 @@ def _best_rows(cost: np.ndarray, k: int) -> np.ndarray:
     return best
 
 
-def partial_top_k(batch: pa.RecordBatch, qids: np.ndarray, qvecs: np.ndarray, qnorms: np.ndarray,
-                  k: int, metric: str, dimension: int, carry: tuple[str, ...] = ()) -> pa.RecordBatch | None:
-    """The best ``k`` rows of one store batch for every question."""
-    if batch.num_rows == 0 or len(qids) == 0:
-        return None
-    batch = batch.take(pa.array(_key_order(batch)))
-    vecs = _vectors(batch.column("embedding"), dimension)
-    norms = row_norms(vecs)
-    out_rows, out_q, out_v = [], [], []
-    for start in range(0, len(qids), QUESTION_BLOCK):
-        sl = slice(start, start + QUESTION_BLOCK)
-        sim = cosine_matrix(vecs, norms, qvecs[sl], qnorms[sl])
-        cost = (1.0 - sim) if metric == "distance" else -sim
-        best = _best_rows(cost, k)
-        cols = np.broadcast_to(np.arange(best.shape[1])[None, :], best.shape)
-        out_rows.append(best.ravel())
-        out_q.append(qids[sl][cols.ravel()])
-        picked = np.take_along_axis(cost, best, 0).ravel()
-        out_v.append(picked if metric == "distance" else -picked)
-    rows = np.concatenate(out_rows)
-    names = ["doc_id", "source", "chunk_index", "chunk_text", *carry]
-    taken = batch.select(names).take(pa.array(rows))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(out_q), pa.int64()), *taken.columns,
-         pa.array(np.concatenate(out_v), pa.float64())],
-        names=["query_id", *names, metric_column(metric)])
-
-
-def merge_top_k(parts: list[pa.RecordBatch], k: int, metric: str) -> pa.RecordBatch:
-    """Keep the best ``k`` rows per question among several partial results.
-
-    Order: value (score descending or distance ascending), then the
-    tie-break key, as in the final ranking.
-    """
-    table = pa.Table.from_batches(parts).combine_chunks()
-    value = metric_column(metric)
-    order = [("query_id", "ascending"), (value, "ascending" if metric == "distance" else "descending")]
-    order += [(c, "ascending") for c in STORE_KEYS]
-    table = table.take(pc.sort_indices(table, sort_keys=order))
-    qids = table.column("query_id").to_numpy()
-    starts = np.r_[0, np.flatnonzero(qids[1:] != qids[:-1]) + 1]
-    first = np.repeat(starts, np.diff(np.r_[starts, len(qids)]))
-    keep = (np.arange(len(qids)) - first) < k
-    kept = table.filter(pa.array(keep)).combine_chunks()
-    return pa.RecordBatch.from_arrays([kept.column(i).combine_chunks() for i in range(kept.num_columns)],
-                                      names=kept.column_names)
-
-
-def running_top_k(outputs, k: int, metric: str, every: int = 8):
-    """Fold a stream of partial results into one best-``k`` per question.
-
-    Partial results are merged every ``every`` batches, so memory stays at
-    about ``every * questions * k`` rows and a task emits one result however
-    many batches it reads.
-    """
-    pending: list[pa.RecordBatch] = []
-    for out in outputs:
-        if out is None or out.num_rows == 0:
-            continue
-        pending.append(out)
-        if len(pending) >= every:
-            pending = [merge_top_k(pending, k, metric)]
-    if pending:
-        yield merge_top_k(pending, k, metric)
+# ---------------------------------------------------------------- blocks
 
+def pack(df: DataFrame, order: list[str], dimension: int = DIMENSION, leave: tuple[str, ...] = (),
+         by: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Rows as blocks: one row per block, with an array for each column of ``df``.
 
-def metric_column(metric: str) -> str:
-    return "distance" if metric == "distance" else "score"
-
-
-def _hits_schema(metric: str, carry_fields: str = "") -> str:
-    extra = f"{carry_fields}, " if carry_fields else ""
-    return (f"query_id long, doc_id string, source string, chunk_index long, chunk_text string, "
-            f"{extra}{metric_column(metric)} double")
+    Rows stand in ``order`` within a block, and ``embedding`` is one flat
+    array. Columns in ``leave`` only serve the order. With ``by``, a block
+    holds rows with one value of that column, which stays a plain column.
+    """
+    ship_package(df.sparkSession)
+    kept = [f for f in df.schema.fields if f.name not in (*leave, by, "embedding")]
+    fields = [f"`{f.name}` array<{f.dataType.simpleString()}>" for f in kept] + ["embedding array<double>"]
+    if by:
+        fields.append(f"`{by}` {df.schema[by].dataType.simpleString()}")
+    size = max(1, block_bytes // (8 * dimension))
+    keys = [(c, "ascending") for c in ([by] if by else []) + order]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            batch = batch.take(pc.sort_indices(batch, sort_keys=keys, null_placement="at_start"))
+            groups = [0, batch.num_rows]
+            if by:
+                groups[1:1] = (np.flatnonzero(np.diff(batch.column(by).to_numpy())) + 1).tolist()
+            starts = [i for a, b in zip(groups, groups[1:]) for i in range(a, b, size)]
+            ends = np.array([*starts, batch.num_rows], np.int32)
+            vectors = pa.array(_vectors(batch.column("embedding"), dimension).reshape(-1))
+            columns = [pa.ListArray.from_arrays(pa.array(ends), batch.column(f.name)) for f in kept]
+            columns.append(pa.ListArray.from_arrays(pa.array(ends * np.int32(dimension)), vectors))
+            if by:
+                columns.append(batch.column(by).take(pa.array(starts)))
+            yield pa.RecordBatch.from_arrays(columns, [*[f.name for f in kept], "embedding", *([by] if by else [])])
+
+    return df.mapInArrow(run, ", ".join(fields))
+
+
+def store_blocks(store: DataFrame, dimension: int = DIMENSION, by: str | None = None,
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Blocks of store rows, each row with its ``row`` number from :func:`_row_number`, without texts."""
+    rows = store.select(*STORE_KEYS, "embedding", _row_number().alias("row"), *([by] if by else []))
+    return pack(rows, ORDER_KEYS + ["chunk_text"], dimension, ("chunk_text",), by, block_bytes)
+
+
+def question_blocks(questions: DataFrame, dimension: int = DIMENSION, by: str | None = None,
+                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Blocks of questions: ``query_id`` and ``query_vector`` arrays."""
+    rows = questions.select("query_id", "embedding", *([by] if by else []))
+    return pack(rows, ["query_id"], dimension, (), by, block_bytes).withColumnRenamed("embedding", "query_vector")
+
+
+def _row_number():
+    """A number that tells a store row from others with the same source and chunk index."""
+    return F.xxhash64(*STORE_KEYS, "embedding")
+
+
+def _scored(batch: pa.RecordBatch, dimension: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The store rows, question ids and similarities of every pair of blocks, some questions at a time."""
+    for i in range(batch.num_rows):
+        block = {c: batch.column(c)[i].values for c in batch.schema.names if c != "cell"}
+        qids = block.pop("query_id").to_numpy()
+        qvecs = block.pop("query_vector").to_numpy().reshape(-1, dimension)
+        vecs = block.pop("embedding").to_numpy().reshape(-1, dimension)
+        rows = pa.RecordBatch.from_arrays(list(block.values()), list(block))
+        norms, qnorms = row_norms(vecs), row_norms(qvecs)
+        for start in range(0, len(qids), QUESTION_BLOCK):
+            sl = slice(start, start + QUESTION_BLOCK)
+            yield rows, qids[sl], cosine_matrix(vecs, norms, qvecs[sl], qnorms[sl])
+
+
+def _merged(parts: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """The best ``k`` rows per question among partial results, and those that tie with the last on all keys."""
+    table = pa.Table.from_batches(parts)
+    keys = ["query_id", "cost", *ORDER_KEYS]
+    table = table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in keys],
+                                       null_placement="at_start")).combine_chunks()
+    n = table.num_rows
+    fresh = np.zeros(n, bool)  # rows that differ from the one before
+    fresh[0] = True
+    for c in keys:
+        codes = table.column(c).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        fresh[1:] |= codes[1:] != codes[:-1]
+        if c == "query_id":
+            first = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
+    place = np.maximum.accumulate(np.where(fresh, np.arange(n), 0)) - first
+    return table.filter(pa.array(place < k)).combine_chunks().to_batches()[0]
+
+
+def best_pairs(pairs: DataFrame, k: int, metric: str, dimension: int = DIMENSION) -> DataFrame:
+    """Partial results of paired blocks: every true top-``k`` hit of a question is among them."""
+    ship_package(pairs.sparkSession)
+
+    def partial(rows: pa.RecordBatch, qids: np.ndarray, sim: np.ndarray) -> pa.RecordBatch:
+        cost = 1.0 - sim if metric == "distance" else 0.0 - sim  # no negative zeros
+        best = _best_rows(cost, k)
+        asked = np.broadcast_to(qids[None, :], best.shape).ravel()
+        taken = rows.take(pa.array(best.ravel()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(asked, pa.int64()), *[taken.column(c) for c in (*ORDER_KEYS, "row")],
+             pa.array(np.take_along_axis(cost, best, 0).ravel())], ["query_id", *ORDER_KEYS, "row", "cost"])
 
-def _carry_fields(store: DataFrame, carry: tuple[str, ...]) -> str:
-    return ", ".join(f"{c} {store.schema[c].dataType.simpleString()}" for c in carry)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        fresh = merged = 0
+        for batch in batches:
+            for scored in _scored(batch, dimension):
+                held.append(partial(*scored))
+                fresh += held[-1].num_rows
+                if fresh > max(merged, HELD_HITS // 10):
+                    held = [_merged(held, k)]
+                    fresh, merged = 0, held[0].num_rows
+                    if merged > HELD_HITS:
+                        yield held.pop()
+                        merged = 0
+        if held:
+            yield _merged(held, k)
+
+    return pairs.mapInArrow(run, "query_id long, source string, chunk_index long, doc_id string, row long, cost double")
 
 
 # ---------------------------------------------------------------- plans
 
-def _collect_bounded(questions: DataFrame, max_rows: int, dimension: int = DIMENSION):
-    """Question ids, vectors and norms if there are at most ``max_rows``."""
-    rows = questions.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        return None
-    qids = rows.column("query_id").to_numpy()
-    vecs = _vectors(rows.column("embedding").combine_chunks(), dimension) if rows.num_rows else \
-        np.zeros((0, dimension))
-    order = np.argsort(qids, kind="stable")
-    qids, vecs = qids[order], vecs[order]
-    return qids, vecs, row_norms(vecs)
-
-
-def _broadcast_partials(store: DataFrame, payload, k: int, metric: str, dimension: int,
-                        carry: tuple[str, ...] = ()) -> DataFrame:
-    bc = store.sparkSession.sparkContext.broadcast(payload)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        qids, qvecs, qnorms = bc.value
-        yield from running_top_k((partial_top_k(batch, qids, qvecs, qnorms, k, metric, dimension, carry)
-                                  for batch in batches), k, metric)
-
-    return store.select("doc_id", "source", "chunk_index", "chunk_text", *carry, "embedding") \
-        .mapInArrow(run, _hits_schema(metric, _carry_fields(store, carry)))
+def metric_column(metric: str) -> str:
+    return "distance" if metric == "distance" else "score"
 
 
-def _block_pairs(store: DataFrame, questions: DataFrame, block_fn, schema: str,
-                 question_block: int = MAX_BROADCAST_QUESTIONS, max_store_block: int = MAX_STORE_BLOCK) -> DataFrame:
-    """Pair every store block with every question block through one co-grouped shuffle.
+def ranked_hits(partial: DataFrame, store: DataFrame, k: int, metric: str = "similarity",
+                carry: tuple[str, ...] = ()) -> DataFrame:
+    """The best ``k`` of the partial results per question, ranked from 1, with texts and ``carry`` columns.
 
-    Each store row is copied once per question block and each question once
-    per store block, so both block counts are kept small: one store block
-    per core of the cluster (more only if a block would exceed
-    ``max_store_block`` rows), and question blocks as large as the broadcast
-    bound.
+    The winners are written first: their size is then known, and a short
+    list is sent to the store's rows instead of moving these.
     """
-    parallelism = store.sparkSession.sparkContext.defaultParallelism
-    n_store = max(1, parallelism, -(-store.count() // max_store_block))
-    n_q = max(1, -(-questions.count() // question_block))
-    s = (store.withColumn("_sb", F.pmod(F.xxhash64(*STORE_KEYS), F.lit(n_store)))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1)))))
-    q = (questions.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(n_q)))
-         .withColumn("_sb", F.explode(F.sequence(F.lit(0), F.lit(n_store - 1)))))
-    return s.groupBy("_sb", "_qb").cogroup(q.groupBy("_sb", "_qb")).applyInPandas(block_fn, schema)
-
-
-def _pandas_block_top_k(k: int, metric: str, dimension: int, carry: tuple[str, ...] = ()):
-    names = ["doc_id", "source", "chunk_index", "chunk_text", *carry]
-
-    def run(store_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(store_pdf) == 0 or len(q_pdf) == 0:
-            return pd.DataFrame(columns=["query_id", *names, metric_column(metric)])
-        batch = pa.RecordBatch.from_pandas(store_pdf[[*names, "embedding"]], preserve_index=False)
-        qids = q_pdf["query_id"].to_numpy()
-        qvecs = np.stack(q_pdf["embedding"].to_numpy()).astype(np.float64).reshape(-1, dimension)
-        out = partial_top_k(batch, qids, qvecs, row_norms(qvecs), k, metric, dimension, carry)
-        return out.to_pandas()
-    return run
-
-
-def partial_hits(store: DataFrame, questions: DataFrame, k: int, metric: str = "similarity",
-                 dimension: int = DIMENSION, max_broadcast: int = MAX_BROADCAST_QUESTIONS,
-                 carry: tuple[str, ...] = ()) -> DataFrame:
-    """Partial top-k candidates; every true top-k hit is among them.
-
-    ``carry`` names extra store columns copied into the hits.
-    """
-    ship_package(store.sparkSession)
-    payload = _collect_bounded(questions, max_broadcast, dimension)
-    if payload is not None:
-        return _broadcast_partials(store, payload, k, metric, dimension, carry)
-    return _block_pairs(store, questions, _pandas_block_top_k(k, metric, dimension, carry),
-                        _hits_schema(metric, _carry_fields(store, carry)), question_block=max_broadcast)
-
-
-def rank_hits(hits: DataFrame, k: int, metric: str = "similarity") -> DataFrame:
-    """Keep the best ``k`` candidates per question and number them from 1."""
-    value = metric_column(metric)
-    order = F.col(value).asc() if metric == "distance" else F.col(value).desc()
-    w = Window.partitionBy("query_id").orderBy(order, *[F.col(c).asc() for c in STORE_KEYS])
-    return (hits.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= k)
-            .withColumn("rank", F.col("rank").cast("int")))
+    spark = store.sparkSession
+    by_query = Window.partitionBy("query_id")
+    path = new_run_dir(spark, "hits") + "/winners"
+    (partial.withColumn("place", F.rank().over(by_query.orderBy("cost", *ORDER_KEYS)))
+     .filter(F.col("place") <= k).drop("place", "doc_id").write.parquet(path))
+    winners = spark.read.parquet(path)
+    key = ["source", "chunk_index", "row"]
+    texts = (store.withColumn("row", _row_number()).select(*STORE_KEYS, "row", *carry)
+             .join(winners.select(*key), key, "left_semi").distinct())
+    value = F.col("cost") if metric == "distance" else F.lit(0.0) - F.col("cost")
+    rank = F.row_number().over(by_query.orderBy("cost", *STORE_KEYS))
+    return (winners.join(texts, key).withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+            .select("query_id", "rank", "doc_id", "source", "chunk_index", "chunk_text", *carry,
+                    value.alias(metric_column(metric))))
 
 
 def top_k(store: DataFrame, questions: DataFrame, k: int = 10, metric: str = "similarity",
-          dimension: int = DIMENSION, max_broadcast: int = MAX_BROADCAST_QUESTIONS,
-          carry: tuple[str, ...] = ()) -> DataFrame:
+          dimension: int = DIMENSION, carry: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For every question, the ``k`` most similar store rows, ranked from 1.
 
     ``store`` and ``questions`` are the outputs of :func:`searchable_store`
     and :func:`searchable_questions`. With ``metric="distance"`` the value
     column is ``distance = 1 - similarity`` and ranks run by it ascending.
+    ``carry`` names extra store columns copied into the hits.
     """
-    hits = partial_hits(store, questions, k, metric, dimension, max_broadcast, carry)
-    return rank_hits(hits, k, metric).select(
-        "query_id", "rank", "doc_id", "source", "chunk_index", "chunk_text", *carry, metric_column(metric))
+    pairs = store_blocks(store, dimension, block_bytes=block_bytes).crossJoin(
+        question_blocks(questions, dimension, block_bytes=block_bytes))
+    return ranked_hits(best_pairs(pairs, k, metric, dimension), store, k, metric, carry)
 
 
 def all_scores(store: DataFrame, questions: DataFrame, dimension: int = DIMENSION,
-               max_broadcast: int = MAX_BROADCAST_QUESTIONS) -> DataFrame:
+               block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every (question, store row) pair with its cosine score, no threshold."""
-    schema = "query_id long, doc_id string, source string, chunk_index long, score double"
-
-    def score_batch(batch: pa.RecordBatch, qids, qvecs, qnorms) -> Iterator[pa.RecordBatch]:
-        if batch.num_rows == 0 or len(qids) == 0:
-            return
-        vecs = _vectors(batch.column("embedding"), dimension)
-        norms = row_norms(vecs)
-        keys = batch.select(["doc_id", "source", "chunk_index"])
-        n = batch.num_rows
-        for start in range(0, len(qids), QUESTION_BLOCK):
-            sl = slice(start, start + QUESTION_BLOCK)
-            sim = cosine_matrix(vecs, norms, qvecs[sl], qnorms[sl])
-            m = sim.shape[1]
-            rows = np.repeat(np.arange(n), m)
-            taken = keys.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.tile(qids[sl], n), pa.int64()), *taken.columns, pa.array(sim.ravel(), pa.float64())],
-                names=["query_id", "doc_id", "source", "chunk_index", "score"])
-
-    ship_package(store.sparkSession)
-    payload = _collect_bounded(questions, max_broadcast, dimension)
-    if payload is not None:
-        bc = store.sparkSession.sparkContext.broadcast(payload)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            qids, qvecs, qnorms = bc.value
-            for batch in batches:
-                yield from score_batch(batch, qids, qvecs, qnorms)
-
-        return store.select("doc_id", "source", "chunk_index", "embedding").mapInArrow(run, schema)
-
-    def block(store_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(store_pdf) == 0 or len(q_pdf) == 0:
-            return pd.DataFrame(columns=["query_id", "doc_id", "source", "chunk_index", "score"])
-        batch = pa.RecordBatch.from_pandas(store_pdf[["doc_id", "source", "chunk_index", "embedding"]],
-                                           preserve_index=False)
-        qvecs = np.stack(q_pdf["embedding"].to_numpy()).astype(np.float64).reshape(-1, dimension)
-        parts = list(score_batch(batch, q_pdf["query_id"].to_numpy(), qvecs, row_norms(qvecs)))
-        return pa.Table.from_batches(parts).to_pandas()
-
-    return _block_pairs(store, questions, block, schema, question_block=max_broadcast)
+    pairs = store_blocks(store, dimension, block_bytes=block_bytes).crossJoin(
+        question_blocks(questions, dimension, block_bytes=block_bytes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, qids, sim in _scored(batch, dimension):
+                taken = rows.take(pa.array(np.repeat(np.arange(rows.num_rows), len(qids))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.tile(qids, rows.num_rows), pa.int64()),
+                     *[taken.column(c) for c in ("doc_id", "source", "chunk_index")], pa.array(sim.ravel())],
+                    ["query_id", "doc_id", "source", "chunk_index", "score"])
+
+    return pairs.mapInArrow(run, "query_id long, doc_id string, source string, chunk_index long, score double")

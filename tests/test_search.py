@@ -76,7 +76,7 @@ def test_all_scores_pairs(spark):
     assert got == {(1, 0): 1.0, (1, 1): 0.6, (2, 0): 0.0, (2, 1): 0.8}
 
 
-def test_block_pairs_path_matches_broadcast(spark):
+def test_many_small_blocks_match_one(spark):
     rng = np.random.default_rng(11)
     vecs = rng.standard_normal((120, 64)).astype(np.float32)
     store = search.searchable_store(_store(spark, [(f"t{i}", vecs[i].tolist()) for i in range(120)]))
@@ -84,7 +84,7 @@ def test_block_pairs_path_matches_broadcast(spark):
         [(i, rng.standard_normal(64).astype(np.float32).tolist()) for i in range(9)],
         "query_id long, embedding array<float>"))
     a = search.top_k(store, qs, k=5).orderBy("query_id", "rank").collect()
-    b = search.top_k(store, qs, k=5, max_broadcast=2).orderBy("query_id", "rank").collect()
+    b = search.top_k(store, qs, k=5, block_bytes=2048).orderBy("query_id", "rank").collect()
     assert [(r["query_id"], r["chunk_index"], r["score"]) for r in a] == \
         [(r["query_id"], r["chunk_index"], r["score"]) for r in b]
 
@@ -106,7 +106,7 @@ def test_running_merge_equals_one_batch(spark):
     assert [tuple(r) for r in small] == [tuple(r) for r in big]
 
 
-def test_all_scores_block_path_matches_broadcast(spark):
+def test_all_scores_of_small_blocks_match_one(spark):
     rng = np.random.default_rng(21)
     vecs = rng.standard_normal((50, 64)).astype(np.float32)
     store = search.searchable_store(_store(spark, [(f"t{i}", vecs[i].tolist()) for i in range(50)]))
@@ -114,5 +114,22 @@ def test_all_scores_block_path_matches_broadcast(spark):
         [(i, rng.standard_normal(64).astype(np.float32).tolist()) for i in range(5)],
         "query_id long, embedding array<float>"))
     a = sorted(tuple(r) for r in search.all_scores(store, qs).collect())
-    b = sorted(tuple(r) for r in search.all_scores(store, qs, max_broadcast=2).collect())
+    b = sorted(tuple(r) for r in search.all_scores(store, qs, block_bytes=2048).collect())
     assert a == b and len(a) == 250
+
+
+def test_ties_on_all_keys_break_by_text_across_blocks(spark):
+    rows = [("d", "s", 0, f"text {i:02}", [1.0, 0.0]) for i in range(30)]
+    store = spark.createDataFrame(
+        rows, "doc_id string, source string, chunk_index long, chunk_text string, embedding array<double>")
+    questions = spark.createDataFrame([(1, [2.0, 0.0])], "query_id long, embedding array<double>")
+    hits = search.top_k(store.repartition(6), questions, k=4, dimension=2, block_bytes=32).orderBy("rank").collect()
+    assert [(r["rank"], r["chunk_text"], r["score"]) for r in hits] == [
+        (i + 1, f"text {i:02}", 1.0) for i in range(4)]
+
+
+def test_empty_store_or_questions_give_no_hits(spark):
+    store = search.searchable_store(_store(spark, [("t", [1.0, 0.0])]), dimension=2)
+    questions = spark.createDataFrame([(1, [2.0, 0.0])], "query_id long, embedding array<double>")
+    assert search.top_k(store.where("false"), questions, dimension=2).count() == 0
+    assert search.top_k(store, questions.where("false"), dimension=2).count() == 0
