@@ -89,22 +89,16 @@ def ingest_audit(spark: SparkSession, tables_dir: str, suffix: str = ".pdf",
 
 
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contents held by two or more paths, compared byte for byte.
+    """Contents held by two or more paths.
 
-    Paths are first grouped by content digest and length, which moves only
-    32 bytes per file through the shuffle; only the files in groups of two
-    or more are then grouped by their actual bytes, so a digest collision
-    can never merge different contents.
+    Contents are told apart by their length and SHA-512 digest, so every file
+    is read once and only its digest and path are shuffled.
     """
     files = _files(spark, tables_dir).filter(F.col("length") > 0)
-    digests = files.select("path", "length", F.sha2("content", 256).alias("digest"))
-    shared = (digests.groupBy("digest", "length").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") >= 2).select("digest", "length"))
-    candidates = digests.join(shared, ["digest", "length"], "left_semi").select("path")
-    exact = files.join(candidates, "path", "left_semi")
-    return (exact.groupBy("content")
+    return (files.select("path", "length", F.sha2("content", 512).alias("digest"))
+            .filter(F.col("digest").isNotNull()).groupBy("digest", "length")
             .agg(F.min("path").alias("first_path"), F.array_sort(F.collect_list("path")).alias("paths"),
-                 F.count(F.lit(1)).cast("int").alias("n_paths"), F.first("length").alias("length"))
+                 F.count(F.lit(1)).cast("int").alias("n_paths"))
             .filter(F.col("n_paths") >= 2)
             .select("first_path", "paths", "n_paths", "length"))
 

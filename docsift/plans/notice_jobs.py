@@ -57,14 +57,40 @@ def notice_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notice_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publish day: notices, median and 99th-percentile lag (nearest rank), worst lag, late count."""
-    d = _notices(spark, tables_dir).select(n.utc_date(F.col("publish_time")).alias("day"),
-                                           n.lag_seconds().alias("lag"))
-    return d.groupBy("day").agg(
-        F.count(F.lit(1)).alias("notices"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("p50"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY lag)").alias("p99"),
-        F.max("lag").alias("max_lag"),
+    return lag_profile(_notices(spark, tables_dir).select(n.utc_date(F.col("publish_time")).alias("day"),
+                                                          n.lag_seconds().alias("lag")))
+
+
+def lag_profile(lags: DataFrame) -> DataFrame:
+    """Counts and exact nearest-rank percentiles of ``lag`` per ``day``.
+
+    Lags are counted per whole second first. The second that holds the wanted
+    rank is known from these counts, and only its lags are then ordered, so no
+    task sees all lags of a day. Null lags count as notices only.
+    """
+    lags = lags.withColumn("second", F.floor("lag"))
+    seconds = lags.groupBy("day", "second").agg(
+        F.count(F.lit(1)).alias("notices"), F.count("lag").alias("timed"), F.max("lag").alias("max_lag"),
         F.count_if(F.col("lag") > n.LATE_SECONDS).alias("late"))
+    day = Window.partitionBy("day")
+    upto = F.sum("timed").over(day.orderBy("second"))
+    placed = seconds.select("*", (upto - F.col("timed")).alias("before"), F.sum("timed").over(day).alias("all"))
+    ranks = F.explode(F.array(*[F.struct(F.lit(p).alias("percent"), F.expr(f"({p} * all + 99) div 100").alias("rank"))
+                                for p in (50, 99)]))
+    wanted = (placed.select("day", "second", "before", "timed", ranks.alias("r"))
+              .filter("r.rank > before and r.rank <= before + timed")
+              .select(F.col("day").alias("its_day"), F.col("second").alias("its_second"), "r.percent",
+                      (F.col("r.rank") - F.col("before")).alias("place")))
+    counted = lags.groupBy("day", "second", "lag").agg(F.count(F.lit(1)).alias("copies"))
+    inside = counted.join(wanted, (F.col("second") == F.col("its_second")) & F.col("day").eqNullSafe(F.col("its_day")))
+    reached = F.sum("copies").over(Window.partitionBy("day", "second", "percent").orderBy("lag"))
+    found = (inside.withColumn("reached", reached).filter("reached >= place").groupBy("day")
+             .agg(*[F.min(F.when(F.col("percent") == p, F.col("lag"))).alias(f"p{p}") for p in (50, 99)])
+             .withColumnRenamed("day", "found_day"))
+    totals = seconds.groupBy("day").agg(F.sum("notices").alias("notices"), F.max("max_lag").alias("max_lag"),
+                                        F.sum("late").alias("late"))
+    return (totals.join(found, F.col("day").eqNullSafe(F.col("found_day")), "left")
+            .select("day", "notices", "p50", "p99", "max_lag", "late"))
 
 
 def hot_objects(spark: SparkSession, tables_dir: str, top: int = HOT_OBJECTS) -> DataFrame:

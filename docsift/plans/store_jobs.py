@@ -78,10 +78,34 @@ def embed_with_retry(spark: SparkSession, tables_dir: str, encoder=None) -> Data
 
 
 def append_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gated, non-conflicting chunks whose key the store does not hold yet."""
-    rows = indexable_rows(_lines(spark, tables_dir), gate.CLOUD_MIN_WORDS)
-    return store_ops.new_rows(rows, _vectors(spark, tables_dir)).select(
-        "doc_id", "source", "chunk_index", "chunk_text")
+    """Append the gated, non-conflicting chunks whose key the store does not hold yet; return them.
+
+    The input store is only read: the new rows go to a folder of their own,
+    with the rejected rows and the counts of both beside it.
+    """
+    run_dir = new_run_dir(spark, "append")
+    rows = store_ops.new_rows(indexable_rows(_lines(spark, tables_dir), gate.CLOUD_MIN_WORDS),
+                              _vectors(spark, tables_dir))
+    rows.select(*store_ops.REQUIRED).write.mode("errorifexists").parquet(run_dir + "/staged")
+    return append_staged(spark.read.parquet(run_dir + "/staged"), run_dir + "/store", run_dir)[0]
+
+
+def append_staged(staged: DataFrame, store_path: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Append staged rows to the store at ``store_path``; returns the written and the rejected rows.
+
+    Rows without a required column are kept in ``run_dir/rejected`` instead.
+    ``run_dir/append_counts`` holds one row with the number ``written`` and
+    ``rejected``.
+    """
+    valid, rejected = store_ops.split_required(staged)
+    valid.write.mode("append").parquet(store_path)
+    rejected.write.mode("errorifexists").parquet(run_dir + "/rejected")
+    complete = F.lit(True)
+    for c in store_ops.REQUIRED:
+        complete = complete & F.col(c).isNotNull()
+    staged.agg(F.count_if(complete).alias("written"), F.count_if(~complete).alias("rejected")) \
+        .write.mode("errorifexists").parquet(run_dir + "/append_counts")
+    return valid, rejected
 
 
 def index_coverage(spark: SparkSession, tables_dir: str, min_words: int = gate.CLOUD_MIN_WORDS) -> DataFrame:
@@ -108,6 +132,7 @@ class IndexRun:
     """Outputs of one indexing run."""
     appended: DataFrame
     rejected: DataFrame
+    malformed: DataFrame
     stats: DataFrame
     store_path: str
 
@@ -135,16 +160,20 @@ def copy_store(vectors: DataFrame, path: str) -> str:
 
 
 def index_chunks_into(spark: SparkSession, lines: DataFrame, store_path: str, staging_dir: str,
-                      encoder=None, min_words: int = gate.CLOUD_MIN_WORDS, batch_size: int = 5) -> IndexRun:
+                      encoder=None, min_words: int = gate.CLOUD_MIN_WORDS, batch_size: int = 5,
+                      store: DataFrame | None = None) -> IndexRun:
     """Cloud indexing run: gate, embed and append new chunks to ``store_path``.
 
-    Malformed lines are set aside (counted), conflicts are skipped, keys the
-    store already holds are skipped, and rows missing a required column are
-    rejected before writing. Rerunning on the same lines appends nothing.
+    Conflicts and keys that ``store`` already holds are skipped; by default
+    that is the table at ``store_path``. Under ``staging_dir``, the run
+    leaves malformed lines in ``malformed``, rows without a required column
+    in ``rejected`` and its counts in ``stats``. Rerunning on the same lines
+    appends nothing.
     """
     encoder = encoder or HashingEncoder()
-    store = spark.read.parquet(store_path)
-    parsed = cl.parse_chunk_lines(lines)
+    store = spark.read.parquet(store_path) if store is None else store
+    cl.malformed_lines(lines).write.mode("errorifexists").parquet(staging_dir + "/malformed")
+    malformed = spark.read.parquet(staging_dir + "/malformed")
     labelled_path = staging_dir + "/records"
     (quality.with_reject_reason(cl.chunk_records(lines, cluster_by_key=True), min_words)
      .select("source", "chunk_index", "chunk", "reason")
@@ -156,8 +185,7 @@ def index_chunks_into(spark: SparkSession, lines: DataFrame, store_path: str, st
     staged_path = staging_dir + "/embedded"
     embed(spread(new), "chunk_text", encoder, batch_size).write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    valid, rejected = store_ops.split_required(staged)
-    valid.select(*STORE_COLUMNS).write.mode("append").parquet(store_path)
+    appended, rejected = append_staged(staged.select(*STORE_COLUMNS), store_path, staging_dir)
 
     # Counts are taken from the inputs and the staged rows, never from the
     # store, which already holds the appended rows when they are evaluated.
@@ -166,8 +194,8 @@ def index_chunks_into(spark: SparkSession, lines: DataFrame, store_path: str, st
     for c in store_ops.REQUIRED:
         required = required & F.col(c).isNotNull()
     parts = [
-        parsed.agg(F.count_if(~F.col("blank")).alias("lines"),
-                   F.count_if(~F.col("blank") & ~F.col("well_formed")).alias("malformed")),
+        lines.agg(F.count_if(~cl.is_blank(F.col("line"))).alias("lines")),
+        malformed.agg(F.count(F.lit(1)).alias("malformed")),
         records.agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("passed")),
         per_key.agg(F.count_if(F.col("n") > 1).alias("conflicts"), F.count_if(F.col("n") == 1).alias("candidates")),
         staged.agg(F.count(F.lit(1)).alias("staged"), F.count_if(required).alias("appended"),
@@ -186,17 +214,18 @@ def index_chunks_into(spark: SparkSession, lines: DataFrame, store_path: str, st
              .select("lines", "malformed", "records", "passed", "conflicts",
                      (F.col("candidates") - F.col("staged")).alias("existing"), "appended",
                      F.coalesce(F.col("dimension"), F.lit(encoder.dimension)).cast("int").alias("dimension")))
-    return IndexRun(valid.select(*STORE_COLUMNS), rejected, stats, store_path)
+    stats.write.mode("errorifexists").parquet(staging_dir + "/stats")
+    return IndexRun(appended, rejected, malformed, spark.read.parquet(staging_dir + "/stats"), store_path)
 
 
 def _cloud_run(spark: SparkSession, tables_dir: str) -> IndexRun:
     run_dir = new_run_dir(spark, "index")
-    store_path = copy_store(_vectors(spark, tables_dir), run_dir + "/store")
-    return index_chunks_into(spark, _lines(spark, tables_dir), store_path, run_dir)
+    return index_chunks_into(spark, _lines(spark, tables_dir), run_dir + "/store", run_dir,
+                             store=_vectors(spark, tables_dir))
 
 
 def index_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the cloud indexing job against a copy of the store; return the appended rows."""
+    """Run the cloud indexing job, appending to a folder beside the input store; return the appended rows."""
     return _cloud_run(spark, tables_dir).appended
 
 
