@@ -210,11 +210,16 @@ def _merged(parts: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
     return table.filter(pa.array(place < k)).combine_chunks().to_batches()[0]
 
 
-def best_pairs(pairs: DataFrame, k: int, metric: str, dimension: int = DIMENSION) -> DataFrame:
-    """Partial results of paired blocks: every true top-``k`` hit of a question is among them."""
+def best_pairs(pairs: DataFrame, k: int, metric: str = "similarity", dimension: int = DIMENSION,
+               decimals: int | None = None) -> DataFrame:
+    """Partial results of paired blocks: every true top-``k`` hit of a question is among them.
+
+    With ``decimals``, similarities are rounded before they are ranked.
+    """
     ship_package(pairs.sparkSession)
 
     def partial(rows: pa.RecordBatch, qids: np.ndarray, sim: np.ndarray) -> pa.RecordBatch:
+        sim = sim if decimals is None else np.round(sim, decimals)
         cost = 1.0 - sim if metric == "distance" else 0.0 - sim  # no negative zeros
         best = _best_rows(cost, k)
         asked = np.broadcast_to(qids[None, :], best.shape).ravel()
@@ -272,17 +277,19 @@ def ranked_hits(partial: DataFrame, store: DataFrame, k: int, metric: str = "sim
 
 
 def top_k(store: DataFrame, questions: DataFrame, k: int = 10, metric: str = "similarity",
-          dimension: int = DIMENSION, carry: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+          dimension: int = DIMENSION, carry: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES,
+          decimals: int | None = None) -> DataFrame:
     """For every question, the ``k`` most similar store rows, ranked from 1.
 
     ``store`` and ``questions`` are the outputs of :func:`searchable_store`
     and :func:`searchable_questions`. With ``metric="distance"`` the value
     column is ``distance = 1 - similarity`` and ranks run by it ascending.
-    ``carry`` names extra store columns copied into the hits.
+    ``carry`` names extra store columns copied into the hits. With
+    ``decimals``, scores are rounded first, so near-equal ones tie.
     """
     pairs = store_blocks(store, dimension, block_bytes=block_bytes).crossJoin(
         question_blocks(questions, dimension, block_bytes=block_bytes))
-    return ranked_hits(best_pairs(pairs, k, metric, dimension), store, k, metric, carry)
+    return ranked_hits(best_pairs(pairs, k, metric, dimension, decimals), store, k, metric, carry)
 
 
 def all_scores(store: DataFrame, questions: DataFrame, dimension: int = DIMENSION,

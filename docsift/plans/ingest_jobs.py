@@ -158,12 +158,18 @@ def ingest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_chunk_folder(spark, out, "chunk")
 
 
-def ingest_errors(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_ingest_errors(spark: SparkSession, out_dir: str) -> DataFrame:
     """The failed files recorded by an ingest run."""
     return (spark.read.schema("path string, error string, kind string").json(out_dir)
             .where("kind = 'error'").drop("kind"))
 
 
+def ingest_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the newly uploaded files; return those that failed, with the reason, as the run recorded them."""
+    out = ingest(read_table(spark, tables_dir, "report_inbox"), new_run_dir(spark, "ingest-inbox") + "/out")
+    return read_ingest_errors(spark, out).withColumnRenamed("error", "reason")
+
+
 # ---------------------------------------------------------------- documents
 
 def _doc_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,15 +118,40 @@ def never_retrieved_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keys.join(hits, ["source", "chunk_index"], "left_anti")
 
 
-def answer_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sources cited by each non-refusal answer, and whether they exist among its hits."""
-    e = _entries(spark, tables_dir).filter(F.col("answer") != REFUSAL)
+def cited_sources(entries: DataFrame) -> DataFrame:
+    """Each answer that is no refusal with the numbers it cites, ascending, and its number of hits.
+
+    ``valid`` is true when it cites a source and only numbers of its own hits.
+    """
     nums = F.regexp_extract_all(F.col("answer"), F.lit("Source ([0-9]+)"), 1)
     cited = F.array_sort(F.array_distinct(F.transform(nums, lambda n: n.try_cast("int"))))
-    n_hits = F.size("hits")
-    valid = (F.size("cited") > 0) & F.forall("cited", lambda n: n.isNotNull() & (n >= 1) & (n <= n_hits))
-    return (e.withColumn("cited", cited)
-            .select("ts", "question", "cited", F.coalesce(valid, F.lit(False)).alias("valid")))
+    valid = (F.size("cited") > 0) & F.forall("cited", lambda n: n.isNotNull() & (n >= 1) & (n <= F.col("n_hits")))
+    return (entries.filter(F.col("answer") != REFUSAL)
+            .select("ts", "question", cited.alias("cited"), F.size("hits").alias("n_hits"))
+            .withColumn("valid", F.coalesce(valid, F.lit(False))))
+
+
+def answer_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources cited by each non-refusal answer, and whether they exist among its hits."""
+    return cited_sources(_entries(spark, tables_dir)).drop("n_hits")
+
+
+def citations_by_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each rank, how many answers were shown a passage there, cited it, or needed none below it.
+
+    Every answer counts once at each of its ranks, and the counts are
+    combined before the shuffle. The window then runs over one row per rank.
+    """
+    e = cited_sources(_entries(spark, tables_dir)).filter("valid")
+    ranks = e.select("cited", F.explode(F.sequence(F.lit(1), F.col("n_hits"))).alias("rank"))
+    counts = ranks.groupBy("rank").agg(
+        F.count(F.lit(1)).alias("shown"),
+        F.count_if(F.array_contains("cited", F.col("rank"))).alias("cited"),
+        F.count_if(F.array_max("cited") == F.col("rank")).alias("last"))
+    every = Window.orderBy("rank")
+    so_far = F.sum("last").over(every.rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("last").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return counts.select("rank", "shown", "cited", (so_far / total).alias("enough"))
 
 
 def top_questions_daily(spark: SparkSession, tables_dir: str, n: int = TOP_QUESTIONS) -> DataFrame:

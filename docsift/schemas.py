@@ -59,6 +59,7 @@ OBJECT_NOTICES = T.StructType([
 
 INPUT_TABLES = {
     "report_files": REPORT_FILES,
+    "report_inbox": REPORT_FILES,
     "doc_texts": DOC_TEXTS,
     "chunk_lines": CHUNK_LINES,
     "chunk_vectors": CHUNK_VECTORS,

@@ -81,9 +81,9 @@ def test_runs_without_chunks_or_errors(spark):
         [(n, dt.datetime(2025, 1, 1), len(c), bytearray(c)) for n, c in names], sj.schemas.REPORT_FILES)
     short = ingest_jobs.ingest(files(("a.pdf", b"few words")), new_run_dir(spark, "short") + "/out")
     assert ingest_jobs.read_chunk_folder(spark, short, "chunk").count() == 0
-    assert ingest_jobs.ingest_errors(spark, short).count() == 0
+    assert ingest_jobs.read_ingest_errors(spark, short).count() == 0
     bad = ingest_jobs.ingest(files(("a.pdf", b"\xff\xfe")), new_run_dir(spark, "bad") + "/out")
-    assert [r.path for r in ingest_jobs.ingest_errors(spark, bad).collect()] == ["a.pdf"]
+    assert [r.path for r in ingest_jobs.read_ingest_errors(spark, bad).collect()] == ["a.pdf"]
     assert ingest_jobs.read_chunk_folder(spark, bad, "chunk").count() == 0
 
 

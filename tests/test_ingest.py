@@ -79,7 +79,7 @@ def test_ingest_writes_chunks_and_errors_in_one_pass(spark, tables):
 def test_ingest_folder_holds_errors(spark, tables):
     out = new_run_dir(spark, "ingest-out") + "/out"
     ij.ingest(spark.read.parquet(tables + "/report_files.parquet"), out)
-    errors = {r["path"] for r in ij.ingest_errors(spark, out).collect()}
+    errors = {r["path"] for r in ij.read_ingest_errors(spark, out).collect()}
     assert errors == {"gs://b/raw/bad.PDF", "gs://b/raw/empty.pdf"}
     lines = spark.read.text(out + "/kind=chunk").collect()
     assert all('"chunk_length"' in r["value"] for r in lines)
