@@ -43,6 +43,26 @@ def test_object_state_any_arrival_order(spark, sf001):
     assert again == want
 
 
+def test_versions_hold_every_batch_once():
+    covers = {}
+    for version in range(70):
+        covers[version] = {version}.union(*[covers[v] for v in sj.merged_versions(version)])
+        parts = [covers[v] for v in sj.current_versions(version)]
+        assert sum(map(len, parts)) == version + 1 and set().union(*parts) == set(range(version + 1))
+        assert len(parts) <= 7
+    assert sj.current_versions(None) == []
+
+
+def test_object_state_over_many_batches(spark, sf0001):
+    rows = read_table(spark, sf0001, "object_notices").collect()
+    run = new_run_dir(spark, "state-batches")
+    for i in range(6):
+        spark.createDataFrame(rows[i::6], OBJECT_NOTICES).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    sj.start_object_state(spark, run + "/in", run + "/state", run + "/ck", max_files=1)
+    got = sorted(tuple(r) for r in sj.read_state(spark, run + "/state").collect())
+    assert got == sorted(tuple(r) for r in nj.latest_object_state(spark, sf0001).collect())
+
+
 def test_log_stream_counts_late_copies_once(spark, sf001):
     logs = read_table(spark, sf001, "query_logs")
     run = new_run_dir(spark, "log-stream")
