@@ -3,9 +3,9 @@
 A seed is a fixed mask over a stretch of words: it hashes some positions and
 ignores others, so a changed word at an ignored position leaves the hash as
 it was. The hashes of all test items are joined with those of every document
-position. Around each hit, document and item are laid side by side, and the
-best-matching stretch counts as an overlap when it is long enough and at
-most a few of its words differ.
+position. Around each hit, document and item are laid side by side, and every
+stretch counts as an overlap that has enough equal words and at most a few
+that differ.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from docsift.llm.common import WordHashes, prepare, slices, window_hashes
 
-#: Offsets that each seed hashes; words at the offsets between may have changed.
-SEEDS = ((0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 3, 5, 6, 8, 10, 11), (0, 2, 3, 4, 7, 8, 9, 11))
+#: Offsets that each seed hashes; words at the offsets between may have changed. Wherever the
+#: changes are, one of these fits into any stretch of 10 equal words with at most a fifth changed.
+SEEDS = ((0, 1, 2, 3, 5, 6), (0, 1, 4, 6, 7, 8), (0, 1, 5, 8, 9, 10))
 
 #: The seed for items with fewer words than the others span.
 SHORT_SEED = (0, 1, 2, 3, 4)
@@ -37,6 +38,30 @@ LEAST_SHARE = 0.8
 BLOCK_CHARS = 16_000_000
 
 
+def matching_stretches(equal: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """(begin, end, equal words) of the stretches with ``least`` equal words and the least share of them.
+
+    The one with the most equal words comes first, then those beside it.
+    """
+    out, left = [], [(0, len(equal))]
+    while left:
+        a, b = left.pop()
+        same = np.concatenate([[0], np.cumsum(equal[a:b])])
+        if same[-1] < least:
+            continue
+        # A stretch has the share when the balance is no lower at its end than at its begin.
+        balance = np.round(same - LEAST_SHARE * np.arange(len(same)), 6)
+        begins = np.searchsorted(-np.minimum.accumulate(balance), -balance)
+        end = int(np.argmax(same - same[begins]))
+        begin = int(begins[end])
+        if same[end] - same[begin] < least:
+            continue
+        begin += int(np.argmax(equal[a + begin:b]))
+        out.append((a + begin, a + end, int(same[end] - same[begin])))
+        left += [(a, a + begin), (a + end, b)]
+    return out
+
+
 class Seeds:
     """The hashes of one block of test items, sorted for lookup."""
 
@@ -79,15 +104,9 @@ class Seeds:
             words = self.items[item]
             a, b = max(0, -start), min(len(words), len(doc) - start)
             equal = words[a:b] == doc[start + a:start + b]
-            # The stretch with the highest score, where a changed word costs what
-            # the least share of equal words allows for.
-            total = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -LEAST_SHARE / (1 - LEAST_SHARE)))])
-            rise = total - np.minimum.accumulate(total)
-            end = int(np.argmax(rise))
-            begin = int(np.argmin(total[:end + 1]))
-            same = int(equal[begin:end].sum())
-            if same >= min(LEAST_EQUAL, math.ceil(LEAST_SHARE * len(words))):
-                out.append((item, start + a + begin, end - begin, same))
+            least = min(LEAST_EQUAL, math.ceil(LEAST_SHARE * len(words)))
+            out += [(item, start + a + begin, end - begin, same)
+                    for begin, end, same in matching_stretches(equal, least)]
         return out
 
 

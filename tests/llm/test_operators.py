@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions and exact round trips, odd rows included."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import defaultdict
@@ -100,6 +101,21 @@ def test_overlaps(spark, texts):
                                        items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size, changes", [(16, 1), (16, 2), (16, 3), (15, 3), (12, 2), (20, 4)])
+def test_overlaps_wherever_words_changed(size, changes):
+    item = np.arange(1, size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    seeds = contamination.Seeds([item])
+    for places in itertools.combinations(range(size), changes):
+        doc = np.concatenate([np.arange(30, dtype=np.uint64), item, np.arange(30, dtype=np.uint64)])
+        doc[30 + np.array(places)] = 7
+        assert [o[3] for o in seeds.overlaps(doc)] == [size - changes], places
+
+
+def test_every_stretch_of_an_item_counts():
+    equal = np.repeat([True, False, True, False, True], [20, 30, 14, 30, 12])
+    assert sorted(contamination.matching_stretches(equal, 13)) == [(0, 20, 20), (50, 64, 14)]
+
+
 def test_secrets(spark):
     # Made-up credentials.
     texts = ['Password: "hunter22" api_key=abc secret = token = abcdefgh', "AKIA" + "B2" * 8 + " AKIASHORT",
