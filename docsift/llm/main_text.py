@@ -49,6 +49,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|"
                     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _MARKED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style|itemprop)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""",
                      re.I)
+#: The end tags of silent elements. Their content isn't markup: in ``i<n`` no tag begins.
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in SILENT}
 #: An open element on the left is closed by the start of one on the right.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
               "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -102,12 +104,8 @@ def parse(page: str) -> Node:
             line.clear()
         linked = 0
 
-    silent = ""  # name of the open element whose content is skipped
-    for m in _TOKEN.finditer(page):
-        if silent:
-            if m[2] and m[3].lower() == silent:
-                silent, at = "", m.end()
-            continue
+    tokens = _TOKEN.finditer(page)
+    while m := next(tokens, None):
         if m.start() > at:
             line.append(text := page[at:m.start()])
             linked += len(text) if links else 0
@@ -132,7 +130,10 @@ def parse(page: str) -> Node:
             if up.parent:
                 node = up.parent
         elif tag in SILENT and tag != "head":
-            silent = "" if m[4].endswith("/") else tag
+            if not m[4].endswith("/"):
+                end = _ENDS[tag].search(page, at)
+                at = end.end() if end else len(page)
+                tokens = _TOKEN.finditer(page, at)
         elif tag not in EMPTY:
             if node.tag == "p" or tag in _CLOSED_BY.get(node.tag, ()):
                 node = node.parent
@@ -142,7 +143,7 @@ def parse(page: str) -> Node:
             node.parts.append(child)
             if not m[4].endswith("/"):
                 node = child
-    if not silent and at < len(page):
+    if at < len(page):
         line.append(page[at:])
     end_block()
     return root

@@ -206,6 +206,14 @@ def test_main_text(spark):
     assert got == {1: "", 2: "", 3: "<p", 4: "deep"}
 
 
+@pytest.mark.parametrize("script", ["for(i=0;i<n;i++){a(i)}", "if(i<n)b='", "<!-- i<n", "a='<p class=\"'"])
+def test_text_after_a_script_is_kept(script):
+    page = f"<html><body><script>{script}</script><article><p>Told, in full.</p></article><SCRIPT>{script}</SCRIPT >" \
+           "<p>End</p></body></html>"
+    assert main_text.main_text(page) == "Told, in full."
+    assert main_text.whole_text(page) == "Told, in full.\nEnd"
+
+
 def test_derived_records(spark):
     html = "<html><body><p>Grüße</p></body></html>".encode("latin-1")
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Kept: yes\r\n\r\n" + html
