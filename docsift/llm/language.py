@@ -34,6 +34,7 @@ UNKNOWN_PRIOR = 1e-6
 
 UNKNOWN = "und"
 _BUCKETS = 1 << 15
+_HASHES = 1 << 62  # hash values that rows are sampled by; a share of one in billions still picks some
 _EVEN = 0.2  # share of every language's trigram odds that is dealt evenly
 
 
@@ -57,17 +58,24 @@ def fit_trigrams(samples: list[tuple[str, str]]) -> tuple[list[str], np.ndarray]
 
 def labelled_sample(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
                     each: int = TRAINING_TEXTS) -> list[tuple[str, str]]:
-    """Whole texts of up to ``each`` rows per label, picked by a hash of the key."""
-    named = docs.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+    """Whole texts of about ``each`` rows per label, or all if it has fewer, picked by a hash of the key.
+
+    Rows without a text don't count. Raises ``ValueError`` when a label's rows
+    give no text, as happens when they share a few keys: its documents would
+    be taken for another language.
+    """
+    named = docs.where(F.col(label).isNotNull() & F.col(key).isNotNull() & (F.col(text) != ""))
     count = named.groupBy(label).count().collect()
     if not count:
         return []
     picked = F.lit(False)
     for row in count:
-        share = min(1.0, each / row["count"])
-        picked |= (F.col(label) == row[label]) & (F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return [(r[0], r[1]) for r in named.where(picked).select(label, text).limit(2 * each * len(count)).collect()
-            if r[1]]
+        below = min(each, row["count"]) * _HASHES // row["count"]
+        picked |= (F.col(label) == row[label]) & (F.pmod(F.xxhash64(key), F.lit(_HASHES)) < F.lit(below))
+    found = [(r[0], r[1]) for r in named.where(picked).select(label, text).limit(2 * each * len(count)).collect()]
+    if missing := {row[label] for row in count} - {name for name, _ in found}:
+        raise ValueError(f"no training text for the labels {sorted(missing)}")
+    return found
 
 
 def _evidence(column: str, languages: list[str], rows: DataFrame) -> DataFrame:

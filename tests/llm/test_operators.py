@@ -241,6 +241,16 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert right > 0.98 and n == odd.count()
 
 
+def test_every_label_is_sampled(spark):
+    rows = spark.range(5_000_000).select(F.col("id").alias("doc_id"), F.lit("the cat").alias("text"),
+                                         F.when(F.col("id") < 3, "de").otherwise("en").alias("lang"))
+    found = [name for name, _ in language.labelled_sample(rows, each=4)]
+    assert found.count("de") == 3 and 1 <= found.count("en") <= 12
+    alike = rows.limit(1000).withColumn("doc_id", F.lit(1)).withColumn("lang", F.lit("en"))
+    with pytest.raises(ValueError, match="en"):
+        language.labelled_sample(alike, each=1)
+
+
 def test_language_evidence(spark):
     samples = [("en", "the cat and the dog " * 20), ("de", "der hund und die katze " * 20)]
     rows = [(i, "ok ok", "de", "http://a.example.de/") for i in range(30)] + [
