@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.llm import (contamination, cover_tree, jaccard_join, language, main_text, packing, repeated_bytes,
-                         secret_scan)
+from docsift.llm import (centroids, contamination, cover_tree, jaccard_join, language, main_text, packing,
+                         repeated_bytes, secret_scan, token_counts)
+from docsift.llm.common import stage
 from docsift.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,3 +77,23 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every stretch that a document shares with a benchmark item."""
     return contamination.find_overlaps(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, tables: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    found = token_counts.count_tokens(read_table(spark, tables, "documents"), vocabulary_path(name=BYTE_VOCABULARY))
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every vector, with each cluster's spread and a digest of its centroid."""
+    found, centres = centroids.cluster(read_table(spark, tables, "embeddings"))
+    found = stage(found, "clusters")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    digests = spark.createDataFrame(
+        [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centres.tolist())],
+        "cluster int, centroid_sha256 string")
+    per_cluster = F.broadcast(sums.crossJoin(total).join(digests, "cluster"))  # one row for each centroid
+    return found.join(per_cluster, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                                                     "centroid_sha256")
