@@ -22,6 +22,7 @@ from docsift import schemas
 from docsift.functions import gate
 from docsift.functions.vectors import as_double_vector
 from docsift.operators import quality, store as store_ops
+from docsift.operators.backfill import UnreliableEncoder, backfill
 from docsift.operators.embed import HashingEncoder, embed, embed_with_retry as embed_retrying, spread
 from docsift.operators.search import searchable_store, usable_row
 from docsift.plans.chunk_jobs import gate_reason_sql
@@ -77,6 +78,17 @@ def embed_with_retry(spark: SparkSession, tables_dir: str, encoder=None) -> Data
                           retry_wait_seconds=0.0)
 
 
+def backfill_embeddings(spark: SparkSession, tables_dir: str,
+                        encoder_for_run=lambda run: UnreliableEncoder(3 * (run - 1))) -> DataFrame:
+    """Fill a new store through an unreliable encoder, run after run until nothing is left open.
+
+    The offline stand-in fails some batches up to seven times. ``run`` and
+    ``calls`` tell when each row was stored and how many calls its batch took.
+    """
+    work_dir = new_run_dir(spark, "backfill")
+    return backfill(store_rows(spark, tables_dir), work_dir, encoder_for_run)[0]
+
+
 def append_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the gated, non-conflicting chunks whose key the store does not hold yet; return them.
 

@@ -2,6 +2,10 @@
 
 import datetime
 
+import numpy as np
+
+from docsift.operators.answer import REFUSAL
+from docsift.operators.embed import HashingEncoder, embed
 from docsift.plans import ask_jobs, notice_jobs, store_jobs
 from docsift.session import new_run_dir
 from docsift.sources.tables import read_table
@@ -39,12 +43,36 @@ def test_answers_come_from_the_passage_with_the_question_words(spark):
                                     ("a_1", "a", 1, "staff numbers fell by half")], CHUNK)
     questions = spark.createDataFrame([(1, "staff numbers fell"), (2, "copper prices march"), (3, None), (4, " ")],
                                       "query_id long, question string")
-    got = {r.query_id: r for r in ask_jobs.answer_texts(questions, chunks, k=2).collect()}
+    log_dir = new_run_dir(spark, "log") + "/log"
+    store = embed(chunks.distinct(), "chunk_text", HashingEncoder())
+    got = {r.query_id: r for r in ask_jobs.answer_texts(questions, store, log_dir, k=2).collect()}
+    assert sorted(r.question for r in ask_jobs.read_query_log(spark, log_dir).collect()) == sorted(
+        ["staff numbers fell", "copper prices march", " "])
     assert set(got) == {1, 2, 4}
     assert "staff numbers fell by half" in got[1].answer and "copper prices rose" in got[2].answer
     assert [h.chunk_index for h in got[1].hits] == [1, 0] and got[4].hits == []
 
 
+def test_answers_from_chunk_lines_equal_a_plain_search(spark, sf0001):
+    store = store_jobs.index_chunks_local(spark, sf0001).collect()
+    vectors = np.array([r.embedding for r in store])
+    norms = np.sqrt((vectors ** 2).sum(1))
+    questions = {r.query_id: r.question for r in read_table(spark, sf0001, "questions").collect()
+                 if r.question is not None}
+    got = {r.query_id: r for r in ask_jobs.answer_from_text(spark, sf0001).collect()}
+    assert set(got) == set(questions)
+    for query_id, question in questions.items():
+        asked = HashingEncoder()([question])[0]
+        scored = []
+        if asked.any():
+            scores = np.round(vectors @ asked / np.sqrt(asked @ asked) / np.where(norms, norms, 1), 9)
+            scored = sorted((-s, r.source, r.chunk_index, r.chunk_text) for s, r, n in zip(scores, store, norms) if n)[:10]
+        row = got[query_id]
+        assert [(h.source, h.chunk_index) for h in row.hits] == [s[1:3] for s in scored]
+        assert np.allclose([h.score for h in row.hits], [-s[0] for s in scored], atol=2e-9)
+        assert row.answer == (f"Source 1 (chunk {scored[0][2]}):\n{scored[0][3]}" if scored else REFUSAL)
+
+
 def test_lag_percentiles_are_exact_nearest_ranks(spark):
     day, other = datetime.date(2024, 5, 1), datetime.date(2024, 5, 2)
     lags = [(day, i / 10) for i in range(1, 201)] + [(day, 0.05)] * 100 + [(other, 9000.5), (other, None), (None, 3.0)]
