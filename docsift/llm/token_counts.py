@@ -5,10 +5,11 @@ their leading space) and splits each one into pieces on its own. So a text's
 count is the sum, over its different pre-tokens, of frequency times pieces,
 and each pre-token of the corpus has to be split only once.
 
-Pre-tokens follow a steep frequency curve. Those that make up more than a
-hundred-thousandth of all (document, pre-token) pairs, at most 100,000 by
-that definition, are sent to the documents; all others are joined by a
-shuffle, in which none of them is frequent enough to fill a task.
+Tasks turn their documents into posting lists: for each pre-token, the
+documents that hold it and how often. One shuffle brings the lists of a
+pre-token together, where it is split once and its size joined to all its
+frequencies. A second, smaller one adds up each document. Lists of very common
+pre-tokens are long; Spark then deals them over several tasks.
 """
 
 from __future__ import annotations
@@ -17,21 +18,29 @@ import os
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsift.llm.common import prepare, slices, stage
+from docsift.llm.common import prepare, slices
 
-#: At most this many pre-tokens are broadcast.
-COMMON = 100_000
+#: Bytes of text whose pre-tokens share posting lists.
+LISTED_BYTES = 8 << 20
 
-#: Characters above which a pre-token is split in the task that meets it, so that no join key is long.
+#: Characters above which a pre-token is split in the task that meets it, so that no shuffle key is long.
 LONG = 64
 
+#: Largest frequency of one posting; higher ones take several.
+MOST = 255
+
+#: Counts that a task holds before it adds them up by document.
+HELD_COUNTS = 2_000_000
+
 #: Pre-tokens of byte-level BPE: contractions, letters, numbers, other characters, white space.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -72,54 +81,118 @@ class PreTokens:
         return found
 
 
-def pre_token_frequencies(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row, key, n_bytes, known, pieces`` for each document.
+def posting_lists(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``piece, first, postings, docs``: which documents hold a pre-token, and how often.
 
-    ``row`` numbers the documents, so that repeated keys stay apart; the
-    numbers hold once the result is written. ``pieces`` lists the different
-    pre-tokens with their frequency, and ``known`` is the token count of the
-    long ones, which are left out of the list.
+    Documents are numbered; ``first`` is the number that a list's postings
+    count from. Each posting is a little-endian 32-bit integer: the document
+    times 256 plus a frequency of at most 255. Rows without a ``piece`` hold
+    the documents themselves in ``docs``: their key, bytes, and tokens of long
+    pre-tokens, which have no lists.
     """
     prepare(docs.sparkSession)
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
 
+    def listed(first: int, names: list[str], counts: list[int], owners: list[int], told: pa.StructArray) -> pa.RecordBatch:
+        found = pa.array(names, pa.string()).dictionary_encode()
+        n = np.array(counts, np.int64)
+        times = (n + MOST - 1) // MOST
+        entry = np.repeat(np.arange(len(n)), times)
+        often = np.full(len(entry), MOST)
+        often[np.cumsum(times) - 1] = n - MOST * (times - 1)
+        code = found.indices.to_numpy()[entry]
+        postings = (np.repeat(np.arange(len(owners)), owners)[entry] << 8 | often).astype("<u4")
+        postings = postings[np.argsort(code, kind="stable")]
+        ends = np.concatenate([[0], np.cumsum(4 * np.bincount(code, minlength=len(found.dictionary))), [0]])
+        ends[-1] = ends[-2]  # the row of the documents has no postings
+        lists = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+            None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(postings.tobytes())])
+        none = np.zeros(len(ends), np.int32)
+        none[-1] = len(told)
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([found.dictionary, pa.nulls(1, pa.string())]),
+             pa.array(np.full(len(ends) - 1, first)), lists, pa.ListArray.from_arrays(pa.array(none), told)],
+            ["piece", "first", "postings", "docs"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, row = PreTokens(vocabulary), TaskContext.get().partitionId() << 36
+        cutter, first = PreTokens(vocabulary), TaskContext.get().partitionId() << 40
+        names, counts, owners, known, sizes, keys = [], [], [], [], [], []
+
+        def flushed() -> pa.RecordBatch:
+            told = pa.StructArray.from_arrays(
+                [pa.concat_arrays(keys), pa.array(sizes, pa.int64()), pa.array(known, pa.int64())],
+                ["key", "n_bytes", "known"])
+            made = listed(first, names, counts, owners, told)
+            for held in (names, counts, owners, known, sizes, keys):
+                held.clear()
+            return made
+
         for batch in slices(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            names, counts, ends, known = [], [], [0], []
-            for found in map(cutter.frequencies, texts):
+            keys.append(batch.column("key"))
+            for said in batch.column("text").to_pylist():
+                found = cutter.frequencies(said)
                 long = [p for p in found if len(p) > LONG]
                 known.append(sum(cutter.size(p) * found.pop(p) for p in long))
                 names.extend(found)
                 counts.extend(found.values())
-                ends.append(len(names))
-            pieces = pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(counts, pa.int64())],
-                                                ["piece", "n"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row, row + len(texts)), pa.int64()), batch.column("key"),
-                 pa.array([len((t or "").encode()) for t in texts], pa.int64()), pa.array(known, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)],
-                ["row", "key", "n_bytes", "known", "pieces"])
-            row += len(texts)
+                owners.append(len(found))
+                sizes.append(len((said or "").encode()))
+            if sum(sizes) > LISTED_BYTES or len(sizes) > 1 << 20:
+                done = len(sizes)
+                yield flushed()
+                first += done
+        if sizes:
+            yield flushed()
 
-    return rows.mapInArrow(run, f"row bigint, key {kind}, n_bytes bigint, known bigint, "
-                                "pieces array<struct<piece: string, n: bigint>>")
+    return rows.mapInArrow(run, "piece string, first bigint, postings binary, "
+                                f"docs array<struct<key: {kind}, n_bytes: bigint, known: bigint>>")
 
 
-def piece_sizes(frequencies: DataFrame, vocabulary: str) -> DataFrame:
-    """``piece, documents, tokens`` for every different pre-token, each split once."""
-    found = (frequencies.select(F.explode("pieces.piece").alias("piece"))
-             .groupBy("piece").agg(F.count("*").alias("documents")))
+def counted(lists: DataFrame, vocabulary: str) -> DataFrame:
+    """``row, part, key, n_bytes``: token counts of documents, to be added up by ``row``.
+
+    ``lists`` must stand in the order of their pre-tokens, so that each is
+    split once.
+    """
+    kind = lists.schema["docs"].dataType.elementType["key"].dataType.simpleString()
+    names = ["row", "part", "key", "n_bytes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = PreTokens(vocabulary)
-        for batch in batches:
-            sizes = pa.array(map(cutter.size, batch.column("piece").to_pylist()), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, sizes], ["piece", "documents", "tokens"])
+        size = lru_cache(1)(PreTokens(vocabulary).size)
+        rows, parts, held, type_ = [], [], 0, None
+
+        def flushed() -> pa.RecordBatch:
+            row, place = np.unique(np.concatenate(rows), return_inverse=True)
+            part = np.zeros(len(row), np.int64)
+            np.add.at(part, place, np.concatenate(parts))
+            rows.clear()
+            parts.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(row), pa.array(part), pa.nulls(len(row), type_), pa.nulls(len(row), pa.int64())], names)
 
-    return found.mapInArrow(run, "piece string, documents bigint, tokens bigint")
+        for batch in batches:
+            type_ = batch.schema.field("docs").type.value_type.field("key").type
+            pieces, first = batch.column("piece").to_pylist(), batch.column("first").to_numpy()
+            for i in np.flatnonzero(batch.column("piece").is_null().to_numpy(zero_copy_only=False)):
+                told = batch.column("docs")[int(i)].values
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first[i] + np.arange(len(told))), told.field("known"), told.field("key"),
+                     told.field("n_bytes")], names)
+            lists = batch.column("postings").to_pylist()
+            length = np.array([len(p) // 4 for p in lists])
+            postings = np.frombuffer(b"".join(lists), "<u4").astype(np.int64)
+            tokens = np.array([0 if p is None else size(p) for p in pieces], np.int64)
+            rows.append(np.repeat(first, length) + (postings >> 8))
+            parts.append(np.repeat(tokens, length) * (postings & 255))
+            held += len(postings)
+            if held > HELD_COUNTS:
+                yield flushed()
+                held = 0
+        if held:
+            yield flushed()
+
+    return lists.mapInArrow(run, f"row bigint, part bigint, key {kind}, n_bytes bigint")
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -130,17 +203,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     library without added begin or end tokens; special strings inside texts
     count as the library's default does. Null and empty texts have no bytes
     and no tokens. Repeated rows and keys keep a row each.
+
+    Documents are numbered as they are read, so ``docs`` must come from a
+    stored table, which a repeated task reads in the same order.
     """
-    freq = stage(pre_token_frequencies(docs, vocabulary, key, text), "pre-tokens")
-    sizes = stage(piece_sizes(freq, vocabulary), "piece-sizes")
-    pairs = sizes.agg(F.sum("documents")).first()[0] or 0
-    common = F.col("documents") * COMMON > pairs
-    posted = freq.select("row", F.inline("pieces"))
-    often = F.broadcast(sizes.where(common).select("piece", "tokens"))
-    seldom = sizes.where(~common).select("piece", "tokens")
-    part = F.sum(F.col("n") * F.col("tokens")).alias("part")
-    parts = (posted.join(often, "piece").groupBy("row").agg(part).unionAll(
-        posted.join(often, "piece", "left_anti").join(seldom.hint("shuffle_merge"), "piece").groupBy("row").agg(part)))
-    totals = parts.groupBy("row").agg(F.sum("part").alias("part"))
-    return freq.select("row", "key", "n_bytes", "known").join(totals, "row", "left").select(
-        F.col("key").alias(key), "n_bytes", (F.col("known") + F.coalesce("part", F.lit(0))).alias("n_tokens"))
+    lists = posting_lists(docs, vocabulary, key, text).hint("rebalance", "piece").sortWithinPartitions("piece")
+    return counted(lists, vocabulary).groupBy("row").agg(
+        F.max("key").alias("key"), F.max("n_bytes").alias("n_bytes"), F.sum("part").alias("n_tokens")).select(
+        F.col("key").alias(key), "n_bytes", "n_tokens")

@@ -17,9 +17,10 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("common", [100_000, 2])
-def test_counts_equal_the_library(spark, monkeypatch, common):
-    monkeypatch.setattr(token_counts, "COMMON", common)
+@pytest.mark.parametrize("held", [2_000_000, 100])
+def test_counts_equal_the_library(spark, monkeypatch, held):
+    monkeypatch.setattr(token_counts, "HELD_COUNTS", held)
+    monkeypatch.setattr(token_counts, "LISTED_BYTES", held)
     path = vocabulary_path(name=BYTE_VOCABULARY)
     library = Tokenizer.from_file(path)
     docs = spark.createDataFrame([(i // 2, t, 1, "x") for i, t in enumerate(TEXTS)],  # each key twice
