@@ -26,8 +26,11 @@ from docsift.llm.common import WordHashes, prepare, slices, window_hashes
 #: changes are, one of these fits into any stretch of 10 equal words with at most a fifth changed.
 SEEDS = ((0, 1, 2, 3, 5, 6), (0, 1, 4, 6, 7, 8), (0, 1, 5, 8, 9, 10))
 
-#: The seed for items with fewer words than the others span.
-SHORT_SEED = (0, 1, 2, 3, 4)
+#: The seeds for items of 5 to 11 words: any 5 words of which one has changed fit one of them.
+SHORT_SEEDS = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4))
+
+#: Words below which an item only overlaps with a text that holds nothing else.
+SHORTEST = 5
 
 #: An overlap has this many equal words, or all words of a shorter item ...
 LEAST_EQUAL = 13
@@ -67,10 +70,14 @@ class Seeds:
 
     def __init__(self, items: list[np.ndarray]):
         self.items = items
-        self.seeds = SEEDS + (SHORT_SEED,)
+        self.seeds = SEEDS + SHORT_SEEDS
         self.tables = []
+        self.whole: dict[bytes, list[int]] = {}
+        for i, w in enumerate(items):
+            if 0 < len(w) < SHORTEST:
+                self.whole.setdefault(w.tobytes(), []).append(i)
         for number, seed in enumerate(self.seeds):
-            own = [i for i, w in enumerate(items) if (len(w) < 12) == (number == len(SEEDS))]
+            own = [i for i, w in enumerate(items) if len(w) >= SHORTEST and (len(w) < 12) == (number >= len(SEEDS))]
             found = [window_hashes(items[i], seed) for i in own]
             hashes = np.concatenate([np.empty(0, np.uint64), *found])
             item = np.repeat(np.array(own, np.int64), [len(f) for f in found])
@@ -99,6 +106,8 @@ class Seeds:
 
     def overlaps(self, doc: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item, first word in the document, words, equal words) of each overlap."""
+        if len(doc) < SHORTEST:
+            return [(i, 0, len(doc), len(doc)) for i in self.whole.get(doc.tobytes(), [])]
         out = []
         for item, start in sorted(self.diagonals(doc)):
             words = self.items[item]
@@ -116,7 +125,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 
     Columns: ``key, item_key, start, length, equal``, in words. Words are
     compared in lower case without punctuation. Null and empty texts overlap
-    with nothing, and items of fewer than five words are too common to tell.
+    with nothing. Items of fewer than five words are too common to tell within
+    a text; they overlap with texts that hold the same words and no others.
     Repeated rows on either side give repeated overlaps. Test items are sent to
     the workers in blocks of at most ``BLOCK_CHARS`` characters (or one longer
     item), and all documents are read once for each block.

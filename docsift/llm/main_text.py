@@ -45,12 +45,12 @@ FURNITURE_WORDS = re.compile(
     r"pagination|popup|promo|promoted|promotion|recommended|related|replies|respond|search|share|sharing|sidebar|"
     r"social|sponsor|sponsored|subscribe|subscription|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|"
-                    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_MARKED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style|itemprop)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""",
-                     re.I)
+_OPENING = re.compile(r"<(?:(!--)|(!\[CDATA\[)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
+#: In a tag, a quote opens a value directly after an equals sign only.
+_TAG_STOP = re.compile(r">|=\s*([\"'])")
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 #: The end tags of silent elements. Their content isn't markup: in ``i<n`` no tag begins.
-_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in SILENT}
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in SILENT}
 #: An open element on the left is closed by the start of one on the right.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
               "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -69,7 +69,54 @@ class Node:
 
 
 def _attributes(raw: str) -> dict[str, str]:
-    return {k.lower(): v.strip("\"'") for k, v in _MARKED.findall(raw)} if "=" in raw or "hidden" in raw else {}
+    if "=" not in raw and "hidden" not in raw:
+        return {}
+    return {k.lower(): v.strip("\"'") for k, v in reversed(_ATTRIBUTE.findall(raw))}  # the first of equal names counts
+
+
+class Markup:
+    """The markup of a page, read forward in time that grows with its length, closed or not."""
+
+    def __init__(self, page: str):
+        self.page, self.at = page, 0
+        self.absent: set[str] = set()
+        self.quotes = True
+
+    def after(self, mark: str, at: int) -> int:
+        """Where the next ``mark`` ends, 0 if none is left."""
+        found = -1 if mark in self.absent else self.page.find(mark, at)
+        if found < 0:
+            self.absent.add(mark)
+            return 0
+        return found + len(mark)
+
+    def _tag_end(self, start: int) -> int:
+        at = start
+        while self.quotes and (m := _TAG_STOP.search(self.page, at)):
+            if not m[1]:
+                return m.end()
+            at = self.after(m[1], m.end()) or m.end()
+        self.quotes = False  # a value is never closed: from here on tags end at the next bracket
+        return self.after(">", start)
+
+    def __iter__(self) -> Iterator[tuple[int, str | None, bool, str, str]]:
+        """Start, literal text, whether the tag closes, its name and attributes; ``at`` is where to go on."""
+        search = self.at
+        while m := _OPENING.search(self.page, search):
+            comment, literal, other, closing, tag = m.groups()
+            said = None
+            if comment:
+                end = self.after("-->", m.start() + 2) or len(self.page)
+            elif literal and (end := self.after("]]>", m.end())):
+                said = self.page[m.end():end - 3]
+            else:
+                end = self._tag_end(m.end()) if tag else self.after(">", m.end())
+            if not end:  # no markup after all
+                search = m.end()
+                continue
+            self.at = end
+            yield m.start(), said, bool(closing), (tag or "").lower(), self.page[m.end():end - 1] if tag else ""
+            search = self.at
 
 
 def _is_furniture(tag: str, marks: dict[str, str], parent: Node) -> bool:
@@ -104,17 +151,16 @@ def parse(page: str) -> Node:
             line.clear()
         linked = 0
 
-    tokens = _TOKEN.finditer(page)
-    while m := next(tokens, None):
-        if m.start() > at:
-            line.append(text := page[at:m.start()])
+    markup = Markup(page)
+    for start, said, closing, tag, raw in markup:
+        if start > at:
+            line.append(text := page[at:start])
             linked += len(text) if links else 0
-        at = m.end()
-        if m[1] is not None:
-            line.append(html.escape(m[1]))
-        if m[3] is None:
+        at = markup.at
+        if said is not None:
+            line.append(html.escape(said))
+        if not tag:
             continue
-        tag, closing = m[3].lower(), bool(m[2])
         if tag in INLINE:
             if tag == "a":
                 links = max(0, links + (-1 if closing else 1))
@@ -130,18 +176,17 @@ def parse(page: str) -> Node:
             if up.parent:
                 node = up.parent
         elif tag in SILENT and tag != "head":
-            if not m[4].endswith("/"):
+            if not raw.endswith("/"):
                 end = _ENDS[tag].search(page, at)
-                at = end.end() if end else len(page)
-                tokens = _TOKEN.finditer(page, at)
+                at = markup.at = end and markup.after(">", end.end()) or len(page)
         elif tag not in EMPTY:
             if node.tag == "p" or tag in _CLOSED_BY.get(node.tag, ()):
                 node = node.parent
-            marks = _attributes(m[4])
+            marks = _attributes(raw)
             main = tag in ("article", "main") or marks.get("role") == "main" or marks.get("itemprop") == "articleBody"
             child = Node(tag, node, _is_furniture(tag, marks, node), main)
             node.parts.append(child)
-            if not m[4].endswith("/"):
+            if not raw.endswith("/"):
                 node = child
     if at < len(page):
         line.append(page[at:])

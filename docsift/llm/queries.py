@@ -44,11 +44,16 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """What is left of every document once passages of 400 bytes that occur again are cut."""
+    """What is left of every document once passages of 400 bytes that occur again are cut.
+
+    ``kept`` is the text that is left. Where a cut went through a character,
+    it holds a replacement character; the digest covers the bytes themselves.
+    """
     found = repeated_bytes.remove_repeats(read_table(spark, tables, "documents"))
     size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda a, s: a + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+                        F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept"))
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

@@ -168,20 +168,23 @@ def redact_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
     """``docs`` with each credential in ``text`` replaced by its kind in brackets; null texts stay null."""
     prepare(docs.sparkSession)
     others = [c for c in docs.columns if c != text]
-    rows = docs.select(*others, docs[text].alias("_text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]] + ["found string"])
-    return rows.mapInArrow(_scanner(rules, redacted=True), schema).withColumnRenamed("found", text).select(docs.columns)
+    rows = docs.select(*others, text)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(_scanner(rules, text), schema).select(docs.columns)
 
 
-def _scanner(rules: tuple[Rule, ...], redacted: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scanner(rules: tuple[Rule, ...],
+             redacted: str | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces the last column, a text, by its matches as ``found``, or the column ``redacted`` by its redacted text."""
+    text = redacted or "_text"
     found_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = [trigram_query(r.pattern) for r in rules]
         searches = [_searcher(r) for r in rules]
         grams = sorted({g for q in queries for way in q for g in way})
-        for batch in slices(batches, "_text"):
-            texts = [t or "" for t in batch.column("_text").to_pylist()]
+        for batch in slices(batches, text):
+            texts = [t or "" for t in batch.column(text).to_pylist()]
             postings = segment_postings([t.encode() for t in texts], grams)
             found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
             for order, (rule, query, search) in enumerate(zip(rules, queries, searches)):
@@ -191,9 +194,9 @@ def _scanner(rules: tuple[Rule, ...], redacted: bool = False) -> Callable[[Itera
             found_ = pa.array(out, found_type)
             if redacted:
                 found_ = pa.array([redact(t, f) if f else t
-                                   for t, f in zip(batch.column("_text").to_pylist(), out)], pa.string())
+                                   for t, f in zip(batch.column(text).to_pylist(), out)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found_],
-                                             [*batch.schema.names[:-1], "found"])
+                                             [*batch.schema.names[:-1], redacted or "found"])
 
     return scan
 

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -95,13 +96,14 @@ def test_overlaps(spark, texts):
     docs = [(1, texts[3]), (2, f"{prose(50)} {changed(' '.join(item), 9)}. {prose(5)}"), (3, prose(300)),
             (4, f"So {short.upper()}!"), (5, None), (6, ""), (7, "too few words"), (8, changed(" ".join(item), 2))]
     found = contamination.find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (4, 2)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (4, 2), (7, 4)}
     assert [(r.start, r.length, r.equal) for r in found if r.doc_id == 1] == [(20, 40, 40)]
     assert contamination.find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
                                        items.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("size, changes", [(16, 1), (16, 2), (16, 3), (15, 3), (12, 2), (20, 4)])
+@pytest.mark.parametrize("size, changes", [(16, 1), (16, 2), (16, 3), (15, 3), (12, 2), (20, 4), (5, 1), (6, 1), (8, 1),
+                                           (9, 1), (10, 2), (11, 2)])
 def test_overlaps_wherever_words_changed(size, changes):
     item = np.arange(1, size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     seeds = contamination.Seeds([item])
@@ -214,6 +216,22 @@ def test_text_after_a_script_is_kept(script):
     assert main_text.whole_text(page) == "Told, in full.\nEnd"
 
 
+def test_quotes_open_a_value_only_after_an_equals_sign():
+    read = main_text.whole_text
+    assert read("<p title=it's>Three, four.</p><p>Don't, stop, here.</p>") == "Three, four.\nDon't, stop, here."
+    assert read('<p title="5" tall">High, and wide.</p>') == "High, and wide."
+    assert read('<p title = "a > b" x=\'>\'>One.</p><p title="open>Two.</p>') == "One.\nTwo."
+    assert main_text.main_text('<div title=" class=ads "><p>Kept, whole.</p></div>') == "Kept, whole."
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<p title=\"x\"", "<a b=\">\" ", "<![CDATA[ ", "<!-- ", "</script", "<script>x</script ", "= ", "<p x='"])
+def test_long_unclosed_markup_takes_little_time(piece):
+    page = "<p>Told.</p>" + piece * (1_000_000 // len(piece))
+    began = time.process_time()
+    assert main_text.whole_text(page).startswith("Told.")
+    assert time.process_time() - began < 5  # time that grew with the square would take hours
+
+
 def test_derived_records(spark):
     html = "<html><body><p>Grüße</p></body></html>".encode("latin-1")
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Kept: yes\r\n\r\n" + html
@@ -264,6 +282,17 @@ def test_language_evidence(spark):
     assert len(got) == len(rows)
 
 
+def test_redacted_tables_keep_their_columns(spark):
+    # Made-up credential.
+    rows = [(1, 'token="abcdef123456"', "f", "t"), (2, None, None, None), (3, "", "f", "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found string, _text string")
+    got = secret_scan.redact_secrets(docs)
+    assert got.columns == docs.columns
+    kept = {r.doc_id: tuple(r)[1:] for r in got.collect()}
+    assert kept[2] == (None, None, None) and kept[3] == ("", "f", "t")
+    assert "abcdef123456" not in kept[1][0] and kept[1][1:] == ("f", "t")
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
     clean = [prose(200) for _ in range(20)]
@@ -275,3 +304,14 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(range(20))
+
+
+def test_pipeline_keeps_documents_without_labels(spark, tmp_path):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, prose(60), None, "s", 0) for i in range(20)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.known_language(spark, docs, str(tmp_path)).count() == 20
+    none = docs.where("false")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, step in corpus_pipeline.STAGES:
+        assert step(spark, none, str(tmp_path)).count() == 0
