@@ -27,10 +27,13 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without letters or in a language that the labels don't name.
 
-    Null and empty texts go. Documents without an identifier stay.
+    Null and empty texts go. Documents without an identifier stay. Without any
+    label there is nothing to judge by, and all documents stay.
     """
-    found = language.identify(docs, language.labelled_sample(docs), "text", declared=F.col("lang"),
-                              host=F.col("source"), keep=("doc_id",))
+    samples = language.labelled_sample(docs)
+    if not samples:
+        return docs.select(*COLUMNS)
+    found = language.identify(docs, samples, "text", declared=F.col("lang"), host=F.col("source"), keep=("doc_id",))
     return _without(docs, found.where(F.col("language") == language.UNKNOWN))
 
 

@@ -9,12 +9,17 @@ table does not enforce them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from docsift import schemas
 from docsift.functions.vectors import DIMENSION, vector_problem
 
 KEY = ["source", "chunk_index"]
+
+#: Folders over which a bucketed store deals its reports.
+BUCKETS = 64
 REQUIRED = ["doc_id", "source", "chunk_index", "chunk_text"]
 
 
@@ -61,6 +66,48 @@ def new_rows(rows: DataFrame, store: DataFrame) -> DataFrame:
     return rows.join(existing_keys(store), KEY, "left_anti")
 
 
+def bucket(source: Column) -> Column:
+    """The folder of a bucketed store that holds a report's rows."""
+    return F.pmod(F.xxhash64(source), F.lit(BUCKETS)).cast("int")
+
+
+def create_bucketed(spark: SparkSession, path: str) -> None:
+    """Create an empty bucketed store at ``path`` unless there is one."""
+    empty = spark.createDataFrame([], schemas.VECTOR_ROW).withColumn("bucket", bucket(F.col("source")))
+    empty.write.mode("ignore").partitionBy("bucket").parquet(path)
+
+
+def append_to_buckets(rows: DataFrame, path: str) -> None:
+    """Append embedded rows to the bucketed store at ``path``."""
+    placed = rows.select(*schemas.VECTOR_ROW.names, bucket(F.col("source")).alias("bucket"))
+    placed.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(path)
+
+
+def read_buckets(spark: SparkSession, path: str, reports: DataFrame | None = None) -> DataFrame:
+    """The rows of a bucketed store, or of those buckets only that hold the sources of ``reports``.
+
+    At most ``BUCKETS`` numbers reach the driver, and Spark doesn't open the
+    folders of other buckets.
+    """
+    table = spark.read.schema(T.StructType([*schemas.VECTOR_ROW.fields, T.StructField("bucket", T.IntegerType())])) \
+        .parquet(path)
+    if reports is not None:
+        numbers = reports.select(bucket(F.col("source")).alias("bucket")).distinct().collect()
+        table = table.filter(F.col("bucket").isin([r.bucket for r in numbers]))
+    return table.select(*schemas.VECTOR_ROW.names)
+
+
+def new_to_buckets(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` whose key the bucketed store at ``path`` lacks.
+
+    ``rows`` should be a written table: Spark then knows its size, sends a
+    batch of new keys to the store's rows, and doesn't move these.
+    """
+    near = read_buckets(rows.sparkSession, path, rows).select(*KEY)
+    held = near.join(rows.select(*KEY), KEY, "left_semi")
+    return rows.join(held, KEY, "left_anti")
+
+
 def split_required(rows: DataFrame, required: list[str] = REQUIRED) -> tuple[DataFrame, DataFrame]:
     """``(valid, rejected)``: rows with every required column set, and the rest."""
     ok = F.lit(True)

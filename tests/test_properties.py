@@ -80,7 +80,7 @@ def _brute_top_k(store_rows, question, k):
     for doc_id, source, idx, text, vec in set(store_rows):
         if all(x == 0 for x in vec):
             continue
-        score = dot(vec, question) / ((dot(vec, vec) ** 0.5) * qn)
+        score = max(-1.0, min(1.0, dot(vec, question) / ((dot(vec, vec) ** 0.5) * qn)))
         scored.append((-score, source, idx, doc_id, text))
     scored.sort()
     return [(s[3], s[1], s[2], s[4], -s[0]) for s in scored[:k]]

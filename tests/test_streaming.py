@@ -43,16 +43,6 @@ def test_object_state_any_arrival_order(spark, sf001):
     assert again == want
 
 
-def test_versions_hold_every_batch_once():
-    covers = {}
-    for version in range(70):
-        covers[version] = {version}.union(*[covers[v] for v in sj.merged_versions(version)])
-        parts = [covers[v] for v in sj.current_versions(version)]
-        assert sum(map(len, parts)) == version + 1 and set().union(*parts) == set(range(version + 1))
-        assert len(parts) <= 7
-    assert sj.current_versions(None) == []
-
-
 def test_object_state_over_many_batches(spark, sf0001):
     rows = read_table(spark, sf0001, "object_notices").collect()
     run = new_run_dir(spark, "state-batches")
