@@ -17,6 +17,7 @@ from docsift.functions.text import (CHUNK_WORDS, DATE_CODE as _DATE_CODE, MIN_CH
 from docsift.operators import documents as docs_ops
 from docsift.session import new_run_dir
 from docsift.sources import chunk_lines as cl
+from docsift.sources.report_folder import read_folder
 from docsift.sources.tables import read_table
 
 CHUNK_COLUMNS = ["source", "pages_count", "chunk_index", "chunk_length", "chunk"]
@@ -31,12 +32,10 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_file_listing(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """List files under ``path`` as ``path, modification_time, length, content``.
 
-    Uses Spark's binary file source; only files matching ``glob`` are read.
-    Zero-byte files are not returned by that source.
+    Only files whose name matches ``glob`` are read. Empty files are listed
+    too, so an ingest run reports them as failed.
     """
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", "true").load(path))
-    return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    return read_folder(spark, path, glob)
 
 
 def scan_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docsift import schemas
@@ -178,54 +178,47 @@ def index_chunks_into(spark: SparkSession, lines: DataFrame, store_path: str, st
 
     Conflicts and keys that ``store`` already holds are skipped; by default
     that is the table at ``store_path``. Under ``staging_dir``, the run
-    leaves malformed lines in ``malformed``, rows without a required column
-    in ``rejected`` and its counts in ``stats``. Rerunning on the same lines
-    appends nothing.
+    leaves the parsed and the malformed lines in ``lines``, rows without a
+    required column in ``rejected`` and its counts in ``stats``. Rerunning on
+    the same lines appends nothing.
+
+    Lines, records and embedded rows are counted while they are written.
     """
     encoder = encoder or HashingEncoder()
     store = spark.read.parquet(store_path) if store is None else store
-    cl.malformed_lines(lines).write.mode("errorifexists").parquet(staging_dir + "/malformed")
-    malformed = spark.read.parquet(staging_dir + "/malformed")
-    labelled_path = staging_dir + "/records"
-    (quality.with_reject_reason(cl.chunk_records(lines, cluster_by_key=True), min_words)
-     .select("source", "chunk_index", "chunk", "reason")
-     .write.mode("errorifexists").parquet(labelled_path))
-    records = spark.read.parquet(labelled_path)
-    passed = records.filter(F.col("reason").isNull()).select("source", "chunk_index", "chunk")
-    candidates = store_ops.non_conflicting(passed)
-    new = store_ops.new_rows(store_ops.to_store_rows(candidates), store)
-    staged_path = staging_dir + "/embedded"
-    embed(spread(new), "chunk_text", encoder, batch_size).write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    appended, rejected = append_staged(staged.select(*STORE_COLUMNS), store_path, staging_dir)
 
-    # Counts are taken from the inputs and the staged rows, never from the
-    # store, which already holds the appended rows when they are evaluated.
-    per_key = passed.groupBy("source", "chunk_index").agg(F.count(F.lit(1)).alias("n"))
+    def written(df: DataFrame, name: str, by: list[str], **counts: Column) -> tuple[DataFrame, dict]:
+        # Counted in the task that writes a row, so a step that is run again after a lost executor counts once.
+        seen = Observation(name)
+        df.observe(seen, *[c.alias(n) for n, c in counts.items()]) \
+            .write.mode("errorifexists").partitionBy(*by).parquet(f"{staging_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{staging_dir}/{name}"), seen.get
+
+    is_malformed = F.col("kind") == "malformed"
+    parsed, line_counts = written(cl.split_lines(lines), "lines", ["kind"], lines=F.count(F.lit(1)),
+                                  malformed=F.count_if(is_malformed))
+    malformed = parsed.filter(is_malformed).select("file_path", "line_no", "line")
+    labelled = quality.with_reject_reason(cl.distinct_records(parsed.filter(~is_malformed), cluster_by_key=True), min_words)
+    records, record_counts = written(labelled.select("source", "chunk_index", "chunk", "reason"), "records", [],
+                                     records=F.count(F.lit(1)), passed=F.count_if(F.col("reason").isNull()))
+    passed = records.filter(F.col("reason").isNull()).select("source", "chunk_index", "chunk")
+    new = store_ops.new_rows(store_ops.to_store_rows(store_ops.non_conflicting(passed)), store)
     required = F.lit(True)
     for c in store_ops.REQUIRED:
         required = required & F.col(c).isNotNull()
-    parts = [
-        lines.agg(F.count_if(~cl.is_blank(F.col("line"))).alias("lines")),
-        malformed.agg(F.count(F.lit(1)).alias("malformed")),
-        records.agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("passed")),
-        per_key.agg(F.count_if(F.col("n") > 1).alias("conflicts"), F.count_if(F.col("n") == 1).alias("candidates")),
-        staged.agg(F.count(F.lit(1)).alias("staged"), F.count_if(required).alias("appended"),
-                   F.max(F.when(required, F.size("embedding"))).alias("dimension")),
-    ]
-    # Each part is one row; unpivot them to (name, value) rows and pivot
-    # back into a single row, so no part is joined to another.
-    union = None
-    for part in parts:
-        names = part.columns
-        rows = part.select(F.explode(F.map_from_arrays(
-            F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n).cast("long") for n in names]))).alias("name", "v"))
-        union = rows if union is None else union.unionByName(rows)
-    order = ["lines", "malformed", "records", "passed", "conflicts", "candidates", "staged", "appended", "dimension"]
-    stats = (union.groupBy().pivot("name", order).agg(F.first("v"))
-             .select("lines", "malformed", "records", "passed", "conflicts",
-                     (F.col("candidates") - F.col("staged")).alias("existing"), "appended",
-                     F.coalesce(F.col("dimension"), F.lit(encoder.dimension)).cast("int").alias("dimension")))
+    staged, staged_counts = written(
+        embed(spread(new), "chunk_text", encoder, batch_size).select(*STORE_COLUMNS), "embedded", [],
+        staged=F.count(F.lit(1)), appended=F.count_if(required),
+        dimension=F.max(F.when(required, F.size("embedding"))))
+    appended, rejected = append_staged(staged, store_path, staging_dir)
+
+    keys = passed.groupBy("source", "chunk_index").count().agg(
+        F.count_if(F.col("count") > 1).alias("conflicts"), F.count_if(F.col("count") == 1).alias("candidates")).first()
+    row = (line_counts["lines"], line_counts["malformed"], record_counts["records"], record_counts["passed"],
+           keys.conflicts, keys.candidates - staged_counts["staged"], staged_counts["appended"],
+           staged_counts["dimension"] or encoder.dimension)
+    stats = spark.createDataFrame([row], "lines long, malformed long, records long, passed long, conflicts long, "
+                                         "existing long, appended long, dimension int")
     stats.write.mode("errorifexists").parquet(staging_dir + "/stats")
     return IndexRun(appended, rejected, malformed, spark.read.parquet(staging_dir + "/stats"), store_path)
 

@@ -87,6 +87,14 @@ def parse_chunk_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ), ["blank", "well_formed", *fields])
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Every line that isn't blank, parsed once: ``kind`` is ``chunk``, with its fields, or ``malformed``, with its text."""
+    fields = ["source", "pages_count", "chunk_index", "chunk_length", "chunk"]
+    parsed = parse_chunk_lines(lines).filter(~F.col("blank"))
+    return parsed.select("file_path", "line_no", *fields, F.when(~F.col("well_formed"), F.col("line")).alias("line"),
+                         F.when(F.col("well_formed"), "chunk").otherwise("malformed").alias("kind"))
+
+
 def well_formed_chunks(lines: DataFrame) -> DataFrame:
     """One typed row per well-formed line, repeats kept."""
     parsed = parse_chunk_lines(lines)
@@ -113,7 +121,11 @@ def chunk_records(lines: DataFrame, cluster_by_key: bool = False) -> DataFrame:
     detection) then reuse the partitioning instead of shuffling the
     records' text a second time.
     """
-    chunks = well_formed_chunks(lines)
+    return distinct_records(well_formed_chunks(lines), cluster_by_key)
+
+
+def distinct_records(chunks: DataFrame, cluster_by_key: bool = False) -> DataFrame:
+    """As :func:`chunk_records`, from lines that are already parsed."""
     if cluster_by_key:
         chunks = chunks.repartition("source", "chunk_index")
     return (chunks

@@ -115,10 +115,21 @@ def test_binary_file_listing_feeds_ingest(spark):
         f.write(("x " * 60).encode())
     with open(os.path.join(folder, "two.txt"), "wb") as f:
         f.write(b"skip me")
+    os.makedirs(os.path.join(folder, "year", "month"))
+    open(os.path.join(folder, "empty.pdf"), "wb").close()
+    open(os.path.join(folder, "year", "month", "empty too.pdf"), "wb").close()
     listed = ij.read_file_listing(spark, folder, "*.pdf")
-    assert [os.path.basename(r["path"]) for r in listed.collect()] == ["one.pdf"]
+    got = {r.path[len(folder) + 1:]: (r.length, bytes(r.content), r.modification_time) for r in listed.collect()}
+    assert {p: g[:2] for p, g in got.items()} == {
+        "one.pdf": (120, b"x " * 60), "empty.pdf": (0, b""), "year/month/empty too.pdf": (0, b"")}
+    changed = os.path.getmtime(os.path.join(folder, "one.pdf"))
+    assert abs(got["one.pdf"][2].timestamp() - changed) < 0.001
+    assert ij.read_file_listing(spark, os.path.join(folder, "one.pdf")).count() == 1
+    assert ij.read_file_listing(spark, new_run_dir(spark, "none")).count() == 0
     out = new_run_dir(spark, "from-files") + "/out"
     ij.ingest(listed, out)
+    failed = {os.path.basename(r.path): r.error for r in ij.read_ingest_errors(spark, out).collect()}
+    assert set(failed) == {"empty.pdf", "empty too.pdf"} and all(failed.values())
     chunks = ij.read_chunk_folder(spark, out + "/kind=chunk").collect()
     assert [c["chunk_length"] for c in chunks] == [60]
 
