@@ -5,11 +5,12 @@ their leading space) and splits each one into pieces on its own. So a text's
 count is the sum, over its different pre-tokens, of frequency times pieces,
 and each pre-token of the corpus has to be split only once.
 
-Tasks turn their documents into posting lists: for each pre-token, the
-documents that hold it and how often. One shuffle brings the lists of a
-pre-token together, where it is split once and its size joined to all its
-frequencies. A second, smaller one adds up each document. Lists of very common
-pre-tokens are long; Spark then deals them over several tasks.
+Tasks turn a stretch of documents into posting lists: for each pre-token, the
+documents that hold it and how often. Lists travel by a hash of their
+pre-token, packed into one row for each stretch and bucket. Where a bucket
+arrives, each pre-token is split once and its size joined to all its
+frequencies. The sums then return to their stretch of documents. A bucket that
+grows too large for a task is dealt over several.
 """
 
 from __future__ import annotations
@@ -19,27 +20,27 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docsift.llm.common import prepare, slices
 
-#: Bytes of text whose pre-tokens share posting lists.
-LISTED_BYTES = 8 << 20
+#: Bytes of text, and documents, whose pre-tokens share posting lists.
+LISTED_BYTES, LISTED_DOCS = 8 << 20, 1 << 20
 
-#: Characters above which a pre-token is split in the task that meets it, so that no shuffle key is long.
-LONG = 64
+#: Hash buckets of pre-tokens.
+BUCKETS = 64
 
-#: Largest frequency of one posting; higher ones take several.
-MOST = 255
+#: Characters above which a pre-token is split in the task that meets it.
+LONG = 64
 
-#: Counts that a task holds before it adds them up by document.
-HELD_COUNTS = 2_000_000
+#: Pre-tokens whose size a worker remembers; the common ones come first.
+REMEMBERED = 500_000
 
 #: Pre-tokens of byte-level BPE: contractions, letters, numbers, other characters, white space.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -57,11 +58,17 @@ class PreTokens:
         self.tokenizer.no_padding()
         added = self.tokenizer.get_added_tokens_decoder().values()
         whole = sorted((t.content for t in added), key=len, reverse=True)
+        self.sizes: dict[str, int] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, whole)) + ")") if whole else None
 
     def size(self, piece: str) -> int:
         """The number of tokens of one pre-token."""
-        return len(self.tokenizer.encode(piece, add_special_tokens=False))
+        found = self.sizes.get(piece)
+        if found is None:
+            found = len(self.tokenizer.encode(piece, add_special_tokens=False))
+            if len(self.sizes) < REMEMBERED:
+                self.sizes[piece] = found
+        return found
 
     def _cut(self, text: str) -> list[str]:
         # Characters newer than this Python's Unicode tables may be letters to one library and not to the other.
@@ -81,49 +88,60 @@ class PreTokens:
         return found
 
 
+@lru_cache(2)
+def pre_tokens(path: str) -> PreTokens:
+    """The vocabulary at ``path``, read once by each worker."""
+    return PreTokens(path)
+
+
+def packed_lists(names: list[str], counts: list[int], owners: list[int]) -> Iterator[tuple[int, bytes]]:
+    """Bucket and compressed posting lists of the pre-tokens ``names``.
+
+    ``counts`` are their frequencies, document after document, and ``owners``
+    says how many of them each document has.
+    """
+    found = pa.array(names, pa.string()).dictionary_encode()
+    code = found.indices.to_numpy()
+    order = np.argsort(code, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(found.dictionary)))]).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v[order].astype(np.uint32)))
+             for v in (np.repeat(np.arange(len(owners)), owners), np.array(counts, np.int64))]
+    every = pa.RecordBatch.from_arrays([found.dictionary, *lists], ["piece", "docs", "counts"])
+    bucket = np.fromiter((crc32(p.encode()) % BUCKETS for p in found.dictionary.to_pylist()), np.int64, every.num_rows)
+    for b in np.unique(bucket).tolist():
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, every.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(every.take(pa.array(np.flatnonzero(bucket == b))))
+        yield b, sink.getvalue().to_pybytes()
+
+
 def posting_lists(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``piece, first, postings, docs``: which documents hold a pre-token, and how often.
+    """``stretch, bucket, lists, docs``: which documents hold a pre-token, and how often.
 
-    Documents are numbered; ``first`` is the number that a list's postings
-    count from. Each posting is a little-endian 32-bit integer: the document
-    times 256 plus a frequency of at most 255. Rows without a ``piece`` hold
-    the documents themselves in ``docs``: their key, bytes, and tokens of long
-    pre-tokens, which have no lists.
+    A stretch of documents has one row with packed ``lists`` for each bucket,
+    and one with its documents in ``docs``: their key, bytes, and the tokens of
+    long pre-tokens, which have no lists.
     """
     prepare(docs.sparkSession)
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
 
-    def listed(first: int, names: list[str], counts: list[int], owners: list[int], told: pa.StructArray) -> pa.RecordBatch:
-        found = pa.array(names, pa.string()).dictionary_encode()
-        n = np.array(counts, np.int64)
-        times = (n + MOST - 1) // MOST
-        entry = np.repeat(np.arange(len(n)), times)
-        often = np.full(len(entry), MOST)
-        often[np.cumsum(times) - 1] = n - MOST * (times - 1)
-        code = found.indices.to_numpy()[entry]
-        postings = (np.repeat(np.arange(len(owners)), owners)[entry] << 8 | often).astype("<u4")
-        postings = postings[np.argsort(code, kind="stable")]
-        ends = np.concatenate([[0], np.cumsum(4 * np.bincount(code, minlength=len(found.dictionary))), [0]])
-        ends[-1] = ends[-2]  # the row of the documents has no postings
-        lists = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
-            None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(postings.tobytes())])
-        none = np.zeros(len(ends), np.int32)
-        none[-1] = len(told)
-        return pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([found.dictionary, pa.nulls(1, pa.string())]),
-             pa.array(np.full(len(ends) - 1, first)), lists, pa.ListArray.from_arrays(pa.array(none), told)],
-            ["piece", "first", "postings", "docs"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, first = PreTokens(vocabulary), TaskContext.get().partitionId() << 40
+        cutter, stretch = pre_tokens(vocabulary), TaskContext.get().partitionId() << 32
         names, counts, owners, known, sizes, keys = [], [], [], [], [], []
 
         def flushed() -> pa.RecordBatch:
             told = pa.StructArray.from_arrays(
                 [pa.concat_arrays(keys), pa.array(sizes, pa.int64()), pa.array(known, pa.int64())],
                 ["key", "n_bytes", "known"])
-            made = listed(first, names, counts, owners, told)
+            packed = list(packed_lists(names, counts, owners)) if names else []
+            n = len(packed) + 1
+            made = pa.RecordBatch.from_arrays(
+                [pa.array([stretch] * n, pa.int64()), pa.array([b for b, _ in packed] + [stretch % BUCKETS], pa.int32()),
+                 pa.array([p for _, p in packed] + [None], pa.binary()),
+                 pa.concat_arrays([pa.nulls(n - 1, pa.list_(told.type)),
+                                   pa.ListArray.from_arrays(pa.array([0, len(told)], pa.int32()), told)])],
+                ["stretch", "bucket", "lists", "docs"])
             for held in (names, counts, owners, known, sizes, keys):
                 held.clear()
             return made
@@ -138,61 +156,39 @@ def posting_lists(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: s
                 counts.extend(found.values())
                 owners.append(len(found))
                 sizes.append(len((said or "").encode()))
-            if sum(sizes) > LISTED_BYTES or len(sizes) > 1 << 20:
-                done = len(sizes)
+            if sum(sizes) > LISTED_BYTES or len(sizes) > LISTED_DOCS:
                 yield flushed()
-                first += done
+                stretch += 1
         if sizes:
             yield flushed()
 
-    return rows.mapInArrow(run, "piece string, first bigint, postings binary, "
+    return rows.mapInArrow(run, "stretch bigint, bucket int, lists binary, "
                                 f"docs array<struct<key: {kind}, n_bytes: bigint, known: bigint>>")
 
 
 def counted(lists: DataFrame, vocabulary: str) -> DataFrame:
-    """``row, part, key, n_bytes``: token counts of documents, to be added up by ``row``.
-
-    ``lists`` must stand in the order of their pre-tokens, so that each is
-    split once.
-    """
-    kind = lists.schema["docs"].dataType.elementType["key"].dataType.simpleString()
-    names = ["row", "part", "key", "n_bytes"]
+    """``stretch, tokens, docs``: packed lists replaced by what they add to each document of their stretch."""
+    kind = lists.schema["docs"].dataType.simpleString()
+
+    def tokens(packed: bytes | None) -> np.ndarray | None:
+        if packed is None:
+            return None
+        found = pa.ipc.open_stream(packed).read_all().combine_chunks().to_batches()[0]
+        size = pre_tokens(vocabulary).size
+        each = np.array([size(p) for p in found.column("piece").to_pylist()], np.int64)
+        docs, counts = found.column("docs"), found.column("counts").values.to_numpy()
+        times = np.repeat(each, docs.value_lengths().to_numpy())
+        return np.bincount(docs.values.to_numpy(), counts * times).astype(np.int64)  # exact below 2 ** 53
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = lru_cache(1)(PreTokens(vocabulary).size)
-        rows, parts, held, type_ = [], [], 0, None
-
-        def flushed() -> pa.RecordBatch:
-            row, place = np.unique(np.concatenate(rows), return_inverse=True)
-            part = np.zeros(len(row), np.int64)
-            np.add.at(part, place, np.concatenate(parts))
-            rows.clear()
-            parts.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(row), pa.array(part), pa.nulls(len(row), type_), pa.nulls(len(row), pa.int64())], names)
-
         for batch in batches:
-            type_ = batch.schema.field("docs").type.value_type.field("key").type
-            pieces, first = batch.column("piece").to_pylist(), batch.column("first").to_numpy()
-            for i in np.flatnonzero(batch.column("piece").is_null().to_numpy(zero_copy_only=False)):
-                told = batch.column("docs")[int(i)].values
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(first[i] + np.arange(len(told))), told.field("known"), told.field("key"),
-                     told.field("n_bytes")], names)
-            lists = batch.column("postings").to_pylist()
-            length = np.array([len(p) // 4 for p in lists])
-            postings = np.frombuffer(b"".join(lists), "<u4").astype(np.int64)
-            tokens = np.array([0 if p is None else size(p) for p in pieces], np.int64)
-            rows.append(np.repeat(first, length) + (postings >> 8))
-            parts.append(np.repeat(tokens, length) * (postings & 255))
-            held += len(postings)
-            if held > HELD_COUNTS:
-                yield flushed()
-                held = 0
-        if held:
-            yield flushed()
+                    [row.column("stretch"), pa.array([tokens(row.column("lists")[0].as_py())], pa.list_(pa.int64())),
+                     row.column("docs")], ["stretch", "tokens", "docs"])
 
-    return lists.mapInArrow(run, f"row bigint, part bigint, key {kind}, n_bytes bigint")
+    return lists.mapInArrow(run, f"stretch bigint, tokens array<bigint>, docs {kind}")
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,10 +200,18 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     count as the library's default does. Null and empty texts have no bytes
     and no tokens. Repeated rows and keys keep a row each.
 
-    Documents are numbered as they are read, so ``docs`` must come from a
+    Documents are told apart by their place, so ``docs`` must come from a
     stored table, which a repeated task reads in the same order.
     """
-    lists = posting_lists(docs, vocabulary, key, text).hint("rebalance", "piece").sortWithinPartitions("piece")
-    return counted(lists, vocabulary).groupBy("row").agg(
-        F.max("key").alias("key"), F.max("n_bytes").alias("n_bytes"), F.sum("part").alias("n_tokens")).select(
-        F.col("key").alias(key), "n_bytes", "n_tokens")
+    parts = counted(posting_lists(docs, vocabulary, key, text).hint("rebalance", "bucket"), vocabulary)
+    kind = parts.schema["docs"].dataType.elementType["key"].dataType.simpleString()
+
+    def total(stretch: pa.Table) -> pa.Table:
+        told = stretch.column("docs").combine_chunks().drop_null()[0].values
+        tokens = told.field("known").to_numpy().copy()
+        for part in stretch.column("tokens").combine_chunks().drop_null():
+            tokens[:len(part)] += part.values.to_numpy()
+        return pa.table({"key": told.field("key"), "n_bytes": told.field("n_bytes"), "n_tokens": pa.array(tokens)})
+
+    return parts.groupBy("stretch").applyInArrow(total, f"key {kind}, n_bytes bigint, n_tokens bigint") \
+        .withColumnRenamed("key", key)

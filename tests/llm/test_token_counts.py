@@ -19,7 +19,6 @@ TEXTS = [
 
 @pytest.mark.parametrize("held", [2_000_000, 100])
 def test_counts_equal_the_library(spark, monkeypatch, held):
-    monkeypatch.setattr(token_counts, "HELD_COUNTS", held)
     monkeypatch.setattr(token_counts, "LISTED_BYTES", held)
     path = vocabulary_path(name=BYTE_VOCABULARY)
     library = Tokenizer.from_file(path)
