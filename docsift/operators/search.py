@@ -211,12 +211,15 @@ def _merged(parts: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
 
 
 def best_pairs(pairs: DataFrame, k: int, metric: str = "similarity", dimension: int = DIMENSION,
-               decimals: int | None = None) -> DataFrame:
+               decimals: int | None = None, scored=None) -> DataFrame:
     """Partial results of paired blocks: every true top-``k`` hit of a question is among them.
 
     With ``decimals``, similarities are rounded before they are ranked.
+    ``scored`` scores a batch of paired blocks, by default the cosines of
+    their vectors: it yields store rows, question ids and their scores.
     """
     ship_package(pairs.sparkSession)
+    scored = scored or (lambda batch: _scored(batch, dimension))
 
     def partial(rows: pa.RecordBatch, qids: np.ndarray, sim: np.ndarray) -> pa.RecordBatch:
         sim = sim if decimals is None else np.round(sim, decimals)
@@ -232,8 +235,8 @@ def best_pairs(pairs: DataFrame, k: int, metric: str = "similarity", dimension:
         held: list[pa.RecordBatch] = []
         fresh = merged = 0
         for batch in batches:
-            for scored in _scored(batch, dimension):
-                held.append(partial(*scored))
+            for found in scored(batch):
+                held.append(partial(*found))
                 fresh += held[-1].num_rows
                 if fresh > max(merged, HELD_HITS // 10):
                     held = [_merged(held, k)]
