@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions.text import split_words
 from docsift.operators import documents as docs_ops
+from docsift.plans.log_jobs import LOG_ENTRIES_SQL
 from docsift.session import new_run_dir
 from docsift.sources import query_logs as ql
 from docsift.sources.tables import read_table
@@ -115,3 +116,26 @@ def check_answer_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figures in the logged answers that none of the retrieved passages holds."""
     return unbacked_figures(ql.log_entries(read_table(spark, tables_dir, "query_logs")),
                             read_table(spark, tables_dir, "chunk_vectors"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over views named after the input tables; tests compare the job above with it.
+
+_FIGURES_SQL = (f"list_distinct(list_transform(regexp_extract_all({{}}, '{TEXT_FIGURE}'), "
+                "lambda f: replace(f, ',', '')))")
+
+CHECK_ANSWER_FIGURES_SQL = f"""
+WITH e AS ({LOG_ENTRIES_SQL}),
+a AS MATERIALIZED (
+  SELECT row_number() OVER () AS entry, ts, question, answer, hits,
+         list_sort({_FIGURES_SQL.format(f"regexp_replace(answer, '{SOURCE_NUMBERS}', '', 'g')")}) AS figures
+  FROM e WHERE answer <> '{ql.REFUSAL}'),
+s AS (SELECT source, chunk_index, flatten(list({_FIGURES_SQL.format("chunk_text")})) AS stored FROM chunk_vectors
+      WHERE source IS NOT NULL AND chunk_index IS NOT NULL AND chunk_text IS NOT NULL GROUP BY source, chunk_index),
+h AS (SELECT entry, unnest(hits) AS hit FROM a),
+b AS (SELECT entry, flatten(list(COALESCE(s.stored, {_FIGURES_SQL.format("h.hit.chunk")}))) AS backed
+      FROM h LEFT JOIN s ON s.source = h.hit.source AND s.chunk_index = h.hit.chunk_index GROUP BY entry)
+SELECT ts, question, answer, figures,
+       list_filter(figures, lambda f: NOT list_contains(COALESCE(b.backed, []), f)) AS missing
+FROM a LEFT JOIN b USING (entry)
+"""

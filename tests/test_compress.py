@@ -9,6 +9,8 @@ from docsift.operators.search import searchable_questions, searchable_store, top
 from docsift.plans import index_jobs
 from docsift.sources.tables import read_table
 
+SCHEMA = "doc_id string, source string, chunk_index long, chunk_text string, embedding array<double>"
+
 
 def cosines(rows, vectors):
     a, b = np.array([r.restored for r in rows]), np.array([vectors[r.doc_id] for r in rows])
@@ -20,7 +22,7 @@ def test_unrelated_vectors_keep_their_direction(spark, n):
     rng = np.random.default_rng(n)
     vectors = {str(i): (v * (i + 1)).tolist() for i, v in enumerate(rng.normal(size=(n, 64)))}
     store = spark.createDataFrame([(k, "s", int(k), "t", v) for k, v in vectors.items()],
-                                  "doc_id string, source string, chunk_index long, chunk_text string, embedding array<double>")
+                                  SCHEMA)
     codebook = compress.Codebook(compress.learn_codebook(store))
     rows = compress.restored(compress.encode_store(store, codebook), codebook).collect()
     assert len(rows) == n and {len(r.code) for r in rows} == {25}
@@ -48,6 +50,6 @@ def test_recall_and_exact_scores(spark, sf001):
 
 
 def test_empty_store(spark):
-    store = spark.createDataFrame([], "doc_id string, source string, chunk_index long, chunk_text string, embedding array<double>")
+    store = spark.createDataFrame([], SCHEMA)
     codebook = compress.Codebook(compress.learn_codebook(store))
     assert compress.restored(compress.encode_store(store, codebook), codebook).count() == 0

@@ -36,7 +36,8 @@ def plain_tables(path, content):
 def test_table_figures(spark):
     text = ("Capital ratio 12.5% (1,023.4) Tier 1 -7 2.5\n\n1 2 total 3\x0c\nNet income 1,2,3 4 5 (6 7) words\r\n"
             "8,,9 1. -(5) (-5) 5-\x0c9 9\n9 9\nonly 1 2 words here\n0 -0")
-    files = spark.createDataFrame([("a.pdf", None, 1, text.encode()), ("b.pdf", None, 1, b"\xff"), ("c.txt", None, 1, b"1 2"),
+    files = spark.createDataFrame([("a.pdf", None, 1, text.encode()), ("b.pdf", None, 1, b"\xff"),
+                                   ("c.txt", None, 1, b"1 2"),
                                    ("d.pdf", None, 0, b"")], schemas.REPORT_FILES)
     run = new_run_dir(spark, "figures-test")
     got = sorted(map(tuple, fj.extract_figures(files, run).collect()), key=str)
@@ -73,7 +74,8 @@ def plain_answers(entries, vectors):
 
 
 def test_answer_figures(spark):
-    vectors = spark.createDataFrame([("a", 1, "rose 1,234.5 to 7"), ("a", 1, "or 8"), ("a", 1, "or 8"), ("a", 2, None), ("b", 1, "-")],
+    vectors = spark.createDataFrame([("a", 1, "rose 1,234.5 to 7"), ("a", 1, "or 8"), ("a", 1, "or 8"), ("a", 2, None),
+                                     ("b", 1, "-")],
                                     "source string, chunk_index long, chunk_text string")
     hit = lambda source, index, chunk: (1, source, index, 0.5, chunk)
     now = datetime(2024, 1, 1)

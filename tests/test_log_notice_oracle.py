@@ -2,7 +2,7 @@
 
 import pytest
 
-from docsift.plans import log_jobs as lj, notice_jobs as nj, question_jobs as qj
+from docsift.plans import figure_jobs as fj, log_jobs as lj, notice_jobs as nj, question_jobs as qj
 from docsift.streaming import jobs as sj
 from tests.oracle import assert_same, duck
 
@@ -15,6 +15,7 @@ CASES = [
     (lj.answer_citations, lj.ANSWER_CITATIONS_SQL),
     (lj.top_questions_daily, lj.TOP_QUESTIONS_DAILY_SQL),
     (lj.unanswered_questions, lj.UNANSWERED_QUESTIONS_SQL),
+    (fj.check_answer_figures, fj.CHECK_ANSWER_FIGURES_SQL),
     (nj.dedupe_notices, nj.DEDUPE_NOTICES_SQL),
     (nj.latest_object_state, nj.LATEST_OBJECT_STATE_SQL),
     (nj.notice_window_counts, nj.NOTICE_WINDOW_COUNTS_SQL),
