@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.functions.text import split_words
+from docsift.functions.text import WHITESPACE, split_words
 from docsift.operators import documents as docs_ops
 from docsift.plans.log_jobs import LOG_ENTRIES_SQL
 from docsift.session import new_run_dir
@@ -119,7 +119,28 @@ def check_answer_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL
-# DuckDB SQL over views named after the input tables; tests compare the job above with it.
+# DuckDB SQL over views named after the input tables; tests compare the jobs above with these statements.
+
+EXTRACT_TABLE_FIGURES_SQL = f"""
+WITH f AS (SELECT path AS source, string_split(try(decode(content)), chr(12)) AS pages FROM report_files
+           WHERE lower(path) LIKE '%.pdf' AND octet_length(content) > 0),
+p AS (SELECT source, unnest(range(1, len(pages) + 1)) AS page, string_split(unnest(pages), chr(10)) AS lines FROM f),
+l AS (SELECT source, page, unnest(range(1, len(lines) + 1)) AS line,
+             list_filter(regexp_split_to_array(unnest(lines), '{WHITESPACE}+'), lambda w: w <> '') AS words FROM p),
+w AS (SELECT source, page, line, unnest(range(1, len(words) + 1)) AS i, unnest(words) AS word FROM l),
+k AS (SELECT *, regexp_matches(word, '{TABLE_FIGURE}') AS figure FROM w),
+s AS (SELECT *, figure AND NOT lag(figure, 1, false) OVER (PARTITION BY source, page, line ORDER BY i) AS starts,
+             avg(figure::INT) OVER (PARTITION BY source, page, line) AS share,
+             count(*) FILTER (figure) OVER (PARTITION BY source, page, line) AS figures FROM k),
+r AS (SELECT *, sum(starts::INT) OVER (PARTITION BY source, page, line ORDER BY i) + (NOT figure)::INT AS run
+      FROM s WHERE share > 0.5 AND figures >= 2)
+SELECT source, page::INT AS page, line::INT AS line, run::INT AS position,
+       string_agg(word, ' ' ORDER BY i) FILTER (NOT figure) AS label,
+       list(CASE WHEN word[1] IN ('-', '(') THEN -1 ELSE 1 END * TRY_CAST(translate(word, '-(),%', '') AS DOUBLE)
+            ORDER BY i)
+         FILTER (figure) AS "values"
+FROM r GROUP BY source, page, line, run HAVING bool_or(figure)
+"""
 
 _FIGURES_SQL = (f"list_distinct(list_transform(regexp_extract_all({{}}, '{TEXT_FIGURE}'), "
                 "lambda f: replace(f, ',', '')))")

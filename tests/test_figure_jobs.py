@@ -8,6 +8,7 @@ from docsift.plans import figure_jobs as fj
 from docsift.session import new_run_dir
 from docsift.sources import query_logs as ql
 from docsift.sources.tables import read_table
+from tests.oracle import assert_same, duck
 
 FIGURE = re.compile(r"-?N%?|\(N%?\)".replace("N", r"[0-9]+(?:,[0-9]+)*(?:\.[0-9]+(?:,[0-9]+)*)?"), re.A)
 
@@ -53,6 +54,7 @@ def test_tables_of_reports(spark, sf001):
         except UnicodeDecodeError:
             pass
     assert sorted(map(tuple, fj.extract_table_figures(spark, sf001).collect()), key=str) == sorted(want, key=str)
+    assert_same(fj.extract_table_figures(spark, sf001), duck(sf001), fj.EXTRACT_TABLE_FIGURES_SQL)
 
 
 def figures(text):
