@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions.vectors import DIMENSION
 from docsift.operators.ivf import unit_rows
-from docsift.operators.search import STORE_KEYS, _best_rows, _row_number, _vectors, pack
+from docsift.operators.search import STORE_KEYS, _best_rows, _row_number, _vectors, matrix, pack
 from docsift.session import ship_package
 
 #: Bytes of a code, and the patterns that a byte can name.
@@ -170,7 +170,7 @@ def search_codes(coded: DataFrame, codebook: Codebook, store: DataFrame, questio
                 numbers = np.array(rows[i])
                 block = np.frombuffer(b"".join(codes[i]), np.uint8).reshape(len(numbers), -1)
                 ids = batch.column("query_id")[i].values.to_numpy()
-                vectors = unit_rows(batch.column("embedding")[i].values.to_numpy().reshape(-1, dimension))
+                vectors = unit_rows(matrix(batch.column("embedding")[i], dimension))
                 for at in range(0, len(ids), 256):
                     cost = -codebook.scores(block, vectors[at:at + 256])
                     best = _best_rows(cost, wanted)

@@ -133,3 +133,21 @@ def test_empty_store_or_questions_give_no_hits(spark):
     questions = spark.createDataFrame([(1, [2.0, 0.0])], "query_id long, embedding array<double>")
     assert search.top_k(store.where("false"), questions, dimension=2).count() == 0
     assert search.top_k(store, questions.where("false"), dimension=2).count() == 0
+
+
+def test_questions_in_many_partitions_share_a_block(spark):
+    rng = np.random.default_rng(2)
+    vectors = [(i, rng.standard_normal(64).tolist()) for i in range(400)]
+    questions = spark.createDataFrame(vectors, "query_id long, embedding array<double>").repartition(40)
+    store = search.searchable_store(_store(spark, [(f"t{i}", v) for i, v in vectors]), distinct=False).coalesce(1)
+    assert search.vector_pairs(store, questions).count() == 1
+
+
+def test_scores_that_single_precision_cannot_tell_apart(spark):
+    angles = [1e-5 * ((37 * i) % 101) for i in range(101)]
+    store = spark.createDataFrame([(f"d{i}", "s", i, "t", [math.cos(a), math.sin(a)]) for i, a in enumerate(angles)],
+                                  "doc_id string, source string, chunk_index long, chunk_text string, "
+                                  "embedding array<double>")
+    questions = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<double>")
+    hits = search.top_k(store, questions, k=7, dimension=2, block_bytes=160).orderBy("rank").collect()
+    assert [h.chunk_index for h in hits] == sorted(range(101), key=lambda i: angles[i])[:7]
