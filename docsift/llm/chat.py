@@ -1,11 +1,11 @@
 r"""Chat formatting with prefix-target expansion.
 
 Every assistant turn becomes one training example: all turns before it are
-context, and only that reply is trainable. The examples of a conversation
-share their prefixes, so each turn is rendered once and an example is a
-reference into the rendered conversation: its text ends where its reply
-ends. The output therefore grows with the turns, and not with the square of
-a conversation's length. :func:`expand_examples` writes examples out in full.
+context, and only that reply is trainable. :func:`prefix_targets` renders each
+turn once and marks where an example ends, which is all that is shuffled.
+:func:`expand_examples` then builds the examples in full while it reads the
+turns in order, so their text, which grows with the square of a conversation's
+length, passes through a task and is never moved between machines.
 
 Template: ``<turn ROLE>`` newline TEXT newline ``</turn>`` newline. In texts a
 backslash becomes ``\\`` and the ``<`` of a turn mark becomes ``\l``, so a
@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsift.llm.common import prepare, slices
+from docsift.llm.common import SLICE_BYTES, prepare, slices
 
 END = "\n</turn>\n"
 
 _MARK = re.compile(r"<(?=/?turn)")
 _ESCAPED = re.compile(r"\\(.)", re.S)
 _PLAIN = {"\\": "\\", "l": "<", "n": "\n", "g": ">"}
-_TURN = re.compile(r"<turn ([^>]*)>\n(.*)\n</turn>\n", re.S)
+_TURN = re.compile(r"<turn ([^>]*)>\n(.*?)\n</turn>\n", re.S)
 
 
 def escape(text: str) -> str:
@@ -47,10 +47,10 @@ def render(role: str, text: str) -> tuple[str, int, int]:
     return head + body + END, len(head), len(head) + len(body)
 
 
-def read_turn(rendered: str) -> tuple[str, str]:
-    """The role and text of a rendered turn."""
-    role, text = _TURN.fullmatch(rendered).groups()
-    return unescape(role), unescape(text)
+def read_turns(rendered: str) -> Iterator[tuple[str, str]]:
+    """The role and text of each rendered turn."""
+    for turn in _TURN.finditer(rendered):
+        yield unescape(turn[1]), unescape(turn[2])
 
 
 def prefix_targets(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -96,28 +96,60 @@ def prefix_targets(turns: DataFrame, conversation: str = "conv_id", turn: str =
             .mapInArrow(run, schema))
 
 
-def expand_examples(rendered: DataFrame) -> DataFrame:
-    """Examples in full: ``conv_id, example, text, loss_start, loss_end``.
+def expand_examples(rendered: DataFrame, rest: bool = False) -> DataFrame:
+    """Examples in full: ``conv_id, example, text, loss_start, loss_end``, in order.
 
-    The text of long conversations is written once for each of their replies;
-    pass the conversations to train on next, not a whole archive.
+    ``rendered`` must come straight from :func:`prefix_targets`: its rows are
+    read in the order in which they stand. With ``rest``, a conversation that
+    doesn't end with a target turn also gives a row with its whole text and no
+    example.
     """
-    a, b = rendered.alias("a"), rendered.where("example is not null").alias("b")
-    pairs = b.join(a, F.expr("a.conv_id <=> b.conv_id and a.position <= b.position"))
-    return (pairs.groupBy("b.conv_id", "b.example", "b.start", "b.loss_start", "b.loss_end")
-            .agg(F.sort_array(F.collect_list(F.struct("a.position", "a.rendered"))).alias("turns"))
-            .select("conv_id", "example", F.array_join("turns.rendered", "").alias("text"),
-                    (F.col("start") + F.col("loss_start")).alias("loss_start"),
-                    (F.col("start") + F.col("loss_end")).alias("loss_end")))
+    kind = rendered.schema["conv_id"].dataType.simpleString()
+    names = ["conv_id", "example", "text", "loss_start", "loss_end"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
+        conv, text, ended, size = None, "", True, 0
+
+        def built(key: pa.DataType) -> pa.RecordBatch:
+            types = [key, pa.int64(), pa.string(), pa.int64(), pa.int64()]
+            batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+            out.clear()
+            return batch
+
+        key = None
+        for batch in slices(batches, "rendered"):
+            key = batch.schema.field("conv_id").type
+            for row in batch.to_pylist():
+                if row["position"] == 0:
+                    if rest and not ended:
+                        out.append((conv, None, text, None, None))
+                        size += len(text)
+                    conv, text = row["conv_id"], ""
+                start, text = len(text), text + row["rendered"]
+                ended = row["example"] is not None
+                if ended:
+                    out.append((conv, row["example"], text, start + row["loss_start"], start + row["loss_end"]))
+                    size += len(text)
+                if size > SLICE_BYTES:
+                    yield built(key)
+                    size = 0
+        if rest and not ended:
+            out.append((conv, None, text, None, None))
+        if out:
+            yield built(key)
+
+    return rendered.mapInArrow(run, f"conv_id {kind}, example bigint, text string, loss_start bigint, loss_end bigint")
 
 
 def conversation_digests(rendered: DataFrame) -> DataFrame:
-    """Read rendered conversations back into one row each, as a check of what they train on.
+    """Read the examples of each conversation back into one row, as a check of what they train on.
 
-    ``rendered`` must come straight from :func:`prefix_targets`: its rows are
-    read in the order in which they stand, in bounded memory however long a
-    conversation is. ``turns_sha256`` covers role, newline, text, newline of
-    each turn, and ``loss_sha256`` all unescaped text under the loss mask.
+    ``rendered`` must come straight from :func:`prefix_targets`.
+    ``turns_sha256`` covers role, newline, text, newline of each turn, and
+    ``loss_sha256`` all unescaped text under the loss masks.
+    ``formatted_chars`` counts the text of all examples, and of turns after
+    the last one with their context.
     """
     kind = rendered.schema["conv_id"].dataType.simpleString()
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_examples"]
@@ -132,21 +164,22 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
             done.clear()
             return out
 
-        conv, state = None, None
-        for batch in slices(batches, "rendered"):
+        conv, state, read = None, None, 0
+        for batch in slices(batches, "text"):
             types = [batch.schema.field("conv_id").type, pa.int64(), pa.string(), pa.int64(), pa.string(),
                      pa.int64(), pa.int64()]
             for row in batch.to_pylist():
-                if row["position"] == 0:
+                if state is None or row["conv_id"] != conv:
                     if state:
                         done.append(_closed(conv, state))
-                    conv, state = row["conv_id"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                role, text = read_turn(row["rendered"])
-                state[0] += 1
-                state[1].update(f"{role}\n{text}\n".encode())
-                state[4] += len(row["rendered"])
+                    conv, state, read = row["conv_id"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0], 0
+                for role, text in read_turns(row["text"][read:]):  # the turns before are those of the last example
+                    state[0] += 1
+                    state[1].update(f"{role}\n{text}\n".encode())
+                read = len(row["text"])
+                state[4] += read
                 if row["example"] is not None:
-                    trained = unescape(row["rendered"][row["loss_start"]:row["loss_end"]])
+                    trained = unescape(row["text"][row["loss_start"]:row["loss_end"]])
                     state[2] += len(trained)
                     state[3].update(trained.encode())
                     state[5] += 1
@@ -156,7 +189,7 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
             done.append(_closed(conv, state))
             yield flushed()
 
-    return rendered.mapInArrow(run, schema)
+    return expand_examples(rendered, rest=True).mapInArrow(run, schema)
 
 
 def _closed(conv: object, state: list) -> tuple:

@@ -195,6 +195,19 @@ def test_chat_round_trip(spark):
         assert e.text[e.loss_start:e.loss_end] == parts[-1][1]
 
 
+def test_digests_read_every_example_in_full(spark):
+    # Made-up turns; the last one has no reply.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "bc"), (1, 2, "user", "d"), (1, 3, "assistant", "e"),
+            (1, 4, "user", "f")]
+    rendered = chat.prefix_targets(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    turns = [len(chat.render(who, said)[0]) for _, _, who, said in rows]
+    texts = {r.example: r.text for r in chat.expand_examples(rendered, rest=True).collect()}
+    assert {e: len(t) for e, t in texts.items()} == {0: sum(turns[:2]), 1: sum(turns[:4]), None: sum(turns)}
+    found = chat.conversation_digests(rendered).first()
+    assert (found.n_turns, found.n_examples, found.loss_chars) == (5, 2, 3)
+    assert found.formatted_chars == sum(map(len, texts.values()))
+
+
 def test_main_text(spark):
     page = """<html lang=en><head><title>No</title></head><body><header><h1>Site</h1></header><ul class="top-menu">
       <li><a href=x>Home</a></ul><div class=story><h2>Title &amp; more</h2><p>First, with <b>bold</b>, and&nbsp;a
