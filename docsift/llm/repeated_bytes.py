@@ -32,8 +32,8 @@ from docsift.llm.common import mixed, prepare, slices, stage
 #: Bytes of a sampled suffix that its fingerprint covers.
 PREFIX = 64
 
-#: Bytes that one vectorised step handles.
-STEP_BYTES = 1 << 20
+#: Bytes that one vectorised step handles. It takes about a hundred times as much memory.
+STEP_BYTES = 1 << 17
 
 #: Batches that a whole table is added in.
 BATCHES = 4

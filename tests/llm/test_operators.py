@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 import time
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -89,6 +90,15 @@ def test_repeated_bytes(docs, texts, monkeypatch, hot):
         assert sum(s.end - s.start for s in got[i].removed) == cut.sum() and got[i].n_bytes == len(b)
 
 
+def test_a_step_of_repeated_bytes_needs_little_memory():
+    text = prose(1 + repeated_bytes.STEP_BYTES // 6).encode()[:repeated_bytes.STEP_BYTES]
+    tracemalloc.start()
+    repeated_bytes.sampled_suffixes([text], 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_overlaps(spark, texts):
     item, short = texts[3].split()[20:60], "seven words that nobody else has written"
     rows = [(1, " ".join(item)), (2, short), (3, None), (4, "too few words")]
