@@ -13,6 +13,7 @@ One plan serves every number of questions:
   scores are kept.
 * One shuffle on ``query_id`` merges the partial results; Spark's window
   group limit keeps the final ``k``, and their texts are then looked up.
+* Questions with the same vector have the same hits, so they are searched once.
 
 Scores are computed in double precision by adding the products of the
 components in index order. This makes a score depend only on the two
@@ -215,11 +216,40 @@ def crossed(rows: DataFrame, questions: DataFrame, packed: Callable[[DataFrame],
 
 
 def vector_pairs(store: DataFrame, questions: DataFrame, dimension: int = DIMENSION,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Blocks of all store rows beside blocks of all questions, for :func:`best_pairs`."""
+                 block_bytes: int = BLOCK_BYTES, k: int = 10) -> DataFrame:
+    """Blocks of all store rows beside blocks of all questions, for :func:`best_pairs` with the same ``k``."""
     return crossed(store_blocks(store, dimension, block_bytes=block_bytes), questions.select("query_id", "embedding"),
                    lambda asked: question_blocks(asked, dimension, block_bytes=2 * block_bytes),
-                   max(1, block_bytes // (8 * dimension)))
+                   task_questions(k, block_bytes // (8 * dimension)))
+
+
+def task_questions(k: int, most: int) -> int:
+    """Questions for one task, at most ``most``, so few that it can hold the ``k`` best hits of all."""
+    return max(1, min(most, HELD_HITS // (2 * k)))
+
+
+def asked_once(questions: DataFrame, column: str = "embedding") -> tuple[DataFrame, DataFrame]:
+    """One question for each different value of ``column``, with a ``query_id`` of its own, and who asked it.
+
+    The second table has each original ``query_id`` with the new one as
+    ``asked``. The questions are written first, so that their vectors are
+    computed once.
+    """
+    path = new_run_dir(questions.sparkSession, "asked")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    saved = written(questions.select("query_id", column), "questions")
+    different = written(saved.select(column).distinct().withColumn("query_id", F.monotonically_increasing_id()), "different")
+    askers = saved.join(different.withColumnRenamed("query_id", "asked"), column).select("query_id", "asked").distinct()
+    return different, written(askers, "askers")
+
+
+def for_askers(hits: DataFrame, askers: DataFrame) -> DataFrame:
+    """The hits of questions from :func:`asked_once` for everyone who asked them."""
+    return hits.withColumnRenamed("query_id", "asked").join(askers, "asked").select(*hits.columns)
 
 
 def _blocks(batch: pa.RecordBatch, dimension: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
@@ -405,8 +435,9 @@ def top_k(store: DataFrame, questions: DataFrame, k: int = 10, metric: str = "si
     ``carry`` names extra store columns copied into the hits. With
     ``decimals``, scores are rounded first, so near-equal ones tie.
     """
-    pairs = vector_pairs(store, questions, dimension, block_bytes)
-    return ranked_hits(best_pairs(pairs, k, metric, dimension, decimals), store, k, metric, carry)
+    different, askers = asked_once(questions)
+    pairs = vector_pairs(store, different, dimension, block_bytes, k)
+    return for_askers(ranked_hits(best_pairs(pairs, k, metric, dimension, decimals), store, k, metric, carry), askers)
 
 
 def all_scores(store: DataFrame, questions: DataFrame, dimension: int = DIMENSION,

@@ -151,3 +151,21 @@ def test_scores_that_single_precision_cannot_tell_apart(spark):
     questions = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<double>")
     hits = search.top_k(store, questions, k=7, dimension=2, block_bytes=160).orderBy("rank").collect()
     assert [h.chunk_index for h in hits] == sorted(range(101), key=lambda i: angles[i])[:7]
+
+
+def test_equal_questions_are_searched_once(spark, monkeypatch):
+    searched = []
+    blocks = search.vector_pairs
+    monkeypatch.setattr(search, "vector_pairs", lambda store, asked, *a: searched.append(asked.count()) or blocks(
+        store, asked, *a))
+    store = search.searchable_store(_store(spark, [("t", [1.0, 0.0]), ("u", [0.0, 1.0])]), dimension=2)
+    questions = spark.createDataFrame([(i, [1.0, float(i % 2)]) for i in range(20)], "query_id long, embedding array<double>")
+    hits = search.top_k(store, questions, 1, dimension=2).collect()
+    assert searched == [2]
+    assert sorted((h.query_id, h.rank) for h in hits) == [(i, 1) for i in range(20)]
+
+
+def test_a_task_can_hold_the_hits_of_its_questions():
+    assert search.task_questions(10, 4096) == 4096
+    assert 100 * search.task_questions(100, 4096) <= search.HELD_HITS
+    assert search.task_questions(10 ** 9, 4096) == 1
