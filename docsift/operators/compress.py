@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions.vectors import DIMENSION
 from docsift.operators.ivf import unit_rows
-from docsift.operators.search import STORE_KEYS, _best_rows, _row_number, _vectors, matrix, pack
+from docsift.operators.search import STORE_KEYS, _best_rows, _row_number, _vectors, asked_once, for_askers, matrix, pack
 from docsift.session import ship_package
 
 #: Bytes of a code, and the patterns that a byte can name.
@@ -161,6 +161,7 @@ def search_codes(coded: DataFrame, codebook: Codebook, store: DataFrame, questio
     ``k * CANDIDATES_PER_HIT``. The first pass reads ``row`` and ``code`` only.
     """
     wanted = k * CANDIDATES_PER_HIT
+    questions, askers = asked_once(questions)
     asked = pack(questions.select("query_id", "embedding"), ["query_id"], dimension)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +190,8 @@ def search_codes(coded: DataFrame, codebook: Codebook, store: DataFrame, questio
     score = dot("embedding", "asked") / (F.sqrt(dot("embedding", "embedding")) * F.sqrt(dot("asked", "asked")))
     ranked = pairs.withColumn("score", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), score))).withColumn(
         "rank", F.row_number().over(by_question.orderBy(F.desc("score"), *STORE_KEYS)).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "source", "chunk_index", "chunk_text",
-                                                   "score")
+    return for_askers(ranked.where(F.col("rank") <= k).select(
+        "query_id", "rank", "doc_id", "source", "chunk_index", "chunk_text", "score"), askers)
 
 
 def _code_blocks(coded: DataFrame, block_rows: int = 1 << 15) -> DataFrame:
