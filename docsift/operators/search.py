@@ -6,8 +6,8 @@ One plan serves every number of questions:
   of vectors each, and every store block meets every question block. Questions
   are dealt out over the tasks, and the store too when they are few, so that
   a question's partial results come from few tasks.
-* A task compares one pair of blocks at a time by a matrix product in single
-  precision. Only rows that could be among a question's best ``k``, given the
+* A task compares one pair of blocks at a time by matrix products in single
+  precision, each small enough for a core's cache. Only rows that could be among a question's best ``k``, given the
   rounding of that product and the hits found so far, get their exact score.
   These are folded into one running best-``k`` per question. Only keys and
   scores are kept.
@@ -51,6 +51,9 @@ TASKS_PER_CORE = 3
 #: Pairs of a question and a row that are scored exactly at once.
 EXACT_PAIRS = 1 << 16
 
+#: Questions and store rows compared at once, so few that their similarities stay in a core's cache.
+CACHED_QUESTIONS, CACHED_ROWS = 1024, 256
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -261,13 +264,13 @@ def _blocks(batch: pa.RecordBatch, dimension: int) -> Iterator[tuple[pa.RecordBa
                batch.column("query_id")[i].values.to_numpy(), qvecs)
 
 
-def _compared(batch: pa.RecordBatch, dimension: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Callable]]:
-    """Store rows, question ids, their similarities in single precision, and a function for exact ones."""
+def _compared(batch: pa.RecordBatch, dimension: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Callable, Callable]]:
+    """Store rows, question ids, a function for their similarities in single precision, and one for exact ones."""
     for rows, vecs, qids, qvecs in _blocks(batch, dimension):
         norms, qnorms = row_norms(vecs), row_norms(qvecs)
         units = (vecs / norms[:, None]).astype(np.float32)
-        for start in range(0, len(qids), QUESTION_BLOCK):
-            asked, lengths = qvecs[start:start + QUESTION_BLOCK], qnorms[start:start + QUESTION_BLOCK]
+        for start in range(0, len(qids), CACHED_QUESTIONS):
+            asked, lengths = qvecs[start:start + CACHED_QUESTIONS], qnorms[start:start + CACHED_QUESTIONS]
 
             def exact(q: np.ndarray, r: np.ndarray, asked=asked, lengths=lengths) -> np.ndarray:
                 if len(q) > len(asked) * len(vecs) // 8:  # many copies of one vector
@@ -275,8 +278,9 @@ def _compared(batch: pa.RecordBatch, dimension: int) -> Iterator[tuple[pa.Record
                 return np.concatenate([_cosines(asked[a], lengths[a], vecs[b], norms[b]) for a, b in (
                     (q[i:i + EXACT_PAIRS], r[i:i + EXACT_PAIRS]) for i in range(0, len(q) or 1, EXACT_PAIRS))])
 
-            near = (asked / lengths[:, None]).astype(np.float32) @ units.T
-            yield rows, qids[start:start + QUESTION_BLOCK], near, exact
+            directions = (asked / lengths[:, None]).astype(np.float32)
+            yield (rows, qids[start:start + CACHED_QUESTIONS],
+                   lambda part, directions=directions, units=units: directions @ units[part].T, exact)
 
 
 def _cosines(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray) -> np.ndarray:
@@ -287,19 +291,37 @@ def _cosines(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray) -> np
     return np.clip(acc / (na * nb), -1.0, 1.0)
 
 
-def _candidates(near: np.ndarray, floor: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """Question and row of every pair that can be among a question's ``k`` best.
+def _true_places(flags: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` of a boolean array, faster where few are true: eight false ones are skipped at once."""
+    flat = flags.reshape(-1)
+    whole = len(flat) // 8 * 8
+    eights = np.flatnonzero(flat[:whole].view(np.uint64))
+    which, place = np.nonzero(flat[:whole].reshape(-1, 8)[eights])
+    return np.concatenate([8 * eights[which] + place, whole + np.flatnonzero(flat[whole:])])
+
+
+def _candidates(near: Callable[[slice], np.ndarray], rows: int, floor: np.ndarray, k: int,
+                slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Question and row of every pair that can be among a question's ``k`` best, in order.
 
     ``floor`` is the score of each question's ``k``-th hit so far, and ``near``
-    differs from exact scores by less than ``slack``. Rows at minus infinity
-    are no candidates.
+    gives scores of a slice of the ``rows`` that differ from exact ones by less
+    than ``slack``. Rows at minus infinity are no candidates.
     """
     fresh = np.flatnonzero(np.isneginf(floor))
-    if len(fresh) and near.shape[1] > k:
+    if len(fresh) and rows > k:
         floor = floor.copy()
-        floor[fresh] = np.partition(near[fresh], near.shape[1] - k, axis=1)[:, near.shape[1] - k] - slack
-    least = np.maximum(floor - slack, np.finfo(np.float32).min).astype(near.dtype)
-    return np.divmod(np.flatnonzero(near >= least[:, None]), near.shape[1])
+        floor[fresh] = np.partition(near(slice(0, rows))[fresh], rows - k, axis=1)[:, rows - k] - slack
+    least = np.maximum(floor - slack, np.finfo(np.float32).min)[:, None]
+    asked, found = [], []
+    for start in range(0, rows, CACHED_ROWS):
+        scores = near(slice(start, start + CACHED_ROWS))
+        q, r = np.divmod(_true_places(scores >= least.astype(scores.dtype)), scores.shape[1])
+        asked.append(q)
+        found.append(r + start)
+    q, r = np.concatenate(asked), np.concatenate(found)
+    order = np.argsort(q, kind="stable")
+    return q[order], r[order]
 
 
 class _Floors:
@@ -350,17 +372,19 @@ def best_pairs(pairs: DataFrame, k: int, metric: str = "similarity", dimension:
 
     With ``decimals``, similarities are rounded before they are ranked.
     ``scored`` scores a batch of paired blocks, by default the cosines of
-    their vectors: it yields store rows, question ids, a matrix of scores that
-    may be rounded to single precision, and a function that gives the exact
-    scores of chosen places in it.
+    their vectors: it yields store rows, question ids, their scores, which may
+    be rounded to single precision, as a matrix or as a function that gives
+    its columns for a slice of the rows, and a function that gives the exact
+    scores of chosen places.
     """
     ship_package(pairs.sparkSession)
     scored = scored or (lambda batch: _compared(batch, dimension))
     slack = (dimension + 16) * 2.0 ** -24  # single precision: a rounding for each component, each at most half of this
 
-    def partial(rows: pa.RecordBatch, qids: np.ndarray, near: np.ndarray, exact: Callable,
+    def partial(rows: pa.RecordBatch, qids: np.ndarray, near: np.ndarray | Callable, exact: Callable,
                 floors: _Floors) -> pa.RecordBatch:
-        q, r = _candidates(near, floors.of(qids), k, slack)
+        columns = near if callable(near) else lambda part: near[:, part]
+        q, r = _candidates(columns, rows.num_rows, floors.of(qids), k, slack)
         sim = exact(q, r)
         sim = sim if decimals is None else np.round(sim, decimals)
         cost = 1.0 - sim if metric == "distance" else 0.0 - sim  # no negative zeros

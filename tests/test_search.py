@@ -169,3 +169,18 @@ def test_a_task_can_hold_the_hits_of_its_questions():
     assert search.task_questions(10, 4096) == 4096
     assert 100 * search.task_questions(100, 4096) <= search.HELD_HITS
     assert search.task_questions(10 ** 9, 4096) == 1
+
+
+def test_blocks_are_compared_in_parts_that_fit_a_cache():
+    rng = np.random.default_rng(5)
+    scores, widths = rng.random((7, 1003)).astype(np.float32), []
+
+    def near(part):
+        widths.append(scores[:, part].shape[1])
+        return scores[:, part]
+
+    tenth = np.sort(scores, axis=1)[:, -10].astype(np.float64)
+    asked, found = search._candidates(near, 1003, tenth, 10, 1e-6)
+    assert max(widths) <= search.CACHED_ROWS and sum(widths) == 1003
+    best = np.nonzero(scores >= (tenth - 1e-6)[:, None].astype(np.float32))
+    assert asked.tolist() == best[0].tolist() and found.tolist() == best[1].tolist()
